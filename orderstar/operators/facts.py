@@ -22,7 +22,17 @@ def _split(ts: Column, prefix: str) -> list[Column]:
 
 
 def _shape(df: DataFrame, table: str) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[table].fields])
+    fields = [f for f in STAR_SCHEMAS[table].fields if f.name in df.columns]
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+
+
+def _number(cur: DataFrame, key: str, out: str, numbered: bool) -> DataFrame:
+    return with_record_id(cur, key, out) if numbered else cur.withColumn(out, F.lit(None).cast("long"))
+
+
+def _finish(df: DataFrame, table: str, out: str, numbered: bool) -> DataFrame:
+    shaped = _shape(df, table)
+    return shaped if numbered else shaped.drop(out)
 
 
 def sales_fact_columns(pad: bool = True) -> list[Column]:
@@ -43,19 +53,21 @@ def sales_fact_columns(pad: bool = True) -> list[Column]:
     ]
 
 
-def build_fact_sales_order(sales_order: DataFrame, pad: bool = True) -> DataFrame:
+def build_fact_sales_order(sales_order: DataFrame, pad: bool = True, numbered: bool = True) -> DataFrame:
+    """One row per current sales order; ``numbered=False`` leaves out the record id."""
     cur = current_source(sales_order, "sales_order")
-    numbered = with_record_id(cur, "sales_order_id", "sales_record_id")
-    return _shape(numbered.select("sales_record_id", *sales_fact_columns(pad)), "fact_sales_order")
+    rows = _number(cur, "sales_order_id", "sales_record_id", numbered)
+    return _finish(rows.select("sales_record_id", *sales_fact_columns(pad)), "fact_sales_order",
+                   "sales_record_id", numbered)
 
 
-def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True) -> DataFrame:
+def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True, numbered: bool = True) -> DataFrame:
     """Both purchase timestamps are padded to a fraction before the split."""
     cur = current_source(purchase_order, "purchase_order")
-    numbered = with_record_id(cur, "purchase_order_id", "purchase_record_id")
+    rows = _number(cur, "purchase_order_id", "purchase_record_id", numbered)
     created = pad_whole_second("created_at") if pad else F.col("created_at")
     updated = pad_whole_second("last_updated") if pad else F.col("last_updated")
-    out = numbered.select(
+    out = rows.select(
         "purchase_record_id", "purchase_order_id",
         *_split(created, "created"), *_split(updated, "last_updated"),
         "staff_id", "counterparty_id", "item_code", "item_quantity", "item_unit_price",
@@ -64,21 +76,21 @@ def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True) -> Da
         parse_iso_date("agreed_payment_date").alias("agreed_payment_date"),
         "agreed_delivery_location_id",
     )
-    return _shape(out, "fact_purchase_order")
+    return _finish(out, "fact_purchase_order", "purchase_record_id", numbered)
 
 
-def build_fact_payment(payment: DataFrame) -> DataFrame:
+def build_fact_payment(payment: DataFrame, numbered: bool = True) -> DataFrame:
     """Payments with unpadded timestamps; bank account numbers are left out."""
     cur = current_source(payment, "payment")
-    numbered = with_record_id(cur, "payment_id", "payment_record_id")
-    out = numbered.select(
+    rows = _number(cur, "payment_id", "payment_record_id", numbered)
+    out = rows.select(
         "payment_record_id", "payment_id",
         *_split(F.col("created_at"), "created"), *_split(F.col("last_updated"), "last_updated"),
         "transaction_id", "counterparty_id", "payment_amount", "currency_id",
         "payment_type_id", "paid",
         parse_iso_date("payment_date").alias("payment_date"),
     )
-    return _shape(out, "fact_payment")
+    return _finish(out, "fact_payment", "payment_record_id", numbered)
 
 
 # ------------------------------------------------------------ query entry points
