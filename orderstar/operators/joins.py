@@ -19,3 +19,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFra
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def keep_keys(df: DataFrame, keys: DataFrame, key: str, keep: bool) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is (``keep``) or is not (not ``keep``) among ``keys``.
+
+    The key set is re-aliased first, so the join is unambiguous even when
+    ``df`` and ``keys`` descend from the same source and share column
+    lineage (a plain ``join(on=key)`` between such frames can compare a
+    column with itself).
+    """
+    k = keys.select(F.col(key).alias("__key")).distinct()
+    return df.join(k, df[key] == k["__key"], "left_semi" if keep else "left_anti")

@@ -150,9 +150,10 @@ def monthly_revenue_growth_of(sales_order: DataFrame, currency: DataFrame) -> Da
         F.sum("__amount").alias("r"))
     monthly = _with_code(pre, currency, "inner").groupBy("currency_code", "m").agg(
         _sum0("r").cast(TOTAL).alias("revenue"))
-    prev = monthly.select("currency_code", F.add_months("m", 1).alias("m"),
+    prev = monthly.select(F.col("currency_code").alias("__code"), F.add_months("m", 1).alias("__m"),
                           F.col("revenue").alias("prev_revenue"))
-    j = monthly.join(prev, ["currency_code", "m"], "left")
+    j = monthly.join(prev, (monthly["currency_code"].eqNullSafe(prev["__code"])) & (monthly["m"] == prev["__m"]),
+                     "left")
     growth = F.when(F.col("prev_revenue").isNull() | (F.col("prev_revenue") == 0), F.lit(None)).otherwise(
         ((F.col("revenue") - F.col("prev_revenue")).cast("double") / F.col("prev_revenue").cast("double")))
     return j.select("currency_code", month_text("m").alias("month"), "revenue", "prev_revenue",
