@@ -73,7 +73,7 @@ def stage_duration_percentiles_of(log: DataFrame, accuracy: int = 100_000) -> Da
 
 
 def lag_micros() -> Column:
-    return F.timestampdiff("MICROSECOND", F.col("ts"), F.col("ingested_at"))
+    return F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("ingested_at"))
 
 
 def hour_of(ts: Column) -> Column:
@@ -102,7 +102,7 @@ def run_summary_of(log: DataFrame) -> DataFrame:
 
 
 def _gap_exceeds(prev: Column, cur: Column, gap_minutes: int) -> Column:
-    return prev.isNull() | (F.timestampdiff("MICROSECOND", prev, cur) > F.lit(gap_minutes * 60 * 1_000_000))
+    return prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, cur) > F.lit(gap_minutes * 60 * 1_000_000))
 
 
 def error_incidents_of(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
