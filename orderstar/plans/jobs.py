@@ -20,7 +20,8 @@ from orderstar.plans.star import build_star
 from orderstar.schemas import DIMENSIONS, EXTRACT_TABLES, FACTS, SOURCE_SCHEMAS, STAR_TABLES
 from orderstar.session import work_dir
 from orderstar.sources import snapshots, stars
-from orderstar.sources.commits import new_id
+from orderstar.operators.dimensions import build_dim_date, calendar_bounds_covering
+from orderstar.sources.commits import committed_ids, new_id, read_marker
 from orderstar.sources.jdbc import ParquetFolderSource
 from orderstar.sources.tables import read_lookup, read_source
 from orderstar.sources.warehouse import FileWarehouse, warehouse_projection_of
@@ -43,39 +44,46 @@ def ingest(spark: SparkSession, source, raw_root: str, snapshot_id: str | None =
     """
     snapshot_id = snapshot_id or new_id()
     names = tables or source.list_tables()
-    counts = []
+    counts, columns = {}, {}
     for name in names:
         obs = Observation(f"rows_{name}")
-        df = source.read(name).observe(obs, F.count(F.lit(1)).alias("n"))
-        snapshots.write_table(df, raw_root, name, snapshot_id)
-        counts.append((name, int(obs.get["n"])))
-    snapshots.commit_snapshot(spark, raw_root, snapshot_id, names)
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+        df = source.read(name)
+        columns[name] = df.columns
+        snapshots.write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), raw_root, name, snapshot_id)
+        counts[name] = int(obs.get["n"])
+    snapshots.commit_snapshot(spark, raw_root, snapshot_id, names, columns=columns, rows=counts)
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
 
 
 # --------------------------------------------------------------- transform
 
-def _check_columns(spark: SparkSession, raw_root: str, table: str, snapshot_id: str) -> None:
-    """Fail when the first stored record of a table lacks a declared column.
+def _stored_columns(spark: SparkSession, raw_root: str, table: str, snapshot_id: str,
+                    marker: dict | None) -> set[str] | None:
+    """Columns a snapshot table was written with: from its marker, else from its first record.
 
     Snapshots are written with every key present, nulls included, so one
     record tells which columns the extract had.
     """
-    path = snapshots.table_dir(raw_root, table, snapshot_id)
-    first = snapshots._first_line(spark, path)
+    if marker and marker.get("columns") and table in marker["columns"]:
+        return set(marker["columns"][table])
+    first = snapshots._first_line(spark, snapshots.table_dir(raw_root, table, snapshot_id))
     if first is None or not first.startswith("{"):
-        return
-    keys = set(json.loads(first))
-    missing = [c for c in SOURCE_SCHEMAS[table].fieldNames() if c not in keys]
-    if missing:
-        raise MissingColumns(f"{table} in snapshot {snapshot_id} lacks {missing}")
+        return None
+    return set(json.loads(first))
 
 
 def read_snapshot_sources(spark: SparkSession, raw_root: str, snapshot_id: str) -> dict[str, DataFrame]:
+    """The ten raw tables of one snapshot with their declared schemas; a missing column fails."""
+    marker = read_marker(spark, raw_root, snapshot_id) if snapshot_id in committed_ids(spark, raw_root) else None
+    known_lines = bool(marker and marker.get("format") == "jsonl")
     out = {}
     for t in EXTRACT_TABLES:
-        _check_columns(spark, raw_root, t, snapshot_id)
-        out[t] = snapshots.read_table(spark, raw_root, t, snapshot_id, SOURCE_SCHEMAS[t])
+        stored = _stored_columns(spark, raw_root, t, snapshot_id, marker)
+        missing = [c for c in SOURCE_SCHEMAS[t].fieldNames() if stored is not None and c not in stored]
+        if missing:
+            raise MissingColumns(f"{t} in snapshot {snapshot_id} lacks {missing}")
+        out[t] = snapshots.read_table(spark, raw_root, t, snapshot_id, SOURCE_SCHEMAS[t],
+                                      multi_line=False if known_lines else None)
     return out
 
 
@@ -91,16 +99,28 @@ def transform(spark: SparkSession, raw_root: str, lookup: DataFrame, processed_r
     """
     snapshot_id = snapshot_id or snapshots.latest_snapshot_id(spark, raw_root)
     sources = read_snapshot_sources(spark, raw_root, snapshot_id)
-    star = build_star(spark, sources, lookup, cover_fact_dates=True)
+    star = build_star(spark, sources, lookup)
     set_id = f"{snapshot_id}-{new_id()}"
     quarantine = quality.invalid_dates(sources["sales_order"], sources["purchase_order"], sources["payment"])
     stars.write_parquet(quarantine, stars.star_path(processed_root, set_id, "_quarantine_dates"))
-    counts = []
-    for t in STAR_TABLES:
-        stars.write_star_table(star[t], processed_root, set_id, t)
-        counts.append((t, spark.read.parquet(stars.star_path(processed_root, set_id, t)).count()))
-    stars.commit_star_set(spark, processed_root, set_id, STAR_TABLES, snapshot_id)
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+    counts = {}
+
+    def write(table: str, df: DataFrame) -> None:
+        obs = Observation(f"rows_{table}")
+        stars.write_star_table(df.observe(obs, F.count(F.lit(1)).alias("n")), processed_root, set_id, table)
+        counts[table] = int(obs.get["n"])
+
+    # Facts first: the calendar's range is then read from the written facts
+    # instead of recomputing them.
+    for t in FACTS:
+        write(t, star[t])
+    written = [spark.read.parquet(stars.star_path(processed_root, set_id, t)) for t in FACTS]
+    start, end = calendar_bounds_covering(written)
+    star["dim_date"] = build_dim_date(spark, start, end)
+    for t in DIMENSIONS:
+        write(t, star[t])
+    stars.commit_star_set(spark, processed_root, set_id, STAR_TABLES, snapshot_id, rows=counts)
+    return spark.createDataFrame([(t, counts[t]) for t in STAR_TABLES], "table_name string, row_count long")
 
 
 # -------------------------------------------------------------------- load

@@ -12,7 +12,6 @@ import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MARKER_SCHEMA = "id string, kind string, input_id string, tables array<string>, committed_at string"
 
@@ -35,16 +34,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_marker(spark: SparkSession, root: str, version_id: str, kind: str,
-                 tables: list[str] | tuple[str, ...] = (), input_id: str | None = None) -> bool:
+                 tables: list[str] | tuple[str, ...] = (), input_id: str | None = None,
+                 extra: dict | None = None) -> bool:
     """Publish ``version_id`` under ``root`` by writing its marker file ``_commits/<id>.json``.
 
     The body goes to a hidden temporary name first and is renamed into
     place, so a reader or a file stream never sees half a marker. An existing
     marker is left as it is (a replayed commit changes nothing); the return
-    value says whether this call created it.
+    value says whether this call created it. ``extra`` carries facts about
+    the version known at write time, such as row counts and column lists.
     """
     body = {"id": version_id, "kind": kind, "input_id": input_id, "tables": list(tables),
-            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), **(extra or {})}
     final, fs = _fs(spark, f"{marker_dir(root)}/{version_id}.json")
     if fs.exists(final):
         return False
@@ -60,24 +61,47 @@ def write_marker(spark: SparkSession, root: str, version_id: str, kind: str,
     return True
 
 
+def committed_ids(spark: SparkSession, root: str) -> list[str]:
+    """Ids of all committed versions under ``root``, oldest first (a listing, no job)."""
+    jpath, fs = _fs(spark, marker_dir(root))
+    if not fs.exists(jpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+    return sorted(n[:-5] for n in names if n.endswith(".json") and not n.startswith("."))
+
+
+def read_marker(spark: SparkSession, root: str, version_id: str) -> dict:
+    """The body of one marker, read directly (markers are a few hundred bytes)."""
+    jpath, fs = _fs(spark, f"{marker_dir(root)}/{version_id}.json")
+    stream = fs.open(jpath)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        stream.close()
+    return json.loads("\n".join(lines))
+
+
 def read_markers(spark: SparkSession, root: str) -> DataFrame:
-    """All committed markers under ``root`` (empty when none)."""
-    path = marker_dir(root)
-    jpath, fs = _fs(spark, path)
-    if not fs.exists(jpath) or len(fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*.json"))) == 0:
+    """All committed markers under ``root`` as a DataFrame (empty when none)."""
+    if not committed_ids(spark, root):
         return spark.createDataFrame([], MARKER_SCHEMA)
-    return spark.read.schema(MARKER_SCHEMA).json(f"{path}/*.json")
+    return spark.read.schema(MARKER_SCHEMA).json(f"{marker_dir(root)}/*.json")
 
 
 def latest_marker(spark: SparkSession, root: str) -> dict | None:
     """The newest committed marker, resolved once, as a dict; None when nothing is committed."""
-    row = read_markers(spark, root).orderBy(F.col("id").desc()).limit(1).collect()
-    return row[0].asDict() if row else None
+    ids = committed_ids(spark, root)
+    return read_marker(spark, root, ids[-1]) if ids else None
 
 
 def latest_id(spark: SparkSession, root: str) -> str | None:
-    m = latest_marker(spark, root)
-    return m["id"] if m else None
+    ids = committed_ids(spark, root)
+    return ids[-1] if ids else None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -76,9 +76,19 @@ def write_table(df: DataFrame, root: str, table: str, snapshot_id: str) -> None:
      .json(table_dir(root, table, snapshot_id)))
 
 
-def commit_snapshot(spark: SparkSession, root: str, snapshot_id: str, tables) -> bool:
-    """Publish a snapshot after all its tables are written."""
-    return write_marker(spark, root, snapshot_id, "snapshot", tuple(tables))
+def commit_snapshot(spark: SparkSession, root: str, snapshot_id: str, tables,
+                    columns: dict[str, list[str]] | None = None, rows: dict[str, int] | None = None) -> bool:
+    """Publish a snapshot after all its tables are written.
+
+    The marker lists the tables and, when known, each table's columns and
+    row count, so a reader can check columns without opening the data.
+    """
+    extra = {"format": "jsonl"}
+    if columns is not None:
+        extra["columns"] = columns
+    if rows is not None:
+        extra["rows"] = rows
+    return write_marker(spark, root, snapshot_id, "snapshot", tuple(tables), extra=extra)
 
 
 def _first_line(spark: SparkSession, path: str) -> str | None:
@@ -86,21 +96,24 @@ def _first_line(spark: SparkSession, path: str) -> str | None:
     return row[0]["value"].strip() if row else None
 
 
-def read_table(spark: SparkSession, root: str, table: str, snapshot_id: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, root: str, table: str, snapshot_id: str, schema: T.StructType,
+               multi_line: bool | None = None) -> DataFrame:
     """One table of a named snapshot, bound to ``schema``.
 
     A missing table is an error, never an empty result. The storage form is
     told from the first non-blank line: an indented array opens with a lone
     ``[``; anything else is read as JSON Lines, which Spark splits across tasks.
-    Malformed records fail the read.
+    Malformed records fail the read. ``multi_line`` skips the probe when the
+    form is known (snapshots written here are JSON Lines).
     """
     path = table_dir(root, table, snapshot_id)
     if not path_exists(spark, path):
         raise SnapshotNotFound(f"table {table!r} is not in snapshot {snapshot_id!r} under {root}")
-    first = _first_line(spark, path)
-    if first is None:
-        return spark.createDataFrame([], schema)
-    multi_line = first.startswith("[") and not first.endswith("]")
+    if multi_line is None:
+        first = _first_line(spark, path)
+        if first is None:
+            return spark.createDataFrame([], schema)
+        multi_line = first.startswith("[") and not first.endswith("]")
     reader = (spark.read.schema(schema).option("mode", "FAILFAST")
               .option("timestampNTZFormat", TIMESTAMP_READ_FORMAT)
               .option("multiLine", str(multi_line).lower()))

@@ -35,9 +35,11 @@ def write_star_table(df: DataFrame, root: str, set_id: str, table: str) -> None:
     write_parquet(df, star_path(root, set_id, table))
 
 
-def commit_star_set(spark: SparkSession, root: str, set_id: str, tables, input_snapshot: str) -> bool:
+def commit_star_set(spark: SparkSession, root: str, set_id: str, tables, input_snapshot: str,
+                    rows: dict[str, int] | None = None) -> bool:
     """Publish a processed set; the marker names the snapshot it was built from."""
-    return write_marker(spark, root, set_id, "processed", tuple(tables), input_id=input_snapshot)
+    return write_marker(spark, root, set_id, "processed", tuple(tables), input_id=input_snapshot,
+                        extra={"rows": rows} if rows else None)
 
 
 def latest_star_set(spark: SparkSession, root: str) -> dict:

@@ -15,11 +15,12 @@ everything before it touches any table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.schemas import STAR_SCHEMAS
-from orderstar.sources.commits import latest_marker, write_marker
+from orderstar.sources.commits import latest_id, latest_marker, write_marker
 
 # Record id of each fact; the warehouse assigns its own, so it is not loaded.
 FACT_RECORD_IDS = {"fact_sales_order": "sales_record_id", "fact_purchase_order": "purchase_record_id",
@@ -54,8 +55,7 @@ class FileWarehouse:
         return f"{self.root}/{table}"
 
     def current_version(self, table: str) -> str | None:
-        m = latest_marker(self.spark, self._table_root(table))
-        return m["id"] if m else None
+        return latest_id(self.spark, self._table_root(table))
 
     def read(self, table: str) -> DataFrame:
         """The table's committed contents; an empty table with its schema before the first load."""
@@ -68,6 +68,12 @@ class FileWarehouse:
         return self.spark.read.parquet(f"{self._table_root(table)}/v={version}")
 
     def count(self, table: str) -> int:
+        """Rows of the committed version, as recorded when it was written (0 before the first)."""
+        m = latest_marker(self.spark, self._table_root(table))
+        if m is None:
+            return 0
+        if m.get("rows") is not None:
+            return int(m["rows"])
         return self.read(table).count()
 
     def replace(self, table: str, df: DataFrame, version: str) -> None:
@@ -75,8 +81,9 @@ class FileWarehouse:
         path = f"{self._table_root(table)}/v={version}"
         if self.current_version(table) == version:
             return
-        df.write.mode("overwrite").parquet(path)
-        write_marker(self.spark, self._table_root(table), version, "table")
+        obs = Observation(f"rows_{table}")
+        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        write_marker(self.spark, self._table_root(table), version, "table", extra={"rows": int(obs.get["n"])})
 
     def empty(self, table: str, version: str) -> None:
         """Remove every row of the table (as a new, empty version)."""
@@ -86,8 +93,7 @@ class FileWarehouse:
     # ---- which processed set the warehouse holds, for loads driven by a stream
 
     def last_loaded_set(self) -> str | None:
-        m = latest_marker(self.spark, f"{self.root}/_loads")
-        return m["id"] if m else None
+        return latest_id(self.spark, f"{self.root}/_loads")
 
     def record_load(self, set_id: str, status: str) -> None:
         write_marker(self.spark, f"{self.root}/_loads", set_id, status)

@@ -18,7 +18,7 @@ from orderstar.operators.joins import keep_keys
 from orderstar.plans.merge import upsert_newest
 from orderstar.operators.reports import currency_codes
 from orderstar.schemas import SOURCE_SCHEMAS, TOTAL
-from orderstar.sources.commits import latest_marker, path_exists, write_marker
+from orderstar.sources.commits import latest_id, path_exists, write_marker
 from orderstar.streaming.sinks import ResultTable, run_to_end
 
 
@@ -63,10 +63,10 @@ class DailySalesState:
         self.root = root.rstrip("/")
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        m = latest_marker(self.spark, self.root)
-        if m is None:
+        version = latest_id(self.spark, self.root)
+        if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/v={m['id']}/{name}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/v={version}/{name}")
 
     def orders(self) -> DataFrame:
         return self._read("orders", ORDER_CONTRIB_SCHEMA)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.sources.commits import latest_marker, path_exists, write_marker
+from orderstar.sources.commits import latest_id, path_exists, write_marker
 
 
 def _version(batch_id: int) -> str:
@@ -32,10 +32,10 @@ class ResultTable:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        m = latest_marker(self.spark, self.root)
-        if m is None:
+        version = latest_id(self.spark, self.root)
+        if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={m['id']}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
 
     def committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self.root}/_commits/{_version(batch_id)}.json")
