@@ -33,7 +33,8 @@ def build_dim_staff(staff: DataFrame, department: DataFrame) -> DataFrame:
     """Staff with their department's name and location; unknown departments give nulls."""
     s = current_source(staff, "staff")
     d = bounded_broadcast(
-        current_source(department, "department").select("department_id", "department_name", "location")
+        current_source(department, "department").select("department_id", "department_name", "location"),
+        bound_source=department,
     )
     return _shape(s.join(d, "department_id", "left"), "dim_staff")
 
@@ -124,19 +125,24 @@ def calendar_bounds_covering(facts: list[DataFrame], date_columns: dict[int, lis
                              end: dt.date = DEFAULT_CALENDAR_END) -> tuple[dt.date, dt.date]:
     """Widen the default calendar so that it covers every date column of the facts.
 
-    One aggregate per fact returns two dates to the driver.
+    One aggregate per fact returns two dates to the driver; the aggregates
+    run as concurrent jobs.
     """
-    lo, hi = start, end
-    for i, fact in enumerate(facts):
+    from orderstar.plans.parallel import run_all
+
+    def bounds(i: int, fact: DataFrame):
         cols = (date_columns or {}).get(i) or [f.name for f in fact.schema.fields
                                                 if f.dataType.typeName() == "date"]
         if not cols:
-            continue
-        row = fact.agg(F.least(*[F.min(c) for c in cols]).alias("lo"),
-                       F.greatest(*[F.max(c) for c in cols]).alias("hi")).first()
-        if row["lo"] is not None:
+            return None
+        return fact.agg(F.least(*[F.min(c) for c in cols]).alias("lo"),
+                        F.greatest(*[F.max(c) for c in cols]).alias("hi")).first()
+
+    lo, hi = start, end
+    for row in run_all([lambda i=i, f=f: bounds(i, f) for i, f in enumerate(facts)]):
+        if row is not None and row["lo"] is not None:
             lo = min(lo, row["lo"])
-        if row["hi"] is not None:
+        if row is not None and row["hi"] is not None:
             hi = max(hi, row["hi"])
     return lo, hi
 

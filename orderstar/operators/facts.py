@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.columns import date_part_of, pad_whole_second, parse_iso_date, time_part_of
 from orderstar.operators.current import current_source
-from orderstar.operators.record_id import with_record_id
+from orderstar.operators.record_id import current_with_record_id, with_record_id
 from orderstar.schemas import STAR_SCHEMAS
 from orderstar.sources.tables import read_source
 
@@ -26,8 +26,11 @@ def _shape(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in fields])
 
 
-def _number(cur: DataFrame, key: str, out: str, numbered: bool) -> DataFrame:
-    return with_record_id(cur, key, out) if numbered else cur.withColumn(out, F.lit(None).cast("long"))
+def _current_numbered(raw: DataFrame, table: str, key: str, out: str, numbered: bool) -> DataFrame:
+    """Current rows of a fact source, numbered by id unless ``numbered`` is false."""
+    if not numbered:
+        return current_source(raw, table).withColumn(out, F.lit(None).cast("long"))
+    return current_with_record_id(raw, key, out)
 
 
 def _finish(df: DataFrame, table: str, out: str, numbered: bool) -> DataFrame:
@@ -55,16 +58,14 @@ def sales_fact_columns(pad: bool = True) -> list[Column]:
 
 def build_fact_sales_order(sales_order: DataFrame, pad: bool = True, numbered: bool = True) -> DataFrame:
     """One row per current sales order; ``numbered=False`` leaves out the record id."""
-    cur = current_source(sales_order, "sales_order")
-    rows = _number(cur, "sales_order_id", "sales_record_id", numbered)
+    rows = _current_numbered(sales_order, "sales_order", "sales_order_id", "sales_record_id", numbered)
     return _finish(rows.select("sales_record_id", *sales_fact_columns(pad)), "fact_sales_order",
                    "sales_record_id", numbered)
 
 
 def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True, numbered: bool = True) -> DataFrame:
     """Both purchase timestamps are padded to a fraction before the split."""
-    cur = current_source(purchase_order, "purchase_order")
-    rows = _number(cur, "purchase_order_id", "purchase_record_id", numbered)
+    rows = _current_numbered(purchase_order, "purchase_order", "purchase_order_id", "purchase_record_id", numbered)
     created = pad_whole_second("created_at") if pad else F.col("created_at")
     updated = pad_whole_second("last_updated") if pad else F.col("last_updated")
     out = rows.select(
@@ -81,8 +82,7 @@ def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True, numbe
 
 def build_fact_payment(payment: DataFrame, numbered: bool = True) -> DataFrame:
     """Payments with unpadded timestamps; bank account numbers are left out."""
-    cur = current_source(payment, "payment")
-    rows = _number(cur, "payment_id", "payment_record_id", numbered)
+    rows = _current_numbered(payment, "payment", "payment_id", "payment_record_id", numbered)
     out = rows.select(
         "payment_record_id", "payment_id",
         *_split(F.col("created_at"), "created"), *_split(F.col("last_updated"), "last_updated"),

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 LOOKUP_MAX_ROWS = 100_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS,
+                      bound_source: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
-    The check counts at most ``max_rows + 1`` rows. Beyond the bound the side
-    is left to the planner, which shuffles it (and adaptive execution may
-    still broadcast it if its materialised size turns out small).
+    The check counts at most ``max_rows + 1`` rows, of ``bound_source`` when
+    given: a frame ``df`` was reduced from (for instance a raw table before
+    taking current rows), whose row count bounds ``df``'s and is cheaper to
+    take. Beyond the bound the side is left to the planner, which shuffles it
+    (adaptive execution may still broadcast it if it turns out small).
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound_source if bound_source is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -33,14 +33,18 @@ def with_record_id(
     key: str,
     out: str = "record_id",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = position of ``key`` (unique, non-null) in ascending order.
 
     One small action reads the key column to size the ranges (min, max and
     count); everything else stays one lazy plan. The ranges are equal-width
-    in key space, which suits ids drawn from a sequence.
+    in key space, which suits ids drawn from a sequence. ``key_source`` may
+    name a cheaper frame holding the same keys, possibly repeated (the raw
+    table ``df`` was reduced from); its count only sizes the ranges.
     """
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    probe = key_source if key_source is not None else df
+    stats = probe.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0:
         return df.withColumn(out, F.lit(None).cast("long")).limit(0)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
@@ -62,3 +66,45 @@ def with_record_id(
         .withColumn(out, (F.col("__offset") + F.row_number().over(within)).cast("long"))
         .drop("__bucket", "__offset")
     )
+
+
+def current_with_record_id(
+    raw: DataFrame,
+    key: str,
+    out: str = "record_id",
+    version: str = "last_updated",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Current rows of ``raw`` (newest ``version`` per ``key``) numbered 1..N by ``key``.
+
+    Same result as ``with_record_id(current_rows(raw, key), key)`` with one
+    shuffle less: the range bucket is a function of the key, so one hash
+    exchange on the bucket serves both the newest-version window (partitioned
+    by bucket and key) and the numbering window (partitioned by bucket), and
+    the per-bucket counts reuse it too.
+    """
+    stats = raw.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats is None or stats["n"] == 0:
+        return raw.withColumn(out, F.lit(None).cast("long")).limit(0)
+    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    width = _bucket_width(lo, hi, n, rows_per_bucket)
+    bucket = F.expr(f"(`{key}` - {lo}L) div {width}L")
+
+    # Hash on the bucket alone: that clusters every key too, so both windows
+    # below run on this one exchange.
+    keyed = raw.withColumn("__bucket", bucket).repartition("__bucket")
+    newest = Window.partitionBy("__bucket", key).orderBy(F.col(version).desc())
+    current = (keyed.withColumn("__v", F.row_number().over(newest)).where(F.col("__v") == 1).drop("__v"))
+
+    # Counted from the current rows themselves: they are already hashed on
+    # the bucket, so the count needs no exchange of its own.
+    counts = current.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+
+    within = Window.partitionBy("__bucket").orderBy(F.col(key))
+    return (
+        current.join(F.broadcast(offsets), "__bucket")
+        .withColumn(out, (F.col("__offset") + F.row_number().over(within)).cast("long"))
+        .drop("__bucket", "__offset")
+    )

@@ -26,7 +26,8 @@ from orderstar.sources.tables import read_source
 
 def currency_codes(currency: DataFrame) -> DataFrame:
     """Current currency id -> code, checked small and broadcast."""
-    return bounded_broadcast(current_source(currency, "currency").select("currency_id", "currency_code"))
+    return bounded_broadcast(current_source(currency, "currency").select("currency_id", "currency_code"),
+                             bound_source=currency)
 
 
 def _with_code(df: DataFrame, currency: DataFrame, how: str = "left") -> DataFrame:
@@ -51,7 +52,7 @@ def sales_revenue_by_quarter_of(sales_order: DataFrame, staff: DataFrame, depart
                      "currency_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("units_sold").alias("u"), F.sum("__amount").alias("r"))
     depts = bounded_broadcast(current_source(department, "department")
-                              .select("department_id", "department_name"))
+                              .select("department_id", "department_name"), bound_source=department)
     staff_dept = current_source(staff, "staff").select("staff_id", "department_id").join(
         depts, "department_id", "left").select("staff_id", "department_name")
     joined = _with_code(pre.join(staff_dept, "staff_id", "left"), currency)
@@ -122,7 +123,7 @@ def staff_sales_leaderboard_of(sales_order: DataFrame, staff: DataFrame, departm
     pre = so.groupBy("staff_id").agg(F.count(F.lit(1)).alias("order_count"),
                                      _sum0("units_sold").cast("long").alias("units"))
     depts = bounded_broadcast(current_source(department, "department")
-                              .select("department_id", "department_name"))
+                              .select("department_id", "department_name"), bound_source=department)
     people = current_source(staff, "staff").select("staff_id", "first_name", "last_name", "department_id")
     per_staff = pre.join(people, "staff_id", "inner").join(depts, "department_id", "left")
     w = Window.partitionBy("department_name").orderBy(F.col("units").desc())

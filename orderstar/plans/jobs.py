@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators import quality
 from orderstar.operators.facts import build_fact_payment
+from orderstar.plans.parallel import run_all
 from orderstar.plans.star import build_star
 from orderstar.schemas import DIMENSIONS, EXTRACT_TABLES, FACTS, SOURCE_SCHEMAS, STAR_TABLES
 from orderstar.session import work_dir
@@ -45,12 +46,15 @@ def ingest(spark: SparkSession, source, raw_root: str, snapshot_id: str | None =
     snapshot_id = snapshot_id or new_id()
     names = tables or source.list_tables()
     counts, columns = {}, {}
-    for name in names:
+
+    def copy(name: str) -> None:
         obs = Observation(f"rows_{name}")
         df = source.read(name)
         columns[name] = df.columns
         snapshots.write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), raw_root, name, snapshot_id)
         counts[name] = int(obs.get["n"])
+
+    run_all([lambda n=n: copy(n) for n in names])
     snapshots.commit_snapshot(spark, raw_root, snapshot_id, names, columns=columns, rows=counts)
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
 
@@ -112,13 +116,11 @@ def transform(spark: SparkSession, raw_root: str, lookup: DataFrame, processed_r
 
     # Facts first: the calendar's range is then read from the written facts
     # instead of recomputing them.
-    for t in FACTS:
-        write(t, star[t])
+    run_all([lambda t=t: write(t, star[t]) for t in FACTS])
     written = [spark.read.parquet(stars.star_path(processed_root, set_id, t)) for t in FACTS]
     start, end = calendar_bounds_covering(written)
     star["dim_date"] = build_dim_date(spark, start, end)
-    for t in DIMENSIONS:
-        write(t, star[t])
+    run_all([lambda t=t: write(t, star[t]) for t in DIMENSIONS])
     stars.commit_star_set(spark, processed_root, set_id, STAR_TABLES, snapshot_id, rows=counts)
     return spark.createDataFrame([(t, counts[t]) for t in STAR_TABLES], "table_name string, row_count long")
 
@@ -145,13 +147,14 @@ def refresh_warehouse(warehouse: FileWarehouse, star: dict[str, DataFrame], vers
     the same ``version`` changes nothing.
     """
     facts = [t for t in FACTS if t in star]
-    for t in facts:
-        warehouse.empty(t, f"{version}-1")
-    for t in DIMENSIONS:
-        if t in star:
-            warehouse.replace(t, warehouse_projection_of(star[t], t, (rename or {}).get(t)), f"{version}-2")
-    for t in facts:
-        warehouse.replace(t, warehouse_projection_of(star[t], t, (rename or {}).get(t)), f"{version}-3")
+    dims = [t for t in DIMENSIONS if t in star]
+
+    def put(t: str, step: str) -> None:
+        warehouse.replace(t, warehouse_projection_of(star[t], t, (rename or {}).get(t)), f"{version}-{step}")
+
+    run_all([lambda t=t: warehouse.empty(t, f"{version}-1") for t in facts])
+    run_all([lambda t=t: put(t, "2") for t in dims])
+    run_all([lambda t=t: put(t, "3") for t in facts])
 
 
 def load(spark: SparkSession, processed_root: str, warehouse: FileWarehouse, set_id: str | None = None,
