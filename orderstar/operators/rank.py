@@ -1,0 +1,58 @@
+"""Competition rank within a group without gathering a group in one task.
+
+``rank() OVER (PARTITION BY g ORDER BY s DESC)`` sorts each group in a single
+task, so one group holding a third of the rows lands on one executor. Here the
+rank is computed from counts: rank = 1 + the number of rows of the same group
+with a strictly greater score.
+
+1. Rows are counted per (group, score); equal scores collapse.
+2. Scores are cut into ``buckets`` equal-width value ranges. The count of
+   each (group, range) is small to keep, and a window over those totals (at
+   most groups x ranges rows, partitioned by group) gives the count above
+   each range.
+3. Inside each (group, range), a window over the distinct scores adds the
+   count of greater scores of the same range.
+
+Every window runs over distinct scores of one value range, never over the
+rows of a whole group, and the rank is exact, ties included.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 1024
+
+
+def rank_desc_within(df: DataFrame, group: str, score: str, out: str = "rank",
+                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``out``: 1 + rows of the same ``group`` (nulls form one group) with a greater ``score``.
+
+    ``score`` must be numeric and not null.
+    """
+    stats = df.agg(F.min(score).alias("lo"), F.max(score).alias("hi")).first()
+    if stats is None or stats["lo"] is None:
+        return df.withColumn(out, F.lit(None).cast("int"))
+    lo, hi = float(stats["lo"]), float(stats["hi"])
+    width = (hi - lo) / buckets if hi > lo else 1.0
+    bucket = F.least(F.floor((F.col(score).cast("double") - F.lit(lo)) / F.lit(width)),
+                     F.lit(buckets - 1)).cast("int")
+
+    per_score = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("__c")).withColumn("__b", bucket)
+
+    per_bucket = per_score.groupBy(group, "__b").agg(F.sum("__c").alias("__bc"))
+    higher = Window.partitionBy(group).orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = per_bucket.select(
+        F.col(group).alias("__g"), F.col("__b").alias("__bb"),
+        F.coalesce(F.sum("__bc").over(higher), F.lit(0)).alias("__above"))
+
+    within = Window.partitionBy(group, "__b").orderBy(F.col(score).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = per_score.withColumn("__greater", F.coalesce(F.sum("__c").over(within), F.lit(0)))
+    ranked = ranked.join(above, ranked[group].eqNullSafe(above["__g"]) & (ranked["__b"] == above["__bb"]))
+    ranks = ranked.select(F.col(group).alias("__rg"), F.col(score).alias("__rs"),
+                          (F.lit(1) + F.col("__above") + F.col("__greater")).cast("int").alias(out))
+
+    return df.join(ranks, df[group].eqNullSafe(ranks["__rg"]) & (df[score] == ranks["__rs"])).drop(
+        "__rg", "__rs")

@@ -90,6 +90,16 @@ class FileWarehouse:
         schema = warehouse_schema(table) if table in STAR_SCHEMAS else self.read(table).schema
         self.replace(table, self.spark.createDataFrame([], schema), version)
 
+    def create_tables(self, version: str) -> list[str]:
+        """Create every star table the warehouse lacks, empty, with its declared types.
+
+        Existing tables keep their contents. Returns the tables created.
+        """
+        missing = [t for t in STAR_SCHEMAS if self.current_version(t) is None]
+        for t in missing:
+            self.empty(t, version)
+        return missing
+
     # ---- which processed set the warehouse holds, for loads driven by a stream
 
     def last_loaded_set(self) -> str | None:

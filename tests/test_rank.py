@@ -1,0 +1,30 @@
+"""The distributed rank equals a window rank on awkward made-up groups."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from orderstar.operators.rank import rank_desc_within
+
+
+def test_rank_matches_window_rank(spark):
+    rng = random.Random(3)
+    # Made-up scores: one group holding most rows, many ties, a null group, negative and equal scores.
+    rows = [(rng.choice(["big"] * 8 + ["small", None]), rng.choice([0, 0, 5, 7, -3, 1000, rng.randint(0, 50)]), i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, s long, id long")
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("s").desc())))
+    for buckets in (1, 7, 1024):
+        got = rank_desc_within(df, "g", "s", "r", buckets=buckets)
+        assert sorted(map(tuple, got.select("id", "r").collect())) == \
+            sorted(map(tuple, want.select("id", "r").collect()))
+
+
+def test_single_value_and_empty(spark):
+    df = spark.createDataFrame([("a", 5, 1), ("a", 5, 2)], "g string, s long, id long")
+    assert {r.r for r in rank_desc_within(df, "g", "s", "r").collect()} == {1}
+    empty = spark.createDataFrame([], "g string, s long, id long")
+    assert rank_desc_within(empty, "g", "s", "r").count() == 0
