@@ -23,8 +23,21 @@ DEFAULT_ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 100_000
 
 
-def _bucket_width(lo: int, hi: int, rows: int, rows_per_bucket: int) -> int:
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / max(1, rows_per_bucket))))
+# Ranges are never cut finer than this many ids, however many cores there are.
+MIN_ROWS_PER_BUCKET = 1_000
+
+
+def _bucket_width(lo: int, hi: int, rows: int, rows_per_bucket: int, parallelism: int = 1) -> int:
+    """Width in key space of the ranges.
+
+    There are about ``rows / rows_per_bucket`` ranges, but at least two per
+    core of the cluster (as long as each keeps ``MIN_ROWS_PER_BUCKET`` ids),
+    so a table of any size is numbered by many tasks, and at most
+    ``MAX_BUCKETS``, which bounds the broadcast table of offsets.
+    """
+    wanted = max(math.ceil(rows / max(1, rows_per_bucket)),
+                 min(2 * parallelism, math.ceil(rows / MIN_ROWS_PER_BUCKET)))
+    buckets = max(1, min(MAX_BUCKETS, wanted))
     return max(1, math.ceil((hi - lo + 1) / buckets))
 
 
@@ -48,7 +61,7 @@ def with_record_id(
     if stats is None or stats["n"] == 0:
         return df.withColumn(out, F.lit(None).cast("long")).limit(0)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    width = _bucket_width(lo, hi, n, rows_per_bucket)
+    width = _bucket_width(lo, hi, n, rows_per_bucket, df.sparkSession.sparkContext.defaultParallelism)
 
     keyed = df.withColumn("__bucket", F.expr(f"(`{key}` - {lo}L) div {width}L"))
 
@@ -87,7 +100,7 @@ def current_with_record_id(
     if stats is None or stats["n"] == 0:
         return raw.withColumn(out, F.lit(None).cast("long")).limit(0)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    width = _bucket_width(lo, hi, n, rows_per_bucket)
+    width = _bucket_width(lo, hi, n, rows_per_bucket, raw.sparkSession.sparkContext.defaultParallelism)
     bucket = F.expr(f"(`{key}` - {lo}L) div {width}L")
 
     # Hash on the bucket alone: that clusters every key too, so both windows
