@@ -15,28 +15,24 @@ from pyspark.sql import types as T
 from orderstar.functions.columns import exact_sum, line_amount
 from orderstar.operators.current import current_rows
 from orderstar.operators.joins import keep_keys
-from orderstar.plans.merge import upsert_newest
 from orderstar.operators.reports import currency_codes
 from orderstar.schemas import SOURCE_SCHEMAS, TOTAL
-from orderstar.sources.commits import latest_id, path_exists, write_marker
-from orderstar.streaming.sinks import ResultTable, run_to_end
+from orderstar.sources.commits import committed_ids, latest_id, path_exists, write_marker
+from orderstar.streaming.sinks import ChangeLog, run_to_end
 
 
 def latest_order_state(spark: SparkSession, orders: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
-    """Newest version of every sales order, upserted from the order stream.
+    """Newest version of every sales order, kept from the order stream.
 
-    Each micro-batch is first reduced to its newest row per id, then merged
-    into the stored table, where the greater ``last_updated`` wins; only the
-    ids the batch touches are re-ranked.
+    Each micro-batch appends its newest row per id to a change log, so a
+    batch costs its own size however many orders exist. The state is the
+    newest logged version per id (greatest ``last_updated``), so an older
+    version arriving late never wins over a newer one.
     """
-    table = ResultTable(spark, result_root, SOURCE_SCHEMAS["sales_order"])
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return upsert_newest(current, current_rows(batch, "sales_order_id"), "sales_order_id",
-                             [F.col("last_updated")])
-
-    run_to_end(orders.writeStream.foreachBatch(lambda b, i: table.apply(b, i, merge)), checkpoint)
-    return table.read()
+    log = ChangeLog(spark, result_root, SOURCE_SCHEMAS["sales_order"])
+    run_to_end(orders.writeStream.foreachBatch(
+        lambda b, i: log.append(current_rows(b, "sales_order_id"), i)), checkpoint)
+    return current_rows(log.read(), "sales_order_id")
 
 
 ORDER_CONTRIB_SCHEMA = T.StructType([
@@ -52,27 +48,32 @@ DAILY_SCHEMA = T.StructType([
 class DailySalesState:
     """Daily order counts and revenue kept incrementally, with each order's last contribution.
 
-    Two tables share one commit per micro-batch: the contribution of every
-    order's newest version (id, version, day, currency, amount) and the daily
-    totals. A newer version of an order adds its new contribution and takes
-    back its old one, even when the day or currency changed.
+    Per micro-batch, under one commit marker: the contributions of orders
+    whose newest version arrived (id, version, day, currency, amount),
+    appended to a log, and a new version of the daily totals (days times
+    currencies, small). A newer version of an order adds its contribution
+    and takes back the previous one, even when the day or currency changed.
+    A batch writes its own rows and the totals, never the whole order log.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        version = latest_id(self.spark, self.root)
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/v={version}/{name}")
-
     def orders(self) -> DataFrame:
-        return self._read("orders", ORDER_CONTRIB_SCHEMA)
+        """Newest logged contribution of every order."""
+        versions = committed_ids(self.spark, self.root)
+        if not versions:
+            return self.spark.createDataFrame([], ORDER_CONTRIB_SCHEMA)
+        log = self.spark.read.schema(ORDER_CONTRIB_SCHEMA).parquet(
+            *[f"{self.root}/contrib/batch={v}" for v in versions])
+        return current_rows(log, "sales_order_id")
 
     def daily(self) -> DataFrame:
-        return self._read("daily", DAILY_SCHEMA)
+        version = latest_id(self.spark, self.root)
+        if version is None:
+            return self.spark.createDataFrame([], DAILY_SCHEMA)
+        return self.spark.read.schema(DAILY_SCHEMA).parquet(f"{self.root}/daily/v={version}")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:015d}"
@@ -81,8 +82,7 @@ class DailySalesState:
         contrib = current_rows(batch, "sales_order_id").select(
             "sales_order_id", "last_updated", F.col("created_at").cast("date").alias("day"), "currency_id",
             line_amount("units_sold", "unit_price").alias("amount"))
-        stored = self.orders()
-        old = keep_keys(stored, contrib, "sales_order_id", keep=True).select(
+        old = keep_keys(self.orders(), contrib, "sales_order_id", keep=True).select(
             F.col("sales_order_id").alias("__id"), F.col("last_updated").alias("__old_lu"),
             F.col("day").alias("__old_day"), F.col("currency_id").alias("__old_cur"),
             F.col("amount").alias("__old_amt"))
@@ -98,10 +98,9 @@ class DailySalesState:
                  .groupBy("day", "currency_id").agg(F.sum("order_count").cast("long").alias("order_count"),
                                                     F.sum("revenue").cast(TOTAL).alias("revenue"))
                  .where(F.col("order_count") != 0))
-        orders = upsert_newest(stored, winners.select(*ORDER_CONTRIB_SCHEMA.fieldNames()), "sales_order_id",
-                               [F.col("last_updated")])
-        orders.write.mode("overwrite").parquet(f"{self.root}/v={version}/orders")
-        daily.write.mode("overwrite").parquet(f"{self.root}/v={version}/daily")
+        winners.select(*ORDER_CONTRIB_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.root}/contrib/batch={version}")
+        daily.write.mode("overwrite").parquet(f"{self.root}/daily/v={version}")
         write_marker(self.spark, self.root, version, "batch")
 
 

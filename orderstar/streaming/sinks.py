@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.sources.commits import latest_id, path_exists, write_marker
+from orderstar.sources.commits import committed_ids, latest_id, path_exists, write_marker
 
 
 def _version(batch_id: int) -> str:
@@ -51,6 +51,39 @@ class ResultTable:
         write_marker(self.spark, self.root, _version(batch_id), "batch")
 
 
+class ChangeLog:
+    """An append-only log of row versions written by a stream, one committed folder per micro-batch.
+
+    A micro-batch costs a write of its own rows only, however large the
+    table grows. A replayed batch rewrites its own folder with the same
+    rows; readers see only folders whose marker exists. The current state
+    is resolved when reading (for instance the newest version per key).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        version = _version(batch_id)
+        if self.committed(batch_id):
+            return
+        batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("overwrite").parquet(f"{self.root}/batch={version}")
+        write_marker(self.spark, self.root, version, "batch")
+
+    def committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self.root}/_commits/{_version(batch_id)}.json")
+
+    def read(self) -> DataFrame:
+        """Every committed row version."""
+        versions = committed_ids(self.spark, self.root)
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/batch={v}" for v in versions])
+
+
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
