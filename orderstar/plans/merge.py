@@ -8,16 +8,14 @@ new committed version of its table, so a stop midway leaves the previous one.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.operators.current import current_rows, current_source
 from orderstar.operators.dimensions import build_dim_counterparty
 from orderstar.operators.facts import sales_fact_columns
 from orderstar.operators.joins import keep_keys
-from orderstar.sources.commits import latest_marker, new_id, write_marker
+from orderstar.sources.commits import committed_ids, new_id, read_marker, write_marker
 
 
 def upsert_newest(target: DataFrame, changes: DataFrame, key: str, order: list[Column]) -> DataFrame:
@@ -105,31 +103,58 @@ def snapshot_diff_of(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return j.select(key, change.alias("change")).where(F.col("change").isNotNull())
 
 
+def _committed_runs(spark: SparkSession, state_root: str) -> list[dict]:
+    return [read_marker(spark, state_root, v) for v in committed_ids(spark, state_root)]
+
+
+def current_state(spark: SparkSession, state_root: str, key: str, version: str = "last_updated") -> DataFrame:
+    """The current-state table kept by `incremental_extract`: newest committed version per key.
+
+    Reads the newest compacted base (if any) and every run committed after it.
+    """
+    runs = _committed_runs(spark, state_root)
+    if not runs:
+        raise FileNotFoundError(f"nothing committed under {state_root}")
+    base = max((i for i, r in enumerate(runs) if r["kind"] == "compacted"), default=0)
+    paths = [f"{state_root}/run={r['id']}" for r in runs[base:]]
+    return current_rows(spark.read.parquet(*paths), key, version)
+
+
 def incremental_extract(spark: SparkSession, source: DataFrame, state_root: str, key: str,
                         version: str = "last_updated") -> DataFrame:
-    """Merge the rows changed since the last committed high-water mark into a current-state table.
+    """Extract the rows changed since the last committed high-water mark into a current-state table.
 
     Reads only ``source`` rows with ``version`` at or after the committed
-    mark (the source can push that filter down), merges them by ``key`` with
-    the newest version winning, writes the merged table as a new version and
-    only then commits the new mark with it. A run stopped before its commit
-    is redone in full by the next run, since the old mark still stands.
-    Returns the committed current-state table.
+    mark (a database or Parquet source can push that filter down) and
+    appends them, newest per key, as one run folder; the run's marker,
+    written last, carries the new mark. A run stopped before its marker is
+    invisible and is redone in full by the next run, since the old mark
+    still stands. Each run writes only its changed rows; the state is the
+    newest version per key over the committed runs (`current_state`), and
+    `compact_state` folds the runs into one base when the log grows long.
+    """
+    runs = _committed_runs(spark, state_root)
+    mark = runs[-1]["input_id"] if runs else None
+    changes = source if mark is None else source.where(F.col(version) >= F.lit(mark).cast("timestamp_ntz"))
+    newest = current_rows(changes, key, version)
+    run_id = new_id()
+    obs = Observation(f"changes_{run_id}")
+    newest.observe(obs, F.count(F.lit(1)).alias("n"), F.max(version).alias("hi")) \
+        .write.mode("overwrite").parquet(f"{state_root}/run={run_id}")
+    hi = obs.get["hi"]
+    new_mark = mark if hi is None else (max(hi.isoformat(sep=" "), mark) if mark else hi.isoformat(sep=" "))
+    write_marker(spark, state_root, run_id, "run", input_id=new_mark, extra={"rows": int(obs.get["n"])})
+    return current_state(spark, state_root, key, version)
+
+
+def compact_state(spark: SparkSession, state_root: str, key: str, version: str = "last_updated") -> str:
+    """Fold the committed runs into one base run holding the newest version per key.
+
+    Later reads start from the base. The mark is kept, so the next extract
+    continues where the last one stopped. Returns the base run's id.
     """
-    last = latest_marker(spark, state_root)
-    mark = dt.datetime.fromisoformat(last["input_id"]) if last and last["input_id"] else None
-    changes = source if mark is None else source.where(
-        F.col(version) >= F.lit(last["input_id"]).cast("timestamp_ntz"))
-    if last is None:
-        merged = current_rows(changes, key, version)
-    else:
-        current = spark.read.parquet(f"{state_root}/v={last['id']}")
-        merged = upsert_newest(current, changes, key, [F.col(version)])
-    new_mark = changes.agg(F.max(version)).first()[0]
-    if new_mark is None:
-        return spark.read.parquet(f"{state_root}/v={last['id']}") if last else current_rows(source.limit(0), key)
-    version_id = new_id()
-    merged.write.mode("overwrite").parquet(f"{state_root}/v={version_id}")
-    mark_text = max(new_mark, mark).isoformat(sep=" ") if mark else new_mark.isoformat(sep=" ")
-    write_marker(spark, state_root, version_id, "state", input_id=mark_text)
-    return spark.read.parquet(f"{state_root}/v={version_id}")
+    runs = _committed_runs(spark, state_root)
+    run_id = new_id()
+    current_state(spark, state_root, key, version).write.mode("overwrite").parquet(f"{state_root}/run={run_id}")
+    write_marker(spark, state_root, run_id, "compacted", input_id=runs[-1]["input_id"] if runs else None)
+    return run_id

@@ -16,11 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER_SCHEMA = "id string, kind string, input_id string, tables array<string>, committed_at string"
 
 
+_last_issued: list[dt.datetime] = []
+
+
 def new_id(clock: dt.datetime | None = None) -> str:
-    """A sortable UTC id ``yyyyMMddTHHmmssSSSZ`` (no colons, safe in paths and globs)."""
+    """A sortable UTC id ``yyyyMMddTHHmmssSSSZ`` (no colons, safe in paths and globs).
+
+    Without an explicit ``clock``, ids issued by one process strictly
+    increase, even several within one millisecond.
+    """
     now = clock or dt.datetime.now(dt.timezone.utc)
     if now.tzinfo is not None:
         now = now.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    now = now.replace(microsecond=now.microsecond // 1000 * 1000)
+    if clock is None:
+        if _last_issued and now <= _last_issued[0]:
+            now = _last_issued[0] + dt.timedelta(milliseconds=1)
+        _last_issued[:] = [now]
     return now.strftime("%Y%m%dT%H%M%S") + f"{now.microsecond // 1000:03d}Z"
 
 
