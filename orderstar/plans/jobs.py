@@ -13,6 +13,7 @@ import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderstar.operators import quality
 from orderstar.operators.facts import build_fact_payment
@@ -45,17 +46,18 @@ def ingest(spark: SparkSession, source, raw_root: str, snapshot_id: str | None =
     """
     snapshot_id = snapshot_id or new_id()
     names = tables or source.list_tables()
-    counts, columns = {}, {}
+    counts, columns, schemas = {}, {}, {}
 
     def copy(name: str) -> None:
         obs = Observation(f"rows_{name}")
         df = source.read(name)
         columns[name] = df.columns
+        schemas[name] = df.schema.json()
         snapshots.write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), raw_root, name, snapshot_id)
         counts[name] = int(obs.get["n"])
 
     run_all([lambda n=n: copy(n) for n in names])
-    snapshots.commit_snapshot(spark, raw_root, snapshot_id, names, columns=columns, rows=counts)
+    snapshots.commit_snapshot(spark, raw_root, snapshot_id, names, columns=columns, rows=counts, schemas=schemas)
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
 
 
@@ -77,8 +79,19 @@ def _stored_columns(spark: SparkSession, raw_root: str, table: str, snapshot_id:
 
 
 def read_snapshot_sources(spark: SparkSession, raw_root: str, snapshot_id: str) -> dict[str, DataFrame]:
-    """The ten raw tables of one snapshot with their declared schemas; a missing column fails."""
+    """The ten raw tables of one snapshot with their declared schemas.
+
+    When the snapshot's marker records the source schemas, any missing,
+    unexpected or retyped column stops the run (`quality.SourceSchemaError`);
+    otherwise the stored records are checked for missing columns.
+    """
     marker = read_marker(spark, raw_root, snapshot_id) if snapshot_id in committed_ids(spark, raw_root) else None
+    if marker and marker.get("schemas"):
+        recorded = {t: T.StructType.fromJson(json.loads(s)) for t, s in marker["schemas"].items()}
+        expected = {t: SOURCE_SCHEMAS[t] for t in EXTRACT_TABLES}
+        problems = quality.schema_problems(recorded, expected)
+        if problems:
+            raise quality.SourceSchemaError("; ".join(f"{t}.{c}: {p}" for t, c, p, _ in problems))
     known_lines = bool(marker and marker.get("format") == "jsonl")
     out = {}
     for t in EXTRACT_TABLES:

@@ -77,15 +77,19 @@ def write_table(df: DataFrame, root: str, table: str, snapshot_id: str) -> None:
 
 
 def commit_snapshot(spark: SparkSession, root: str, snapshot_id: str, tables,
-                    columns: dict[str, list[str]] | None = None, rows: dict[str, int] | None = None) -> bool:
+                    columns: dict[str, list[str]] | None = None, rows: dict[str, int] | None = None,
+                    schemas: dict[str, str] | None = None) -> bool:
     """Publish a snapshot after all its tables are written.
 
-    The marker lists the tables and, when known, each table's columns and
-    row count, so a reader can check columns without opening the data.
+    The marker lists the tables and, when known, each table's columns, its
+    source schema (as Spark's JSON form) and its row count, so a reader can
+    check them without opening the data.
     """
     extra = {"format": "jsonl"}
     if columns is not None:
         extra["columns"] = columns
+    if schemas is not None:
+        extra["schemas"] = schemas
     if rows is not None:
         extra["rows"] = rows
     return write_marker(spark, root, snapshot_id, "snapshot", tuple(tables), extra=extra)

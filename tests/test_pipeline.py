@@ -166,3 +166,19 @@ def test_star_set_reader_uses_latest_marker(spark, scratch_dir):
     assert [r.staff_id for r in stars.read_star_table(spark, root, "dim_staff").collect()] == [1]
     with pytest.raises(stars.StarSetNotFound):
         stars.read_star_table(spark, root, "dim_design")
+
+
+def test_schema_problem_stops_the_transform(spark, scratch_dir, landed):
+    from orderstar.operators.quality import SourceSchemaError
+    raw, processed = f"{scratch_dir}/raw", f"{scratch_dir}/processed"
+
+    class RetypedSource(ParquetFolderSource):
+        def read(self, table):
+            df = super().read(table)
+            return df.withColumn("paid", F.col("paid").cast("string")) if table == "payment" else df
+
+    jobs.ingest(spark, RetypedSource(spark, landed, EXTRACT_TABLES), raw)
+    lookup = spark.read.parquet(f"{landed}/currency_lookup.parquet")
+    with pytest.raises(SourceSchemaError):
+        jobs.transform(spark, raw, lookup, processed)
+    assert committed_ids(spark, processed) == []
