@@ -343,6 +343,54 @@ def purchase_spend_by_supplier_month_of(purchase_order: DataFrame, currency: Dat
         exact_sum("s").alias("spend"))
 
 
+# ------------------------------------------------------------------ funnels
+
+def order_to_cash_funnel_of(sales_order: DataFrame, txn: DataFrame, payment: DataFrame,
+                            currency: DataFrame) -> DataFrame:
+    """Per order month and currency: orders, how many were invoiced, how many received a paid receipt.
+
+    Receipts and refunds are first summed per sales order (via its
+    transactions), so the join with the order table is one-to-one on the id.
+    """
+    so = current_source(sales_order, "sales_order").select(
+        "sales_order_id", "currency_id", month_text(F.col("created_at").cast("date")).alias("month"),
+        line_amount("units_sold", "unit_price").alias("amount"))
+    paid = _paid_by_order(txn, payment)
+    per_order = so.join(paid, "sales_order_id", "left").select(
+        "month", "currency_id", "amount",
+        F.col("received").isNotNull().alias("invoiced"),
+        F.coalesce(F.col("received") > 0, F.lit(False)).alias("receipted"),
+        F.coalesce("received", F.lit(0)).alias("received"))
+    pre = per_order.groupBy("month", "currency_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("invoiced").cast("long")).alias("i"),
+        F.sum(F.col("receipted").cast("long")).alias("p"), F.sum("amount").alias("a"),
+        F.sum("received").alias("r"))
+    return _with_code(pre, currency).groupBy("month", "currency_code").agg(
+        F.sum("n").cast("long").alias("orders"), F.sum("i").cast("long").alias("invoiced"),
+        F.sum("p").cast("long").alias("receipted"), exact_sum("a").alias("ordered_amount"),
+        exact_sum("r").alias("received_amount"))
+
+
+def purchase_price_trend_of(purchase_order: DataFrame, currency: DataFrame) -> DataFrame:
+    """Per item code, month and currency: orders, quantity, spend and quantity-weighted unit price.
+
+    Orders with a null quantity or price count as orders but add nothing to
+    quantity or spend; the average is null where no quantity was priced.
+    """
+    po = current_source(purchase_order, "purchase_order")
+    priced = F.col("item_quantity").isNotNull() & F.col("item_unit_price").isNotNull()
+    pre = po.groupBy("item_code", month_text(F.col("created_at").cast("date")).alias("month"), "currency_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(priced, F.col("item_quantity"))).alias("q"),
+        F.sum(line_amount("item_quantity", "item_unit_price")).alias("s"))
+    agg = _with_code(pre, currency).groupBy("item_code", "month", "currency_code").agg(
+        F.sum("n").cast("long").alias("order_count"), _sum0("q").cast("long").alias("priced_quantity"),
+        exact_sum("s").alias("spend"))
+    avg = F.when(F.col("priced_quantity") > 0,
+                 F.col("spend").cast("double") / F.col("priced_quantity").cast("double"))
+    return agg.withColumn("avg_unit_price", avg)
+
+
 # ------------------------------------------------------------ query entry points
 
 def _r(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -432,3 +480,13 @@ def counterparty_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
 def purchase_spend_by_supplier_month(spark: SparkSession, root: str) -> DataFrame:
     """Purchase spend per supplier, month and currency."""
     return purchase_spend_by_supplier_month_of(*_r(spark, root, "purchase_order", "currency"))
+
+
+def order_to_cash_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, invoiced orders and orders with a paid receipt per month and currency."""
+    return order_to_cash_funnel_of(*_r(spark, root, "sales_order", "txn", "payment", "currency"))
+
+
+def purchase_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity-weighted purchase price per item code, month and currency."""
+    return purchase_price_trend_of(*_r(spark, root, "purchase_order", "currency"))
