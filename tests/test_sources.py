@@ -46,3 +46,18 @@ def test_row_json_keeps_nulls_and_text_forms(spark):
     assert objs[0] == {"payment_id": 1, "created_at": "2022-11-03 14:20:52.000000", "payment_amount": "552548.62",
                        "payment_date": None, "paid": True}
     assert objs[1]["created_at"] == "2022-11-03 14:20:52.186000" and objs[1]["payment_amount"] is None
+
+
+def test_checked_read_catches_a_changed_file(spark, scratch_dir):
+    import pytest
+    from orderstar.sources.tables import SchemaMismatch, read_source
+    root = f"{scratch_dir}/landing"
+    good = spark.createDataFrame([(1, "GBP", dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 1))],
+                                 "currency_id long, currency_code string, created_at timestamp_ntz, "
+                                 "last_updated timestamp_ntz")
+    good.write.parquet(f"{root}/currency.parquet")
+    assert read_source(spark, root, "currency").count() == 1
+    assert read_source(spark, root, "currency").count() == 1
+    good.drop("currency_code").write.mode("overwrite").parquet(f"{root}/currency.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_source(spark, root, "currency")
