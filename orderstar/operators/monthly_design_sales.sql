@@ -3,7 +3,7 @@ WITH so AS (SELECT * FROM sales_order QUALIFY row_number() OVER (PARTITION BY sa
 cu AS (SELECT * FROM currency QUALIFY row_number() OVER (PARTITION BY currency_id ORDER BY last_updated DESC) = 1)
 SELECT so.design_id, strftime(CAST(so.created_at AS DATE), '%Y-%m') AS month, cu.currency_code,
        CAST(count(*) AS BIGINT) AS order_count,
-       CAST(coalesce(sum(so.units_sold), 0) AS BIGINT) AS units,
-       CAST(coalesce(sum(so.units_sold * so.unit_price), 0) AS DECIMAL(38,2)) AS revenue
+       CAST(sum(so.units_sold) AS BIGINT) AS units,
+       CAST(sum(so.units_sold * so.unit_price) AS DECIMAL(38,2)) AS revenue
 FROM so LEFT JOIN cu ON so.currency_id = cu.currency_id
 GROUP BY ALL

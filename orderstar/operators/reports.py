@@ -59,8 +59,8 @@ def sales_revenue_by_quarter_of(sales_order: DataFrame, staff: DataFrame, depart
     joined = _with_code(pre.join(staff_dept, "staff_id", "left"), currency)
     return joined.groupBy("year", "quarter", "department_name", "currency_code").agg(
         F.sum("n").cast("long").alias("order_count"),
-        _sum0("u").cast("long").alias("units"),
-        _sum0("r").cast(TOTAL).alias("revenue"),
+        F.sum("u").cast("long").alias("units"),
+        F.sum("r").cast(TOTAL).alias("revenue"),
     )
 
 
@@ -72,8 +72,8 @@ def monthly_design_sales_of(sales_order: DataFrame, currency: DataFrame) -> Data
         F.count(F.lit(1)).alias("n"), F.sum("units_sold").alias("u"), F.sum("__amount").alias("r"))
     return _with_code(pre, currency).groupBy("design_id", "month", "currency_code").agg(
         F.sum("n").cast("long").alias("order_count"),
-        _sum0("u").cast("long").alias("units"),
-        _sum0("r").cast(TOTAL).alias("revenue"),
+        F.sum("u").cast("long").alias("units"),
+        F.sum("r").cast(TOTAL).alias("revenue"),
     )
 
 
@@ -93,7 +93,7 @@ def top_designs_by_revenue_of(sales_order: DataFrame, design: DataFrame, currenc
     so = _sales(sales_order).where(F.col("design_id").isNotNull() & F.col("currency_id").isNotNull())
     pre = so.groupBy("design_id", "currency_id").agg(F.sum("__amount").alias("r"))
     per_code = _with_code(pre, currency, "inner").groupBy("currency_code", "design_id").agg(
-        _sum0("r").cast(TOTAL).alias("revenue"))
+        F.sum("r").cast(TOTAL).alias("revenue"))
     top = _top_by_revenue(per_code, "currency_code", "revenue", limit)
     names = current_source(design, "design").select("design_id", "design_name")
     return top.join(names, "design_id", "left").select(
@@ -107,7 +107,7 @@ def top_counterparties_by_revenue_of(sales_order: DataFrame, counterparty: DataF
     pre = so.groupBy("counterparty_id", "currency_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("__amount").alias("r"))
     per_code = _with_code(pre, currency, "inner").groupBy("currency_code", "counterparty_id").agg(
-        F.sum("n").cast("long").alias("order_count"), _sum0("r").cast(TOTAL).alias("revenue"))
+        F.sum("n").cast("long").alias("order_count"), F.sum("r").cast(TOTAL).alias("revenue"))
     top = _top_by_revenue(per_code, "currency_code", "revenue", limit)
     names = current_source(counterparty, "counterparty").select("counterparty_id", "counterparty_legal_name")
     return top.join(names, "counterparty_id", "left").select(
@@ -143,7 +143,7 @@ def sales_by_delivery_country_of(sales_order: DataFrame, address: DataFrame) ->
         F.col("address_id").alias("agreed_delivery_location_id"),
         trimmed_lower("country").alias("country"))
     return pre.join(places, "agreed_delivery_location_id", "left").groupBy("country").agg(
-        F.sum("n").cast("long").alias("order_count"), _sum0("u").cast("long").alias("units"))
+        F.sum("n").cast("long").alias("order_count"), F.sum("u").cast("long").alias("units"))
 
 
 def monthly_revenue_growth_of(sales_order: DataFrame, currency: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def monthly_revenue_growth_of(sales_order: DataFrame, currency: DataFrame) -> Da
     pre = so.groupBy(F.trunc(F.col("created_at").cast("date"), "month").alias("m"), "currency_id").agg(
         F.sum("__amount").alias("r"))
     monthly = _with_code(pre, currency, "inner").groupBy("currency_code", "m").agg(
-        _sum0("r").cast(TOTAL).alias("revenue"))
+        F.sum("r").cast(TOTAL).alias("revenue"))
     prev = monthly.select(F.col("currency_code").alias("__code"), F.add_months("m", 1).alias("__m"),
                           F.col("revenue").alias("prev_revenue"))
     j = monthly.join(prev, (monthly["currency_code"].eqNullSafe(prev["__code"])) & (monthly["m"] == prev["__m"]),
@@ -173,7 +173,7 @@ def counterparty_running_total_of(sales_order: DataFrame, currency: DataFrame) -
     pre = so.groupBy("counterparty_id", "currency_id", F.col("created_at").cast("date").alias("day")).agg(
         F.sum("__amount").alias("r"))
     daily = _with_code(pre, currency).groupBy("counterparty_id", "currency_code", "day").agg(
-        _sum0("r").cast(TOTAL).alias("day_revenue"))
+        F.sum("r").cast(TOTAL).alias("day_revenue"))
     w = (Window.partitionBy("counterparty_id", "currency_code").orderBy("day")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select("counterparty_id", "currency_code", "day", "day_revenue",
@@ -264,7 +264,7 @@ def payments_by_type_month_of(payment: DataFrame, currency: DataFrame) -> DataFr
         F.sum(F.when(F.col("paid"), F.col("payment_amount"))).alias("p"))
     return _with_code(pre, currency).groupBy("month", "payment_type_id", "currency_code").agg(
         F.sum("n").cast("long").alias("payment_count"),
-        exact_sum("t").alias("total_amount"), exact_sum("p").alias("paid_amount"))
+        F.sum("t").cast(TOTAL).alias("total_amount"), exact_sum("p").alias("paid_amount"))
 
 
 DEFAULT_AGING_AS_OF = dt.date(2023, 5, 31)
@@ -339,8 +339,8 @@ def purchase_spend_by_supplier_month_of(purchase_order: DataFrame, currency: Dat
         F.count(F.lit(1)).alias("n"), F.sum("item_quantity").alias("q"),
         F.sum(line_amount("item_quantity", "item_unit_price")).alias("s"))
     return _with_code(pre, currency).groupBy("counterparty_id", "month", "currency_code").agg(
-        F.sum("n").cast("long").alias("order_count"), _sum0("q").cast("long").alias("quantity"),
-        exact_sum("s").alias("spend"))
+        F.sum("n").cast("long").alias("order_count"), F.sum("q").cast("long").alias("quantity"),
+        F.sum("s").cast(TOTAL).alias("spend"))
 
 
 # ------------------------------------------------------------------ funnels

@@ -7,8 +7,8 @@ SELECT CAST(year(CAST(so.created_at AS DATE)) AS INTEGER) AS year,
        CAST(quarter(CAST(so.created_at AS DATE)) AS INTEGER) AS quarter,
        dp.department_name, cu.currency_code,
        CAST(count(*) AS BIGINT) AS order_count,
-       CAST(coalesce(sum(so.units_sold), 0) AS BIGINT) AS units,
-       CAST(coalesce(sum(so.units_sold * so.unit_price), 0) AS DECIMAL(38,2)) AS revenue
+       CAST(sum(so.units_sold) AS BIGINT) AS units,
+       CAST(sum(so.units_sold * so.unit_price) AS DECIMAL(38,2)) AS revenue
 FROM so LEFT JOIN st ON so.staff_id = st.staff_id
         LEFT JOIN dp ON st.department_id = dp.department_id
         LEFT JOIN cu ON so.currency_id = cu.currency_id

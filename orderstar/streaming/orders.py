@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.functions.columns import exact_sum, line_amount
+from orderstar.functions.columns import line_amount
 from orderstar.operators.current import current_rows
 from orderstar.operators.joins import keep_keys
 from orderstar.operators.reports import currency_codes
@@ -42,7 +42,8 @@ ORDER_CONTRIB_SCHEMA = T.StructType([
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("currency_id", T.LongType()),
-    T.StructField("order_count", T.LongType()), T.StructField("revenue", TOTAL)])
+    T.StructField("order_count", T.LongType()), T.StructField("priced_count", T.LongType()),
+    T.StructField("revenue", TOTAL)])
 
 
 class DailySalesState:
@@ -89,13 +90,16 @@ class DailySalesState:
         j = contrib.join(old, contrib["sales_order_id"] == old["__id"], "left")
         winners = j.where(F.col("__old_lu").isNull() | (F.col("last_updated") > F.col("__old_lu")))
         added = winners.select("day", "currency_id", F.lit(1).cast("long").alias("order_count"),
+                               F.col("amount").isNotNull().cast("long").alias("priced_count"),
                                F.coalesce("amount", F.lit(0)).cast(TOTAL).alias("revenue"))
         taken_back = winners.where(F.col("__old_lu").isNotNull()).select(
             F.col("__old_day").alias("day"), F.col("__old_cur").alias("currency_id"),
             F.lit(-1).cast("long").alias("order_count"),
+            (-F.col("__old_amt").isNotNull().cast("long")).alias("priced_count"),
             (-F.coalesce("__old_amt", F.lit(0))).cast(TOTAL).alias("revenue"))
         daily = (self.daily().unionByName(added).unionByName(taken_back)
                  .groupBy("day", "currency_id").agg(F.sum("order_count").cast("long").alias("order_count"),
+                                                    F.sum("priced_count").cast("long").alias("priced_count"),
                                                     F.sum("revenue").cast(TOTAL).alias("revenue"))
                  .where(F.col("order_count") != 0))
         winners.select(*ORDER_CONTRIB_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
@@ -109,8 +113,10 @@ def daily_sales(spark: SparkSession, orders: DataFrame, currency: DataFrame, res
     """Daily order count and revenue per currency code from the order stream, newest versions only."""
     state = DailySalesState(spark, result_root)
     run_to_end(orders.writeStream.foreachBatch(state.apply), checkpoint)
-    return state.daily().join(currency_codes(currency), "currency_id", "left").groupBy("day", "currency_code").agg(
-        F.sum("order_count").cast("long").alias("order_count"), exact_sum("revenue").alias("revenue"))
+    # Revenue is null for a day and currency none of whose orders has units and a price.
+    daily = state.daily().withColumn("revenue", F.when(F.col("priced_count") > 0, F.col("revenue")))
+    return daily.join(currency_codes(currency), "currency_id", "left").groupBy("day", "currency_code").agg(
+        F.sum("order_count").cast("long").alias("order_count"), F.sum("revenue").cast(TOTAL).alias("revenue"))
 
 
 def payment_dedup(spark: SparkSession, payments: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
