@@ -51,7 +51,9 @@ def frequent_item_codes_of(purchase_order: DataFrame, min_share: float = 0.01) -
     number read back by the driver.
     """
     po = current_source(purchase_order, "purchase_order").select("item_code")
-    counts = po.groupBy("item_code").agg(F.count(F.lit(1)).alias("order_count"))
+    # Every current order counts toward the total; a missing code is not a code to report.
+    counts = po.where(F.col("item_code").isNotNull()).groupBy("item_code").agg(
+        F.count(F.lit(1)).alias("order_count"))
     n = po.count()
     if n == 0:
         return counts.select("item_code", "order_count", F.lit(0.0).alias("share")).limit(0)
