@@ -56,7 +56,7 @@ def frequent_item_codes_of(purchase_order: DataFrame, min_share: float = 0.01) -
         F.count(F.lit(1)).alias("order_count"))
     n = po.count()
     if n == 0:
-        return counts.select("item_code", "order_count", F.lit(0.0).alias("share")).limit(0)
+        return counts.select("item_code", "order_count", F.lit(0.0).alias("share")).where(F.lit(False))
     return counts.where(F.col("order_count") >= F.lit(min_share * n)).select(
         "item_code", F.col("order_count").cast("long"), (F.col("order_count") / F.lit(float(n))).alias("share"))
 

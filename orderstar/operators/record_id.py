@@ -59,7 +59,7 @@ def with_record_id(
     probe = key_source if key_source is not None else df
     stats = probe.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0:
-        return df.withColumn(out, F.lit(None).cast("long")).limit(0)
+        return df.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     width = _bucket_width(lo, hi, n, rows_per_bucket, df.sparkSession.sparkContext.defaultParallelism)
 
@@ -98,7 +98,7 @@ def current_with_record_id(
     """
     stats = raw.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0:
-        return raw.withColumn(out, F.lit(None).cast("long")).limit(0)
+        return raw.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     width = _bucket_width(lo, hi, n, rows_per_bucket, raw.sparkSession.sparkContext.defaultParallelism)
     bucket = F.expr(f"(`{key}` - {lo}L) div {width}L")
