@@ -2,11 +2,13 @@
 
 Snapshots, star sets, warehouse versions and stream checkpoints must live on
 storage every executor can reach, so the root is the folder the session names
-in ``spark.checkpoint.dir``, never a machine-local temporary folder.
+in ``spark.checkpoint.dir``. Only a local-mode session, whose executors share
+one machine, may fall back to a local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,10 +19,18 @@ class NoCheckpointDir(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
+
+    A session in local mode runs every executor in one process on one
+    machine, so when it names no folder a new local one is set for it. Any
+    other session must name a shared folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderstar-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise NoCheckpointDir("set spark.checkpoint.dir to a folder shared by the cluster")
     return str(root).rstrip("/")
