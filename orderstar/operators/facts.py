@@ -26,11 +26,12 @@ def _shape(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in fields])
 
 
-def _current_numbered(raw: DataFrame, table: str, key: str, out: str, numbered: bool) -> DataFrame:
+def _current_numbered(raw: DataFrame, table: str, key: str, out: str, numbered: bool,
+                      key_stats: tuple[int, int, int] | None = None) -> DataFrame:
     """Current rows of a fact source, numbered by id unless ``numbered`` is false."""
     if not numbered:
         return current_source(raw, table).withColumn(out, F.lit(None).cast("long"))
-    return current_with_record_id(raw, key, out)
+    return current_with_record_id(raw, key, out, key_stats=key_stats)
 
 
 def _finish(df: DataFrame, table: str, out: str, numbered: bool) -> DataFrame:
@@ -56,16 +57,23 @@ def sales_fact_columns(pad: bool = True) -> list[Column]:
     ]
 
 
-def build_fact_sales_order(sales_order: DataFrame, pad: bool = True, numbered: bool = True) -> DataFrame:
-    """One row per current sales order; ``numbered=False`` leaves out the record id."""
-    rows = _current_numbered(sales_order, "sales_order", "sales_order_id", "sales_record_id", numbered)
+def build_fact_sales_order(sales_order: DataFrame, pad: bool = True, numbered: bool = True,
+                           key_stats: tuple[int, int, int] | None = None) -> DataFrame:
+    """One row per current sales order; ``numbered=False`` leaves out the record id.
+
+    ``key_stats`` (least id, greatest id, rows), when known, sizes the
+    record-id ranges without a pass over the table.
+    """
+    rows = _current_numbered(sales_order, "sales_order", "sales_order_id", "sales_record_id", numbered, key_stats)
     return _finish(rows.select("sales_record_id", *sales_fact_columns(pad)), "fact_sales_order",
                    "sales_record_id", numbered)
 
 
-def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True, numbered: bool = True) -> DataFrame:
+def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True, numbered: bool = True,
+                              key_stats: tuple[int, int, int] | None = None) -> DataFrame:
     """Both purchase timestamps are padded to a fraction before the split."""
-    rows = _current_numbered(purchase_order, "purchase_order", "purchase_order_id", "purchase_record_id", numbered)
+    rows = _current_numbered(purchase_order, "purchase_order", "purchase_order_id", "purchase_record_id", numbered,
+                             key_stats)
     created = pad_whole_second("created_at") if pad else F.col("created_at")
     updated = pad_whole_second("last_updated") if pad else F.col("last_updated")
     out = rows.select(
@@ -80,9 +88,10 @@ def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True, numbe
     return _finish(out, "fact_purchase_order", "purchase_record_id", numbered)
 
 
-def build_fact_payment(payment: DataFrame, numbered: bool = True) -> DataFrame:
+def build_fact_payment(payment: DataFrame, numbered: bool = True,
+                       key_stats: tuple[int, int, int] | None = None) -> DataFrame:
     """Payments with unpadded timestamps; bank account numbers are left out."""
-    rows = _current_numbered(payment, "payment", "payment_id", "payment_record_id", numbered)
+    rows = _current_numbered(payment, "payment", "payment_id", "payment_record_id", numbered, key_stats)
     out = rows.select(
         "payment_record_id", "payment_id",
         *_split(F.col("created_at"), "created"), *_split(F.col("last_updated"), "last_updated"),

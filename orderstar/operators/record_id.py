@@ -87,6 +87,7 @@ def current_with_record_id(
     out: str = "record_id",
     version: str = "last_updated",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    key_stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Current rows of ``raw`` (newest ``version`` per ``key``) numbered 1..N by ``key``.
 
@@ -94,12 +95,16 @@ def current_with_record_id(
     shuffle less: the range bucket is a function of the key, so one hash
     exchange on the bucket serves both the newest-version window (partitioned
     by bucket and key) and the numbering window (partitioned by bucket), and
-    the per-bucket counts reuse it too.
+    the per-bucket counts reuse it too. ``key_stats`` (least key, greatest
+    key, rows) may be passed when already known, for instance recorded while
+    the table was written, to save the sizing pass over ``raw``.
     """
-    stats = raw.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
+    if key_stats is None:
+        row = raw.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        key_stats = (row["lo"], row["hi"], row["n"]) if row is not None else (None, None, 0)
+    if not key_stats[2] or key_stats[0] is None:
         return raw.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    lo, hi, n = int(key_stats[0]), int(key_stats[1]), int(key_stats[2])
     width = _bucket_width(lo, hi, n, rows_per_bucket, raw.sparkSession.sparkContext.defaultParallelism)
     bucket = F.expr(f"(`{key}` - {lo}L) div {width}L")
 

@@ -46,18 +46,24 @@ def ingest(spark: SparkSession, source, raw_root: str, snapshot_id: str | None =
     """
     snapshot_id = snapshot_id or new_id()
     names = tables or source.list_tables()
-    counts, columns, schemas = {}, {}, {}
+    counts, columns, schemas, key_ranges = {}, {}, {}, {}
 
     def copy(name: str) -> None:
         obs = Observation(f"rows_{name}")
         df = source.read(name)
         columns[name] = df.columns
         schemas[name] = df.schema.json()
-        snapshots.write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), raw_root, name, snapshot_id)
-        counts[name] = int(obs.get["n"])
+        key = F.col(f"`{df.columns[0]}`")
+        observed = df.observe(obs, F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi"))
+        snapshots.write_table(observed, raw_root, name, snapshot_id)
+        got = obs.get
+        counts[name] = int(got["n"])
+        if df.schema[0].dataType.typeName() in ("long", "integer", "short") and got["lo"] is not None:
+            key_ranges[name] = [int(got["lo"]), int(got["hi"])]
 
     run_all([lambda n=n: copy(n) for n in names])
-    snapshots.commit_snapshot(spark, raw_root, snapshot_id, names, columns=columns, rows=counts, schemas=schemas)
+    snapshots.commit_snapshot(spark, raw_root, snapshot_id, names, columns=columns, rows=counts, schemas=schemas,
+                              key_ranges=key_ranges)
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count long")
 
 
@@ -104,6 +110,15 @@ def read_snapshot_sources(spark: SparkSession, raw_root: str, snapshot_id: str)
     return out
 
 
+def _recorded_key_stats(spark: SparkSession, raw_root: str, snapshot_id: str) -> dict[str, tuple[int, int, int]]:
+    """(least id, greatest id, rows) per table, as the extract recorded them in the snapshot's marker."""
+    if snapshot_id not in committed_ids(spark, raw_root):
+        return {}
+    marker = read_marker(spark, raw_root, snapshot_id)
+    ranges, rows = marker.get("key_ranges") or {}, marker.get("rows") or {}
+    return {t: (lo, hi, int(rows[t])) for t, (lo, hi) in ranges.items() if t in rows}
+
+
 def transform(spark: SparkSession, raw_root: str, lookup: DataFrame, processed_root: str,
               snapshot_id: str | None = None) -> DataFrame:
     """Build and publish the eleven star tables from one committed snapshot.
@@ -116,7 +131,7 @@ def transform(spark: SparkSession, raw_root: str, lookup: DataFrame, processed_r
     """
     snapshot_id = snapshot_id or snapshots.latest_snapshot_id(spark, raw_root)
     sources = read_snapshot_sources(spark, raw_root, snapshot_id)
-    star = build_star(spark, sources, lookup)
+    star = build_star(spark, sources, lookup, key_stats=_recorded_key_stats(spark, raw_root, snapshot_id))
     set_id = f"{snapshot_id}-{new_id()}"
     quarantine = quality.invalid_dates(sources["sales_order"], sources["purchase_order"], sources["payment"])
     stars.write_parquet(quarantine, stars.star_path(processed_root, set_id, "_quarantine_dates"))

@@ -14,15 +14,18 @@ from orderstar.sources.tables import read_lookup, read_source
 
 def build_star(spark: SparkSession, sources: dict[str, DataFrame], lookup: DataFrame,
                calendar: tuple[dt.date, dt.date] | None = None,
-               cover_fact_dates: bool = False, numbered: bool = True) -> dict[str, DataFrame]:
+               cover_fact_dates: bool = False, numbered: bool = True,
+               key_stats: dict[str, tuple[int, int, int]] | None = None) -> dict[str, DataFrame]:
     """The eleven star tables as lazy DataFrames.
 
     ``calendar`` fixes the date dimension's range; with ``cover_fact_dates``
     the range is widened to every date of the three facts instead.
     ``sources`` may hold a ``payment_type`` table; otherwise the fixed
     payment-type codes are used. ``numbered=False`` leaves out the facts'
-    record ids, for checks that do not need them.
+    record ids, for checks that do not need them. ``key_stats`` maps a fact
+    source to its (least id, greatest id, rows) when already known.
     """
+    ks = key_stats or {}
     star = {
         "dim_counterparty": D.build_dim_counterparty(sources["counterparty"], sources["address"]),
         "dim_currency": D.build_dim_currency(sources["currency"], lookup),
@@ -32,9 +35,12 @@ def build_star(spark: SparkSession, sources: dict[str, DataFrame], lookup: DataF
             sources["payment_type"] if "payment_type" in sources else D.payment_type_codes(spark)),
         "dim_staff": D.build_dim_staff(sources["staff"], sources["department"]),
         "dim_transaction": D.build_dim_transaction(sources["txn"]),
-        "fact_sales_order": FA.build_fact_sales_order(sources["sales_order"], numbered=numbered),
-        "fact_purchase_order": FA.build_fact_purchase_order(sources["purchase_order"], numbered=numbered),
-        "fact_payment": FA.build_fact_payment(sources["payment"], numbered=numbered),
+        "fact_sales_order": FA.build_fact_sales_order(sources["sales_order"], numbered=numbered,
+                                                      key_stats=ks.get("sales_order")),
+        "fact_purchase_order": FA.build_fact_purchase_order(sources["purchase_order"], numbered=numbered,
+                                                            key_stats=ks.get("purchase_order")),
+        "fact_payment": FA.build_fact_payment(sources["payment"], numbered=numbered,
+                                              key_stats=ks.get("payment")),
     }
     start, end = calendar or (D.DEFAULT_CALENDAR_START, D.DEFAULT_CALENDAR_END)
     if cover_fact_dates:

@@ -78,7 +78,8 @@ def write_table(df: DataFrame, root: str, table: str, snapshot_id: str) -> None:
 
 def commit_snapshot(spark: SparkSession, root: str, snapshot_id: str, tables,
                     columns: dict[str, list[str]] | None = None, rows: dict[str, int] | None = None,
-                    schemas: dict[str, str] | None = None) -> bool:
+                    schemas: dict[str, str] | None = None,
+                    key_ranges: dict[str, list[int]] | None = None) -> bool:
     """Publish a snapshot after all its tables are written.
 
     The marker lists the tables and, when known, each table's columns, its
@@ -90,6 +91,8 @@ def commit_snapshot(spark: SparkSession, root: str, snapshot_id: str, tables,
         extra["columns"] = columns
     if schemas is not None:
         extra["schemas"] = schemas
+    if key_ranges is not None:
+        extra["key_ranges"] = key_ranges
     if rows is not None:
         extra["rows"] = rows
     return write_marker(spark, root, snapshot_id, "snapshot", tuple(tables), extra=extra)
