@@ -66,3 +66,24 @@ def test_order_state_keeps_newest_version_whatever_arrives_last(spark, scratch_d
     stream = spark.readStream.schema(schema).parquet(folder)
     (row,) = orders.latest_order_state(spark, stream, result, ckpt).collect()
     assert (row.last_updated, row.units_sold) == (T(2023, 1, 3), 30)
+
+
+def test_daily_sales_moves_an_amended_order(spark, scratch_dir):
+    folder, result, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    schema = SOURCE_SCHEMAS["sales_order"]
+    currency = spark.createDataFrame([(1, "GBP", T(2023, 1, 1), T(2023, 1, 1)), (2, "EUR", T(2023, 1, 1), T(2023, 1, 1))],
+                                     SOURCE_SCHEMAS["currency"])
+    # Made-up orders: order 1 is later amended to another day, currency and amount; order 2 has no price.
+    first = [(1, T(2023, 1, 5), T(2023, 1, 5), 1, 1, 1, 2, Decimal("10.00"), 1, None, None, 1),
+             (2, T(2023, 1, 5), T(2023, 1, 5), 1, 1, 1, 3, None, 1, None, None, 1)]
+    amended = [(1, T(2023, 1, 6), T(2023, 1, 9), 1, 1, 1, 4, Decimal("10.00"), 2, None, None, 1)]
+    _arrive(spark, first, schema, folder)
+    stream = spark.readStream.schema(schema).parquet(folder)
+    got = {(r.day, r.currency_code): (r.order_count, r.revenue)
+           for r in orders.daily_sales(spark, stream, currency, result, ckpt).collect()}
+    assert got == {(dt.date(2023, 1, 5), "GBP"): (2, Decimal("20.00"))}
+    _arrive(spark, amended, schema, folder)
+    stream = spark.readStream.schema(schema).parquet(folder)
+    got = {(r.day, r.currency_code): (r.order_count, r.revenue)
+           for r in orders.daily_sales(spark, stream, currency, result, ckpt).collect()}
+    assert got == {(dt.date(2023, 1, 5), "GBP"): (1, None), (dt.date(2023, 1, 6), "EUR"): (1, Decimal("40.00"))}
