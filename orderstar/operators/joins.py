@@ -20,10 +20,40 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS,
     take. Beyond the bound the side is left to the planner, which shuffles it
     (adaptive execution may still broadcast it if it turns out small).
     """
-    n = (bound_source if bound_source is not None else df).limit(max_rows + 1).count()
+    n = _capped_count(bound_source if bound_source is not None else df, max_rows + 1)
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Capped row counts already taken, by (plan hash, input file versions, cap).
+_counted: dict[tuple, int] = {}
+
+
+def _input_versions(df: DataFrame) -> tuple | None:
+    """(path, modification time, size) of every file the plan reads; None when not file-based."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    out = []
+    for f in files:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(f)
+        status = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath)
+        out.append((f, int(status.getModificationTime()), int(status.getLen())))
+    return tuple(sorted(out))
+
+
+def _capped_count(df: DataFrame, cap: int) -> int:
+    """Rows of ``df``, counting at most ``cap``; reused while the plan and its input files are unchanged."""
+    versions = _input_versions(df)
+    key = (df.semanticHash(), versions, cap) if versions is not None else None
+    if key is not None and key in _counted:
+        return _counted[key]
+    n = df.limit(cap).count()
+    if key is not None:
+        _counted[key] = n
+    return n
+
+
 def keep_keys(df: DataFrame, keys: DataFrame, key: str, keep: bool) -> DataFrame:
     """Rows of ``df`` whose ``key`` is (``keep``) or is not (not ``keep``) among ``keys``.
 

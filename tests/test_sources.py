@@ -61,3 +61,17 @@ def test_checked_read_catches_a_changed_file(spark, scratch_dir):
     good.drop("currency_code").write.mode("overwrite").parquet(f"{root}/currency.parquet")
     with pytest.raises(SchemaMismatch):
         read_source(spark, root, "currency")
+
+
+def test_size_check_sees_a_changed_file(spark, scratch_dir):
+    from orderstar.operators.joins import bounded_broadcast
+    path = f"{scratch_dir}/lookup.parquet"
+    spark.range(3).write.parquet(path)
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(bounded_broadcast(spark.read.parquet(path), max_rows=10))
+    assert hinted(bounded_broadcast(spark.read.parquet(path), max_rows=10))
+    spark.range(50).write.mode("overwrite").parquet(path)
+    assert not hinted(bounded_broadcast(spark.read.parquet(path), max_rows=10))
