@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.columns import date_part_of, pad_whole_second, parse_iso_date, time_part_of
 from orderstar.operators.current import current_source
-from orderstar.operators.record_id import current_with_record_id, with_record_id
+from orderstar.operators.record_id import current_with_record_id
 from orderstar.schemas import STAR_SCHEMAS
 from orderstar.sources.tables import read_source
 
@@ -124,7 +124,8 @@ def record_id(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for table, key in (("sales_order", "sales_order_id"), ("purchase_order", "purchase_order_id"),
                        ("payment", "payment_id")):
-        ids = read_source(spark, root, table).select(F.col(key).alias("source_id")).distinct()
-        parts.append(with_record_id(ids, "source_id").select(
+        # Distinct ids numbered on one exchange: the id is its own version here.
+        ids = read_source(spark, root, table).select(F.col(key).alias("source_id"))
+        parts.append(current_with_record_id(ids, "source_id", "record_id", version="source_id").select(
             F.lit(table).alias("table_name"), "source_id", "record_id"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
