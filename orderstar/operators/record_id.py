@@ -27,6 +27,14 @@ MAX_BUCKETS = 100_000
 MIN_ROWS_PER_BUCKET = 1_000
 
 
+def _bucket_of(key: str, lo: int, hi: int, width: int):
+    """Range number of ``key``: (key - lo) div width, in decimals when the key range nears 64 bits."""
+    if hi - lo < 2**62 and width < 2**62:
+        return F.expr(f"(`{key}` - {lo}L) div {width}L")
+    return F.floor((F.col(key).cast("decimal(20,0)") - F.lit(str(lo)).cast("decimal(20,0)"))
+                   / F.lit(str(width)).cast("decimal(20,0)")).cast("long")
+
+
 def _bucket_width(lo: int, hi: int, rows: int, rows_per_bucket: int, parallelism: int = 1) -> int:
     """Width in key space of the ranges.
 
@@ -63,7 +71,7 @@ def with_record_id(
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     width = _bucket_width(lo, hi, n, rows_per_bucket, df.sparkSession.sparkContext.defaultParallelism)
 
-    keyed = df.withColumn("__bucket", F.expr(f"(`{key}` - {lo}L) div {width}L"))
+    keyed = df.withColumn("__bucket", _bucket_of(key, lo, hi, width))
 
     # Per-range counts, then the rows of all lower ranges. The window runs
     # over at most MAX_BUCKETS small rows.
@@ -106,7 +114,7 @@ def current_with_record_id(
         return raw.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
     lo, hi, n = int(key_stats[0]), int(key_stats[1]), int(key_stats[2])
     width = _bucket_width(lo, hi, n, rows_per_bucket, raw.sparkSession.sparkContext.defaultParallelism)
-    bucket = F.expr(f"(`{key}` - {lo}L) div {width}L")
+    bucket = _bucket_of(key, lo, hi, width)
 
     # Hash on the bucket alone: that clusters every key too, so both windows
     # below run on this one exchange.
