@@ -1,13 +1,40 @@
-"""Connected components of a graph too large for one machine."""
+"""Connected components: within one task, and of a graph too large for one machine."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.tables import stored
 
 
+class Groups:
+    """Union-find over positions; ``root`` holds each position's least linked position."""
+
+    def __init__(self, n: int) -> None:
+        self.root = np.arange(n)
+
+    def link(self, a: np.ndarray, b: np.ndarray) -> None:
+        pairs = np.unique(np.stack([self.root[a], self.root[b]], axis=1), axis=0)
+        above: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while x in above:
+                x = above[x]
+            return x
+
+        for x, y in pairs[pairs[:, 0] != pairs[:, 1]].tolist():
+            x, y = top(x), top(y)
+            if x != y:
+                above[max(x, y)] = min(x, y)
+        if above:
+            moved = np.arange(len(self.root))
+            for x in above:
+                moved[x] = top(x)
+            self.root = moved[self.root]
+
+
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
     """Links (u, v) with ``m``, the least of u and its neighbours.
 

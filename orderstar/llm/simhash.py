@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.components import connected_components
+from orderstar.llm.components import Groups, connected_components
 from orderstar.llm.tables import keep_rows, read, row_keys, stored
 
 BITS = 64
@@ -102,32 +102,6 @@ def _tile_pairs(prints: DataFrame, radius: int, tile: int) -> DataFrame:
     )
 
 
-class _Groups:
-    """Union-find over positions; ``root`` holds each position's least linked position."""
-
-    def __init__(self, n: int) -> None:
-        self.root = np.arange(n)
-
-    def link(self, a: np.ndarray, b: np.ndarray) -> None:
-        pairs = np.unique(np.stack([self.root[a], self.root[b]], axis=1), axis=0)
-        above: dict[int, int] = {}
-
-        def top(x: int) -> int:
-            while x in above:
-                x = above[x]
-            return x
-
-        for x, y in pairs[pairs[:, 0] != pairs[:, 1]].tolist():
-            x, y = top(x), top(y)
-            if x != y:
-                above[max(x, y)] = min(x, y)
-        if above:
-            moved = np.arange(len(self.root))
-            for x in above:
-                moved[x] = top(x)
-            self.root = moved[self.root]
-
-
 def near_pairs(prints: np.ndarray, side: np.ndarray, radius: int, strip: int = STRIP) -> np.ndarray:
     """Links (rows of two fingerprints) that connect what is within ``radius`` bits in one pair of tiles.
 
@@ -140,7 +114,7 @@ def near_pairs(prints: np.ndarray, side: np.ndarray, radius: int, strip: int = S
     prints, counts, side = prints[order], counts[order], side[order]
     cut = int(np.searchsorted(side, side[0], "right"))
     strips = [(a, min(a + strip, end)) for start, end in ((0, cut), (cut, len(prints))) for a in range(start, end, strip)]
-    groups = _Groups(len(prints))
+    groups = Groups(len(prints))
     for i, (a, b) in enumerate(strips):
         for c, d in strips[i:]:
             if cut < len(prints) and (a < cut) == (c < cut):
