@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.llm.tables import stored
+
 WORDS = 8
 KEYS_PER_BLOCK = 32
 MAX_BYTES = 32 * 2**20
@@ -33,7 +35,7 @@ def key_filter(keys: DataFrame, max_bytes: int = MAX_BYTES) -> Callable[[Column]
     gives false. An empty ``keys`` gives false everywhere.
     """
     name = keys.columns[0]
-    keys = keys.where(F.col(name).isNotNull())
+    keys = stored(keys.where(F.col(name).isNotNull()), "filter-keys")
     blocks = min(max(1, -(-keys.count() // KEYS_PER_BLOCK)), max_bytes // (8 * WORDS))
     bits = _second_hash(F.col(name))
     words = [
