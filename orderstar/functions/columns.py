@@ -117,8 +117,8 @@ def calendar_columns(d: str | Column) -> list[Column]:
 
 
 def trimmed_lower(c: str | Column) -> Column:
-    """Leading and trailing white space removed, then Unicode lower case."""
-    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    """Leading and trailing white space, Unicode spaces too, removed, then Unicode lower case."""
+    return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
 
 
 def contains_token(text: str | Column, token: str | Column) -> Column:

@@ -44,7 +44,7 @@ def request_id() -> Column:
     """Request id of a START/END/REPORT line, or the third tab field of a ``[LEVEL]`` line."""
     m = F.col("message")
     tagged = F.regexp_extract(m, REQUEST_ID_PATTERN, 1)
-    tab_field = F.split(m, "\t").getItem(2)
+    tab_field = F.get(F.split(m, "\t"), F.lit(2))
     return (F.when(m.startswith("START") | m.startswith("END") | m.startswith("REPORT"),
                    F.when(tagged != "", tagged))
             .when(m.startswith("["), tab_field))
@@ -90,23 +90,43 @@ def late_line_counts(log: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
         F.floor(F.max(lag) / 1000).cast("long").alias("max_lag_ms"))
 
 
-def run_summary_of(log: DataFrame) -> DataFrame:
-    """One row per stage run: start, end, reported duration, failure flag, distinct lines."""
-    lines = log.dropDuplicates().select(
+def run_lines(log: DataFrame) -> DataFrame:
+    """The distinct lines of stage runs: run, time, reported duration, error flag and a hash of the whole line."""
+    return log.select(
         "stage", "ts", request_id().alias("request_id"), reported_duration_ms().alias("ms"),
-        is_error_line().alias("err")).where(F.col("request_id").isNotNull())
+        is_error_line().alias("err"), F.xxhash64(*log.columns).alias("line"),
+    ).where(F.col("request_id").isNotNull()).dropDuplicates()
+
+
+def summarised_runs(lines: DataFrame) -> DataFrame:
+    """One row per stage run from its distinct lines: start, end, reported duration, failure flag, lines."""
     return lines.groupBy("stage", "request_id").agg(
         F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
         F.max("ms").alias("duration_ms"), F.max("err").alias("failed"),
         F.count(F.lit(1)).cast("long").alias("line_count"))
 
 
+def run_summary_of(log: DataFrame) -> DataFrame:
+    """One row per stage run: start, end, reported duration, failure flag, distinct lines."""
+    return summarised_runs(run_lines(log))
+
+
 def _gap_exceeds(prev: Column, cur: Column, gap_minutes: int) -> Column:
     return prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, cur) > F.lit(gap_minutes * 60 * 1_000_000))
 
 
+def error_times(log: DataFrame) -> DataFrame:
+    """When and in which run (null if the line names none) each error line was written."""
+    return error_lines(log).select("stage", "ts", F.get(F.split("message", "\t"), F.lit(2)).alias("rid"))
+
+
 def error_incidents_of(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Error lines of each stage grouped into incidents split by quiet gaps over ``gap_minutes``.
+    """Error lines of each stage grouped into incidents split by quiet gaps over ``gap_minutes``."""
+    return grouped_incidents(error_times(log), gap_minutes)
+
+
+def grouped_incidents(errs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Error times (:func:`error_times`) of each stage grouped into incidents split by quiet gaps over ``gap_minutes``.
 
     Two passes keep every window small. First, per stage and day, error
     lines are collapsed to distinct instants and cut into day-local
@@ -115,8 +135,6 @@ def error_incidents_of(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     of the previous one's end. A late line simply joins the pass it falls in,
     so it can merge two incidents.
     """
-    errs = error_lines(log).select(
-        "stage", "ts", F.split(F.col("message"), "\t").getItem(2).alias("rid"))
     instants = errs.groupBy("stage", "ts").agg(
         F.count(F.lit(1)).alias("n"), F.collect_set("rid").alias("rids"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 MARKER_SCHEMA = "id string, kind string, input_id string, tables array<string>, committed_at string"
 
@@ -82,9 +82,9 @@ def committed_ids(spark: SparkSession, root: str) -> list[str]:
     return sorted(n[:-5] for n in names if n.endswith(".json") and not n.startswith("."))
 
 
-def read_marker(spark: SparkSession, root: str, version_id: str) -> dict:
-    """The body of one marker, read directly (markers are a few hundred bytes)."""
-    jpath, fs = _fs(spark, f"{marker_dir(root)}/{version_id}.json")
+def read_json(spark: SparkSession, path: str) -> dict:
+    """A small JSON file, read directly."""
+    jpath, fs = _fs(spark, path)
     stream = fs.open(jpath)
     try:
         reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -98,11 +98,9 @@ def read_marker(spark: SparkSession, root: str, version_id: str) -> dict:
     return json.loads("\n".join(lines))
 
 
-def read_markers(spark: SparkSession, root: str) -> DataFrame:
-    """All committed markers under ``root`` as a DataFrame (empty when none)."""
-    if not committed_ids(spark, root):
-        return spark.createDataFrame([], MARKER_SCHEMA)
-    return spark.read.schema(MARKER_SCHEMA).json(f"{marker_dir(root)}/*.json")
+def read_marker(spark: SparkSession, root: str, version_id: str) -> dict:
+    """The body of one marker (a few hundred bytes)."""
+    return read_json(spark, f"{marker_dir(root)}/{version_id}.json")
 
 
 def latest_marker(spark: SparkSession, root: str) -> dict | None:

@@ -36,33 +36,9 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
-# Stored tables whose schema was already checked, by (path, modification time, size).
-_checked: set[tuple[str, int, int]] = set()
-
-
-def _version_of(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return None
-    status = fs.getFileStatus(jpath)
-    return path, int(status.getModificationTime()), int(status.getLen())
-
-
 def read_checked(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
-    """A Parquet table bound to ``schema``, its stored schema checked once per file version.
-
-    The first read of a file version infers its schema from the footers and
-    fails on a missing or retyped column; later reads of the same version
-    pass the declared schema and skip inference.
-    """
-    version = _version_of(spark, path)
-    if version is not None and version in _checked:
-        return spark.read.schema(schema).parquet(path)
-    df = conform(spark.read.parquet(path), schema, table)
-    if version is not None:
-        _checked.add(version)
-    return df
+    """A Parquet table bound to ``schema``; a missing or retyped column fails at once."""
+    return conform(spark.read.parquet(path), schema, table)
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:

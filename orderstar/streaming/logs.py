@@ -1,59 +1,22 @@
 """Streams over the pipeline's run log: alarm windows, run summaries, incidents, lateness.
 
 Each function takes the run log as a streaming DataFrame, a result folder and
-a checkpoint folder, runs the stream until everything available is
-processed, and returns the result table. Restarting with the same checkpoint
-resumes where the last run stopped: Spark's checkpoint holds the stream
-offsets and aggregation state, and the result tables commit one version per
-micro-batch, so no line is lost or counted twice.
-
-No watermark is set: a line counts however late it arrives. The state this
-keeps is small by construction: one entry per stage and minute with an
-error, per stage run, per stage and hour, or per stage's error incidents.
+a checkpoint folder, runs the stream until everything available is processed,
+and returns the result. A micro-batch appends what its own lines add: counts,
+distinct lines or error times. These parts are combined when the result is
+read, so a line counts however late it arrives, the stream keeps no state, and
+no batch reads or rewrites what earlier ones stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from orderstar.operators.logs import error_lines, hour_of, is_error_line, lag_micros, reported_duration_ms, request_id
-from orderstar.streaming.sinks import ResultTable, replace_by_key, run_to_end
-
-ALARM_SCHEMA = T.StructType([
-    T.StructField("stage", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("window_end", T.TimestampNTZType()), T.StructField("error_count", T.LongType())])
-
-RUN_SCHEMA = T.StructType([
-    T.StructField("stage", T.StringType()), T.StructField("request_id", T.StringType()),
-    T.StructField("started_at", T.TimestampNTZType()), T.StructField("ended_at", T.TimestampNTZType()),
-    T.StructField("duration_ms", T.DoubleType()), T.StructField("failed", T.BooleanType()),
-    T.StructField("line_count", T.LongType())])
-
-LATE_SCHEMA = T.StructType([
-    T.StructField("stage", T.StringType()), T.StructField("hour", T.TimestampNTZType()),
-    T.StructField("line_count", T.LongType()), T.StructField("late_count", T.LongType()),
-    T.StructField("max_lag_ms", T.LongType())])
-
-INCIDENT_SCHEMA = T.StructType([
-    T.StructField("stage", T.StringType()), T.StructField("incident_start", T.TimestampNTZType()),
-    T.StructField("incident_end", T.TimestampNTZType()), T.StructField("error_count", T.LongType()),
-    T.StructField("runs", T.LongType())])
-
-# An incident continues while consecutive error lines are at most 30 minutes
-# apart. Session windows close a session at a gap of *at least* their
-# duration, so the duration is one microsecond longer than 30 minutes.
-INCIDENT_GAP = "1800000001 microseconds"
-
 
-def _upsert_stream(spark: SparkSession, agg: DataFrame, keys: list[str], schema: T.StructType,
-                   result_root: str, checkpoint: str) -> DataFrame:
-    table = ResultTable(spark, result_root, schema)
-    merge = replace_by_key(keys)
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: table.apply(batch, batch_id, merge)), checkpoint)
-    return table.read()
+from orderstar.operators.logs import (
+    error_lines, error_times, grouped_incidents, late_line_counts, run_lines, summarised_runs,
+)
+from orderstar.streaming.sinks import collected
 
 
 def error_alarm_counts(log: DataFrame) -> DataFrame:
@@ -65,64 +28,24 @@ def error_alarm_counts(log: DataFrame) -> DataFrame:
 
 
 def error_alarm_window(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
-    """Keep one alert row per stage and minute with at least one error line, updated as lines arrive."""
-    return _upsert_stream(spark, error_alarm_counts(log_stream), ["stage", "window_start"], ALARM_SCHEMA,
-                          result_root, checkpoint)
-
-
-def run_summary_counts(log: DataFrame) -> DataFrame:
-    """Per stage run: first and last line time, reported duration, failure, distinct lines.
-
-    Repeated identical lines count once: the distinct lines of a run are kept
-    as a set in the run's aggregation state (a run has a handful of lines).
-    """
-    line = F.struct("ts", "ingested_at", "log_stream", "message")
-    lines = log.select("stage", "ts", request_id().alias("request_id"), reported_duration_ms().alias("ms"),
-                       is_error_line().alias("err"), line.alias("line")).where(F.col("request_id").isNotNull())
-    return lines.groupBy("stage", "request_id").agg(
-        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.max("ms").alias("duration_ms"),
-        F.max("err").alias("failed"), F.size(F.collect_set("line")).cast("long").alias("line_count"))
+    """One alert row per stage and minute with at least one error line."""
+    parts = collected(spark, log_stream, error_alarm_counts, result_root, checkpoint)
+    return parts.groupBy("stage", "window_start", "window_end").agg(F.sum("error_count").alias("error_count"))
 
 
 def run_summary(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
-    """One row per stage run, kept up to date as the run's lines arrive (late ones included)."""
-    return _upsert_stream(spark, run_summary_counts(log_stream), ["stage", "request_id"], RUN_SCHEMA,
-                          result_root, checkpoint)
-
-
-def late_line_stream_counts(log: DataFrame, late_after_ms: int = 60_000) -> DataFrame:
-    lag = lag_micros()
-    return log.groupBy("stage", hour_of(F.col("ts")).alias("hour")).agg(
-        F.count(F.lit(1)).cast("long").alias("line_count"),
-        F.sum(F.when(lag > F.lit(late_after_ms * 1000), 1).otherwise(0)).cast("long").alias("late_count"),
-        F.max(lag).alias("__max_lag"),
-    ).select("stage", "hour", "line_count", "late_count", F.floor(F.col("__max_lag") / 1000).cast("long")
-             .alias("max_lag_ms"))
+    """One row per stage run over all its lines so far; a line that comes again counts once."""
+    return summarised_runs(collected(spark, log_stream, run_lines, result_root, checkpoint).dropDuplicates())
 
 
 def late_line_report(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
     """Lines, late lines (lag over a minute) and greatest lag per stage and hour."""
-    return _upsert_stream(spark, late_line_stream_counts(log_stream), ["stage", "hour"], LATE_SCHEMA,
-                          result_root, checkpoint)
-
-
-def error_incident_sessions(log: DataFrame) -> DataFrame:
-    """Error lines of each stage in session windows split by gaps over 30 minutes."""
-    errs = error_lines(log).select("stage", "ts", F.split(F.col("message"), "\t").getItem(2).alias("rid"))
-    return errs.groupBy("stage", F.session_window("ts", INCIDENT_GAP).alias("s")).agg(
-        F.min("ts").alias("incident_start"), F.max("ts").alias("incident_end"),
-        F.count(F.lit(1)).cast("long").alias("error_count"),
-        F.size(F.collect_set("rid")).cast("long").alias("runs")).drop("s")
+    parts = collected(spark, log_stream, late_line_counts, result_root, checkpoint)
+    return parts.groupBy("stage", "hour").agg(
+        F.sum("line_count").alias("line_count"), F.sum("late_count").alias("late_count"),
+        F.max("max_lag_ms").alias("max_lag_ms"))
 
 
 def error_incidents(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
-    """Error incidents per stage; a late line may merge two incidents, so each batch restates them all.
-
-    Session windows run in complete mode: every micro-batch emits all
-    incidents (a few per day), and the result table takes that as its new
-    version.
-    """
-    table = ResultTable(spark, result_root, INCIDENT_SCHEMA)
-    run_to_end(error_incident_sessions(log_stream).writeStream.outputMode("complete").foreachBatch(
-        lambda batch, batch_id: table.apply(batch, batch_id, lambda current, b: b)), checkpoint)
-    return table.read()
+    """Error incidents per stage, split by more than 30 quiet minutes; a late line may join two of them."""
+    return grouped_incidents(collected(spark, log_stream, error_times, result_root, checkpoint))

@@ -1,131 +1,48 @@
 """Streams over order and payment extracts: current order state, daily sales, payment dedup.
 
 Rows can arrive in any order and batch split, repeated, and in several
-versions per id. The current state lives in committed result tables (see
-`orderstar.streaming.sinks`), so a restart neither loses nor repeats an
-update, and an older version never overwrites a newer one.
+versions per id. Each micro-batch appends its own newest rows to a log (see
+`orderstar.streaming.sinks`); the newest version per id is resolved when the
+result is read, so an older version never wins over a newer one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderstar.functions.columns import line_amount
 from orderstar.operators.current import current_rows
-from orderstar.operators.joins import keep_keys
 from orderstar.operators.reports import currency_codes
-from orderstar.schemas import SOURCE_SCHEMAS, TOTAL
-from orderstar.sources.commits import committed_ids, latest_id, path_exists, write_marker
-from orderstar.streaming.sinks import ChangeLog, run_to_end
+from orderstar.schemas import TOTAL
+from orderstar.streaming.sinks import collected
 
 
 def latest_order_state(spark: SparkSession, orders: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
-    """Newest version of every sales order, kept from the order stream.
+    """Newest version (greatest ``last_updated``) of every sales order, kept from the order stream."""
+    newest = lambda rows: current_rows(rows, "sales_order_id")
+    return newest(collected(spark, orders, newest, result_root, checkpoint))
 
-    Each micro-batch appends its newest row per id to a change log, so a
-    batch costs its own size however many orders exist. The state is the
-    newest logged version per id (greatest ``last_updated``), so an older
-    version arriving late never wins over a newer one.
-    """
-    log = ChangeLog(spark, result_root, SOURCE_SCHEMAS["sales_order"])
-    run_to_end(orders.writeStream.foreachBatch(
-        lambda b, i: log.append(current_rows(b, "sales_order_id"), i)), checkpoint)
-    return current_rows(log.read(), "sales_order_id")
-
-
-ORDER_CONTRIB_SCHEMA = T.StructType([
-    T.StructField("sales_order_id", T.LongType()), T.StructField("last_updated", T.TimestampNTZType()),
-    T.StructField("day", T.DateType()), T.StructField("currency_id", T.LongType()),
-    T.StructField("amount", TOTAL)])
-
-DAILY_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("currency_id", T.LongType()),
-    T.StructField("order_count", T.LongType()), T.StructField("priced_count", T.LongType()),
-    T.StructField("revenue", TOTAL)])
-
-
-class DailySalesState:
-    """Daily order counts and revenue kept incrementally, with each order's last contribution.
-
-    Per micro-batch, under one commit marker: the contributions of orders
-    whose newest version arrived (id, version, day, currency, amount),
-    appended to a log, and a new version of the daily totals (days times
-    currencies, small). A newer version of an order adds its contribution
-    and takes back the previous one, even when the day or currency changed.
-    A batch writes its own rows and the totals, never the whole order log.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def orders(self) -> DataFrame:
-        """Newest logged contribution of every order."""
-        versions = committed_ids(self.spark, self.root)
-        if not versions:
-            return self.spark.createDataFrame([], ORDER_CONTRIB_SCHEMA)
-        log = self.spark.read.schema(ORDER_CONTRIB_SCHEMA).parquet(
-            *[f"{self.root}/contrib/batch={v}" for v in versions])
-        return current_rows(log, "sales_order_id")
-
-    def daily(self) -> DataFrame:
-        version = latest_id(self.spark, self.root)
-        if version is None:
-            return self.spark.createDataFrame([], DAILY_SCHEMA)
-        return self.spark.read.schema(DAILY_SCHEMA).parquet(f"{self.root}/daily/v={version}")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:015d}"
-        if path_exists(self.spark, f"{self.root}/_commits/{version}.json"):
-            return
-        contrib = current_rows(batch, "sales_order_id").select(
-            "sales_order_id", "last_updated", F.col("created_at").cast("date").alias("day"), "currency_id",
-            line_amount("units_sold", "unit_price").alias("amount"))
-        old = keep_keys(self.orders(), contrib, "sales_order_id", keep=True).select(
-            F.col("sales_order_id").alias("__id"), F.col("last_updated").alias("__old_lu"),
-            F.col("day").alias("__old_day"), F.col("currency_id").alias("__old_cur"),
-            F.col("amount").alias("__old_amt"))
-        j = contrib.join(old, contrib["sales_order_id"] == old["__id"], "left")
-        winners = j.where(F.col("__old_lu").isNull() | (F.col("last_updated") > F.col("__old_lu")))
-        added = winners.select("day", "currency_id", F.lit(1).cast("long").alias("order_count"),
-                               F.col("amount").isNotNull().cast("long").alias("priced_count"),
-                               F.coalesce("amount", F.lit(0)).cast(TOTAL).alias("revenue"))
-        taken_back = winners.where(F.col("__old_lu").isNotNull()).select(
-            F.col("__old_day").alias("day"), F.col("__old_cur").alias("currency_id"),
-            F.lit(-1).cast("long").alias("order_count"),
-            (-F.col("__old_amt").isNotNull().cast("long")).alias("priced_count"),
-            (-F.coalesce("__old_amt", F.lit(0))).cast(TOTAL).alias("revenue"))
-        daily = (self.daily().unionByName(added).unionByName(taken_back)
-                 .groupBy("day", "currency_id").agg(F.sum("order_count").cast("long").alias("order_count"),
-                                                    F.sum("priced_count").cast("long").alias("priced_count"),
-                                                    F.sum("revenue").cast(TOTAL).alias("revenue"))
-                 .where(F.col("order_count") != 0))
-        winners.select(*ORDER_CONTRIB_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/contrib/batch={version}")
-        daily.write.mode("overwrite").parquet(f"{self.root}/daily/v={version}")
-        write_marker(self.spark, self.root, version, "batch")
+def sales_of_orders(orders: DataFrame) -> DataFrame:
+    """What the newest version of each order adds to its day and currency."""
+    return current_rows(orders, "sales_order_id").select(
+        "sales_order_id", "last_updated", F.col("created_at").cast("date").alias("day"), "currency_id",
+        line_amount("units_sold", "unit_price").alias("amount"))
 
 
 def daily_sales(spark: SparkSession, orders: DataFrame, currency: DataFrame, result_root: str,
                 checkpoint: str) -> DataFrame:
-    """Daily order count and revenue per currency code from the order stream, newest versions only."""
-    state = DailySalesState(spark, result_root)
-    run_to_end(orders.writeStream.foreachBatch(state.apply), checkpoint)
-    # Revenue is null for a day and currency none of whose orders has units and a price.
-    daily = state.daily().withColumn("revenue", F.when(F.col("priced_count") > 0, F.col("revenue")))
-    return daily.join(currency_codes(currency), "currency_id", "left").groupBy("day", "currency_code").agg(
-        F.sum("order_count").cast("long").alias("order_count"), F.sum("revenue").cast(TOTAL).alias("revenue"))
+    """Daily order count and revenue per currency code from the order stream, newest versions only.
 
+    Revenue is null for a day and currency none of whose orders has units and a price.
+    """
+    sales = current_rows(collected(spark, orders, sales_of_orders, result_root, checkpoint), "sales_order_id")
+    return sales.join(currency_codes(currency), "currency_id", "left").groupBy("day", "currency_code").agg(
+        F.count("*").alias("order_count"), F.sum("amount").cast(TOTAL).alias("revenue"))
 
-def payment_dedup(spark: SparkSession, payments: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
-    """Every distinct payment row once; repeats dropped by Spark's streaming deduplication.
 
-    Rows equal in payment_id and last_updated are identical, so those two
-    columns are the deduplication key. The file sink commits each batch in
-    its own log, so a restart never emits a row twice.
-    """
-    deduped = payments.dropDuplicates(["payment_id", "last_updated"])
-    run_to_end(deduped.writeStream.format("parquet").option("path", result_root).outputMode("append"), checkpoint)
-    return spark.read.schema(payments.schema).parquet(result_root)
+def payment_dedup(spark: SparkSession, payments: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
+    """Every distinct payment version once: rows equal in payment_id and last_updated are identical."""
+    distinct = lambda rows: rows.dropDuplicates(["payment_id", "last_updated"])
+    return distinct(collected(spark, payments, distinct, result_root, checkpoint))

@@ -1,126 +1,79 @@
-"""Exactly-once result tables for ``foreachBatch`` sinks.
+"""Exactly-once results for ``foreachBatch`` sinks.
 
 A stream may replay its last micro-batch after a failure. Each micro-batch
-here commits one version of the result table, named by its batch id, with a
-marker written after the data: a replayed batch finds its marker and does
-nothing, and a batch that failed midway left no marker, so its replay starts
-again from the previous version. The merge functions say how a batch's
-output combines with the stored table.
+commits its output under its batch id, with a marker written after the data:
+a replayed batch finds its marker and does nothing, and a batch that failed
+midway left no marker, so its replay writes it again.
+
+Batch ids start again at zero with a new checkpoint. Markers therefore name
+the stream that wrote them, and a stream that meets another's batch stops with
+an error instead of taking its own rows for a replay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.sources.commits import committed_ids, latest_id, path_exists, write_marker
-
-
-def _version(batch_id: int) -> str:
-    return f"{batch_id:015d}"
-
-
-class ResultTable:
-    """A table maintained by a stream under ``root``, one committed version per micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def read(self) -> DataFrame:
-        version = latest_id(self.spark, self.root)
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+from orderstar.sources.commits import committed_ids, path_exists, read_json, read_marker, write_marker
 
-    def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.root}/_commits/{_version(batch_id)}.json")
 
-    def apply(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Merge one micro-batch's output into the table and commit it as version ``batch_id``."""
-        if self.committed(batch_id):
-            return
-        merged = merge(self.read(), batch)
-        path = f"{self.root}/v={_version(batch_id)}"
-        merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("overwrite").parquet(path)
-        write_marker(self.spark, self.root, _version(batch_id), "batch")
+class OtherStream(RuntimeError):
+    """The result folder holds batches of a stream with another checkpoint."""
 
 
 class ChangeLog:
-    """An append-only log of row versions written by a stream, one committed folder per micro-batch.
+    """An append-only log written by a stream, one committed folder per micro-batch.
 
-    A micro-batch costs a write of its own rows only, however large the
-    table grows. A replayed batch rewrites its own folder with the same
-    rows; readers see only folders whose marker exists. The current state
-    is resolved when reading (for instance the newest version per key).
+    A micro-batch costs a write of its own rows only, however much is stored.
+    Readers see only folders whose marker exists and combine the rows
+    themselves, for instance into sums or the newest version per key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, checkpoint: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.checkpoint = checkpoint.rstrip("/")
+
+    @cached_property
+    def stream_id(self) -> str:
+        """The id that Spark gave the stream when it made the checkpoint."""
+        return read_json(self.spark, f"{self.checkpoint}/metadata")["id"]
+
+    def committed(self, batch_id: int) -> bool:
+        version = f"{batch_id:015d}"
+        if not path_exists(self.spark, f"{self.root}/_commits/{version}.json"):
+            return False
+        if read_marker(self.spark, self.root, version).get("stream") != self.stream_id:
+            raise OtherStream(f"{self.root} holds results of another stream; give the new checkpoint a new result folder")
+        return True
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
+        """Write one micro-batch's rows and commit them, unless they are committed already."""
         if self.committed(batch_id):
             return
+        version = f"{batch_id:015d}"
         batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .write.mode("overwrite").parquet(f"{self.root}/batch={version}")
-        write_marker(self.spark, self.root, version, "batch")
-
-    def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.root}/_commits/{_version(batch_id)}.json")
+        write_marker(self.spark, self.root, version, "batch", extra={"stream": self.stream_id})
 
     def read(self) -> DataFrame:
-        """Every committed row version."""
+        """Every committed row."""
         versions = committed_ids(self.spark, self.root)
         if not versions:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/batch={v}" for v in versions])
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[f"__k_{k}"])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge where a batch row replaces the stored row of its key (null keys match null)."""
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        b = batch.select(*current.columns)
-        k = b.select(*[F.col(c).alias(f"__k_{c}") for c in keys]).distinct()
-        kept = current.join(k, _key_match(current, k, keys), "left_anti")
-        return kept.unionByName(b)
-    return merge
-
-
-def add_by_key(keys: Sequence[str], measures: Sequence[str],
-               drop_when_zero: str | None = None) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge where a batch holds deltas that are added to the stored measures of their key."""
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.unionByName(batch.select(*current.columns))
-        out = both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-        if drop_when_zero:
-            out = out.where(F.col(drop_when_zero) != 0)
-        return out.select(*current.columns)
-    return merge
-
-
-def append_new(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge that adds batch rows whose key is not stored yet."""
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        b = batch.select(*current.columns)
-        k = current.select(*[F.col(c).alias(f"__k_{c}") for c in keys])
-        return current.unionByName(b.join(k, _key_match(b, k, keys), "left_anti"))
-    return merge
+def collected(spark: SparkSession, stream: DataFrame, part, result_root: str, checkpoint: str) -> DataFrame:
+    """Run ``stream`` to its end, append ``part`` of each micro-batch to a log and return all of the log's rows."""
+    log = ChangeLog(spark, result_root, part(spark.createDataFrame([], stream.schema)).schema, checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(lambda batch, batch_id: log.append(part(batch), batch_id)), checkpoint)
+    return log.read()
 
 
 def run_to_end(query_writer, checkpoint: str):

@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 
 from orderstar.plans import jobs
 from orderstar.sources.commits import MARKER_SCHEMA, marker_dir
-from orderstar.sources.stars import latest_star_set
 from orderstar.sources.warehouse import FileWarehouse
-from orderstar.streaming.sinks import ResultTable, replace_by_key, run_to_end
+from orderstar.streaming.sinks import ChangeLog, run_to_end
 
 HANDLED_SCHEMA = T.StructType([T.StructField("snapshot_id", T.StringType()),
                                T.StructField("table_count", T.IntegerType())])
@@ -35,8 +34,7 @@ def marker_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_transform(spark: SparkSession, raw_root: str, lookup: DataFrame, processed_root: str,
                      result_root: str, checkpoint: str) -> DataFrame:
     """Rebuild the star set for every committed snapshot, in commit order."""
-    handled = ResultTable(spark, result_root, HANDLED_SCHEMA)
-    merge = replace_by_key(["snapshot_id"])
+    handled = ChangeLog(spark, result_root, HANDLED_SCHEMA, checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if handled.committed(batch_id):
@@ -46,7 +44,7 @@ def stream_transform(spark: SparkSession, raw_root: str, lookup: DataFrame, proc
         for snapshot_id in ids:
             counts = jobs.transform(spark, raw_root, lookup, processed_root, snapshot_id=snapshot_id)
             rows.append((snapshot_id, counts.count()))
-        handled.apply(spark.createDataFrame(rows, HANDLED_SCHEMA), batch_id, merge)
+        handled.append(spark.createDataFrame(rows, HANDLED_SCHEMA), batch_id)
 
     run_to_end(marker_stream(spark, raw_root).writeStream.foreachBatch(on_batch), checkpoint)
     return handled.read()
@@ -55,8 +53,7 @@ def stream_transform(spark: SparkSession, raw_root: str, lookup: DataFrame, proc
 def stream_load(spark: SparkSession, processed_root: str, warehouse: FileWarehouse, result_root: str,
                 checkpoint: str) -> DataFrame:
     """Load every committed star set that passes its checks, never an older set over a newer one."""
-    loaded = ResultTable(spark, result_root, LOADED_SCHEMA)
-    merge = replace_by_key(["snapshot_id"])
+    loaded = ChangeLog(spark, result_root, LOADED_SCHEMA, checkpoint)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if loaded.committed(batch_id):
@@ -66,7 +63,10 @@ def stream_load(spark: SparkSession, processed_root: str, warehouse: FileWarehou
         rows = []
         for set_id, snapshot_id in sets:
             last = warehouse.last_loaded_set()
-            if last is not None and set_id <= last:
+            if set_id == last:  # loaded before this batch could commit
+                rows.append((snapshot_id, "loaded"))
+                continue
+            if last is not None and set_id < last:
                 rows.append((snapshot_id, "rejected"))
                 continue
             result = jobs.load(spark, processed_root, warehouse, set_id=set_id)
@@ -74,12 +74,7 @@ def stream_load(spark: SparkSession, processed_root: str, warehouse: FileWarehou
             if status == "loaded":
                 warehouse.record_load(set_id, status)
             rows.append((snapshot_id, status))
-        loaded.apply(spark.createDataFrame(rows, LOADED_SCHEMA), batch_id, merge)
+        loaded.append(spark.createDataFrame(rows, LOADED_SCHEMA), batch_id)
 
     run_to_end(marker_stream(spark, processed_root).writeStream.foreachBatch(on_batch), checkpoint)
     return loaded.read()
-
-
-def newest_published(spark: SparkSession, processed_root: str) -> str:
-    """The input snapshot of the newest committed star set."""
-    return latest_star_set(spark, processed_root)["input_id"]
