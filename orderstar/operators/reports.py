@@ -20,7 +20,6 @@ from orderstar.functions.columns import (
 )
 from orderstar.operators.current import current_source
 from orderstar.operators.joins import bounded_broadcast
-from orderstar.operators.rank import rank_desc_within
 from orderstar.schemas import TOTAL
 from orderstar.sources.tables import read_source
 
@@ -118,8 +117,7 @@ def top_counterparties_by_revenue_of(sales_order: DataFrame, counterparty: DataF
 def staff_sales_leaderboard_of(sales_order: DataFrame, staff: DataFrame, department: DataFrame) -> DataFrame:
     """Units per salesperson, ranked within the department (1 + staff with strictly more units).
 
-    Ranks come from counts over unit ranges (`orderstar.operators.rank`), so a
-    large department is never ranked inside a single task.
+    Orders are summed per person first, so the ranked table has one row per salesperson.
     """
     so = current_source(sales_order, "sales_order")
     pre = so.groupBy("staff_id").agg(F.count(F.lit(1)).alias("order_count"),
@@ -128,8 +126,8 @@ def staff_sales_leaderboard_of(sales_order: DataFrame, staff: DataFrame, departm
                               .select("department_id", "department_name"), bound_source=department)
     people = current_source(staff, "staff").select("staff_id", "first_name", "last_name", "department_id")
     per_staff = pre.join(people, "staff_id", "inner").join(depts, "department_id", "left")
-    ranked = rank_desc_within(per_staff, "department_name", "units", "rank_in_department")
-    return ranked.select(
+    by_units = Window.partitionBy("department_name").orderBy(F.col("units").desc())
+    return per_staff.withColumn("rank_in_department", F.rank().over(by_units)).select(
         "staff_id", "first_name", "last_name", "department_name",
         F.col("order_count").cast("long"), "units", "rank_in_department")
 

@@ -1,8 +1,8 @@
 """Reading the operational order database over JDBC.
 
-A table is read in parallel: its first column (the id) is split into
-``num_partitions`` ranges between its least and greatest value, and Spark's
-reader adds the rows with a null id to the first range, so every row is
+A table is read in parallel: its first column (the id) is split into ranges
+between its least and greatest value, more of them the more rows the table
+has, and Spark's reader adds the rows with a null id to the first range, so every row is
 read exactly once. Timestamps without zone are kept as ``timestamp_ntz``.
 """
 
@@ -23,16 +23,18 @@ class JdbcSource:
     """An operational database reachable over JDBC; options are passed through to Spark."""
 
     def __init__(self, spark: SparkSession, url: str, schema: str, options: dict[str, str] | None = None,
-                 dialect: str = "postgresql", num_partitions: int = 8):
+                 dialect: str = "postgresql", partition_rows: int = 1_000_000, fetch_rows: int = 10_000):
         self.spark = spark
         self.url = url
         self.schema = schema
         self.options = dict(options or {})
         self.dialect = dialect
-        self.num_partitions = num_partitions
+        self.partition_rows = partition_rows
+        self.fetch_rows = fetch_rows
 
     def _reader(self):
-        r = self.spark.read.format("jdbc").option("url", self.url).option("preferTimestampNTZ", "true")
+        r = self.spark.read.format("jdbc").option("url", self.url).option("preferTimestampNTZ", "true") \
+            .option("fetchsize", str(self.fetch_rows))
         for k, v in self.options.items():
             r = r.option(k, v)
         return r
@@ -43,12 +45,12 @@ class JdbcSource:
         return sorted(r[0] for r in self._reader().option("query", q).load().collect())
 
     def read(self, table: str) -> DataFrame:
-        """All rows and columns of ``table``, unordered, read by ``num_partitions`` connections."""
+        """All rows and columns of ``table``, unordered, in parts of about ``partition_rows`` ids."""
         qualified = f"{self.schema}.{table}"
         probe = self._reader().option("dbtable", qualified).load()
         key = probe.columns[0]
         bounds = self._reader().option(
-            "query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {qualified}").load().first()
+            "query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi, COUNT(*) AS n FROM {qualified}").load().first()
         if bounds is None or bounds["lo"] is None or not probe.schema[0].dataType.typeName() in (
                 "long", "integer", "short", "decimal"):
             return probe
@@ -56,12 +58,16 @@ class JdbcSource:
                 .option("partitionColumn", key)
                 .option("lowerBound", str(int(bounds["lo"])))
                 .option("upperBound", str(int(bounds["hi"]) + 1))
-                .option("numPartitions", str(self.num_partitions))
+                .option("numPartitions", str(int(bounds["n"]) // self.partition_rows + 1))
                 .load())
 
 
 class ParquetFolderSource:
-    """Source tables stored as ``<root>/<name>.parquet``, for extracts of files already landed."""
+    """Source tables stored as ``<root>/<name>.parquet``, for extracts of files already landed.
+
+    The folder is listed for its tables. ``tables`` names those that belong to
+    the source, if others lie beside them; one that is not there is an error.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tables: list[str] | tuple[str, ...] | None = None):
         self.spark = spark
@@ -69,12 +75,16 @@ class ParquetFolderSource:
         self.tables = tables
 
     def list_tables(self) -> list[str]:
-        if self.tables is not None:
-            return list(self.tables)
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
         fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         names = [st.getPath().getName() for st in fs.listStatus(jpath)]
-        return sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
+        found = sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
+        if self.tables is None:
+            return found
+        missing = sorted(set(self.tables) - set(found))
+        if missing:
+            raise FileNotFoundError(f"{self.root} lacks {', '.join(missing)}")
+        return [t for t in found if t in self.tables]
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}.parquet")

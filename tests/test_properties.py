@@ -1,11 +1,10 @@
-"""Property tests: record ids and ranks equal their plain definitions on generated inputs."""
+"""Property tests: record ids equal their plain definition on generated inputs."""
 
 from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from orderstar.operators.rank import rank_desc_within
 from orderstar.operators.record_id import current_with_record_id, with_record_id
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -32,14 +31,3 @@ def test_current_rows_numbered(spark, rows):
         newest[k] = max(v, newest.get(k, v))
     want = [(k, newest[k], i + 1) for i, k in enumerate(sorted(newest))]
     assert got == want
-
-
-@SETTINGS
-@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(min_value=-50, max_value=50)),
-                     min_size=1, max_size=200),
-       buckets=st.integers(min_value=1, max_value=64))
-def test_rank_is_one_plus_greater_count(spark, rows, buckets):
-    df = spark.createDataFrame([(g, s, i) for i, (g, s) in enumerate(rows)], "g string, s long, id long")
-    got = {r.id: r.r for r in rank_desc_within(df, "g", "s", "r", buckets=buckets).collect()}
-    want = {i: 1 + sum(1 for g2, s2 in rows if g2 == g and s2 > s) for i, (g, s) in enumerate(rows)}
-    assert got == want

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from orderstar.schemas import RUN_LOG_SCHEMA, SOURCE_SCHEMAS
 from orderstar.streaming import logs, orders
 
@@ -87,3 +90,26 @@ def test_daily_sales_moves_an_amended_order(spark, scratch_dir):
     got = {(r.day, r.currency_code): (r.order_count, r.revenue)
            for r in orders.daily_sales(spark, stream, currency, result, ckpt).collect()}
     assert got == {(dt.date(2023, 1, 5), "GBP"): (1, None), (dt.date(2023, 1, 6), "EUR"): (1, Decimal("40.00"))}
+
+
+def test_new_checkpoint_on_old_results_is_an_error(spark, scratch_dir):
+    folder = f"{scratch_dir}/in"
+    # A made-up error line; the second run would take its first batch for one that is stored already.
+    _arrive(spark, [(T(2023, 1, 1, 10), T(2023, 1, 1, 10), "load", "s", "[ERROR]\tx\tr1\tLoadError")], RUN_LOG_SCHEMA, folder)
+    stream = spark.readStream.schema(RUN_LOG_SCHEMA).parquet(folder)
+    assert logs.error_alarm_window(spark, stream, f"{scratch_dir}/out", f"{scratch_dir}/one").count() == 1
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        logs.error_alarm_window(spark, stream, f"{scratch_dir}/out", f"{scratch_dir}/two")
+
+
+def test_incidents_split_after_more_than_thirty_minutes(spark, scratch_dir):
+    start = T(2023, 1, 1, 10)
+    times = [start, start + dt.timedelta(minutes=30), start + dt.timedelta(minutes=60, microseconds=1)]
+    # Made-up error lines, one of them without tab fields.
+    messages = ["[ERROR]\tx\tr1\tLoadError", "LoadError", "[ERROR] LoadError"]
+    _arrive(spark, [(t, t, "load", "s", m) for t, m in zip(times, messages)], RUN_LOG_SCHEMA, f"{scratch_dir}/in")
+    stream = spark.readStream.schema(RUN_LOG_SCHEMA).parquet(f"{scratch_dir}/in")
+    got = logs.error_incidents(spark, stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").collect()
+    assert sorted((r.incident_start, r.incident_end, r.error_count) for r in got) == [
+        (times[0], times[1], 2), (times[2], times[2], 1)]
+    assert logs.run_summary(spark, stream, f"{scratch_dir}/runs", f"{scratch_dir}/runs-ckpt").count() == 1
