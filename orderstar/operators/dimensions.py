@@ -175,6 +175,11 @@ def dim_location(spark: SparkSession, root: str) -> DataFrame:
     return build_dim_location(read_source(spark, root, "address"))
 
 
+def dim_payment_type(spark: SparkSession, root: str) -> DataFrame:
+    """Current payment types and their names, used by a payment or not."""
+    return build_dim_payment_type(read_source(spark, root, "payment_type"))
+
+
 def dim_transaction(spark: SparkSession, root: str) -> DataFrame:
     """Current transactions, missing order ids shown as 0."""
     return build_dim_transaction(read_source(spark, root, "txn"))
