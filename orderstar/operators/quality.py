@@ -15,14 +15,20 @@ from pyspark.sql import types as T
 
 from orderstar.functions.columns import is_invalid_iso_date
 from orderstar.operators.current import current_source
+from orderstar.operators.joins import bounded_broadcast
 from orderstar.plans.star import build_star, read_extract, star_from_folder
 from orderstar.schemas import (
-    EXTRACT_TABLES, FOREIGN_KEYS, LOOKUP_SCHEMA, SOURCE_KEYS, SOURCE_SCHEMAS, STAR_KEYS,
+    EXTRACT_TABLES, FACTS, FOREIGN_KEYS, LOOKUP_SCHEMA, SOURCE_KEYS, SOURCE_SCHEMAS, STAR_KEYS,
     required_columns,
 )
+from orderstar.session import stored
 from orderstar.sources.tables import read_source, table_path
 
 
+# Dimensions that stay small while the facts grow.
+FEW_ROWS = ("dim_date", "dim_currency", "dim_payment_type")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -65,34 +71,21 @@ def null_counts(star: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_orphans(star: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-null foreign key has no row in its dimension.
 
-    Every fact is unpivoted once into (fk_column, dimension, value) rows and
-    checked against the union of dimension keys. The anti-join runs on
-    *distinct* foreign-key values, so a customer holding a third of all
-    orders is one row there; only the (rare) orphan values are joined back
-    to the fact rows that hold them.
+    Each key is checked in its own type by an anti-join that reads two columns
+    of its fact, so facts should be stored tables. Dates, currencies and
+    payment types repeat in many fact rows and are broadcast while they are
+    few; the other dimensions are joined as the planner sees fit, and adaptive
+    execution splits a value that dominates a fact.
     """
-    refs = []
-    for fact in ("fact_sales_order", "fact_purchase_order", "fact_payment"):
-        fks = [fk for fk in FOREIGN_KEYS if fk.fact == fact]
-        id_col = fks[0].fact_id
-        stacked = star[fact].select(
-            F.col(id_col).alias("source_id"),
-            F.explode(F.array(*[
-                F.struct(F.lit(fk.column).alias("fk_column"), F.lit(fk.dimension).alias("dimension"),
-                         key_text(F.col(fk.column)).alias("value"))
-                for fk in fks])).alias("r"))
-        refs.append(stacked.select(F.lit(fact).alias("fact_table"), "r.fk_column", "r.dimension",
-                                   "source_id", "r.value").where(F.col("value").isNotNull()))
-    references = _union(refs)
-
-    dims = sorted({fk.dimension for fk in FOREIGN_KEYS})
-    keys = _union([
-        star[d].select(F.lit(d).alias("dimension"), key_text(F.col(STAR_KEYS[d])).alias("value"))
-        for d in dims]).distinct()
-    used = references.select("dimension", "value").distinct()
-    orphan_values = used.join(keys, ["dimension", "value"], "left_anti")
-    return references.join(orphan_values, ["dimension", "value"], "left_semi").select(
-        "fact_table", "fk_column", "source_id", "value")
+    few = {d: bounded_broadcast(star[d].select(STAR_KEYS[d])) for d in FEW_ROWS}
+    parts = []
+    for fk in FOREIGN_KEYS:
+        keys = few.get(fk.dimension, star[fk.dimension]).select(F.col(fk.dimension_key).alias("__key"))
+        used = star[fk.fact].select(F.col(fk.fact_id).alias("source_id"), F.col(fk.column).alias("__value"))
+        orphans = used.where(F.col("__value").isNotNull()).join(keys, F.col("__value") == F.col("__key"), "left_anti")
+        parts.append(orphans.select(F.lit(fk.fact).alias("fact_table"), F.lit(fk.column).alias("fk_column"),
+                                    "source_id", key_text(F.col("__value")).alias("value")))
+    return _union(parts)
 
 
 # ------------------------------------------------------------------ raw audits
@@ -106,11 +99,11 @@ def invalid_dates(sales_order: DataFrame, purchase_order: DataFrame, payment: Da
     ]
     parts = []
     for table, df, key, cols in checks:
-        cur = current_source(df, table)
-        for c in cols:
-            parts.append(cur.where(is_invalid_iso_date(c)).select(
-                F.lit(table).alias("table_name"), F.col(key).alias("source_id"),
-                F.lit(c).alias("column_name"), F.col(c).alias("raw_text")))
+        invalid = F.array_compact(F.array(*[
+            F.when(is_invalid_iso_date(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text")))
+            for c in cols]))
+        parts.append(current_source(df, table).select(
+            F.lit(table).alias("table_name"), F.col(key).alias("source_id"), F.inline(invalid)))
     return _union(parts)
 
 
@@ -192,7 +185,11 @@ def not_null_check(spark: SparkSession, root: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose foreign key has no dimension row, for the 24 declared keys."""
     sources, lookup = read_extract(spark, root)
-    return foreign_key_orphans(build_star(spark, sources, lookup, numbered=False))
+    star = build_star(spark, sources, lookup, numbered=False)
+    for fact in FACTS:
+        keys = [fk for fk in FOREIGN_KEYS if fk.fact == fact]
+        star[fact] = stored(star[fact].select(keys[0].fact_id, *[fk.column for fk in keys]), f"{fact}-keys")
+    return foreign_key_orphans(star)
 
 
 def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
