@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.columns import month_text
 from orderstar.operators.current import current_source
 from orderstar.operators.reports import currency_codes
+from orderstar.session import stored
 from orderstar.sources.tables import read_source
 
 # Relative standard deviation of the distinct-count sketch (1%), so a 5% bound
@@ -47,18 +48,14 @@ def frequent_item_codes_of(purchase_order: DataFrame, min_share: float = 0.01) -
     """Item codes making up at least ``min_share`` of current purchase orders.
 
     Counts come from a combining aggregation per code, which is exact and
-    never gathers a heavy code's rows in one task; the order total is one
-    number read back by the driver.
+    never gathers a heavy code's rows in one task. Orders without a code count
+    toward the total only.
     """
-    po = current_source(purchase_order, "purchase_order").select("item_code")
-    # Every current order counts toward the total; a missing code is not a code to report.
-    counts = po.where(F.col("item_code").isNotNull()).groupBy("item_code").agg(
-        F.count(F.lit(1)).alias("order_count"))
-    n = po.count()
-    if n == 0:
-        return counts.select("item_code", "order_count", F.lit(0.0).alias("share")).where(F.lit(False))
-    return counts.where(F.col("order_count") >= F.lit(min_share * n)).select(
-        "item_code", F.col("order_count").cast("long"), (F.col("order_count") / F.lit(float(n))).alias("share"))
+    counts = stored(current_source(purchase_order, "purchase_order").groupBy("item_code").agg(
+        F.count("*").alias("order_count")), "item-codes")
+    n = counts.agg(F.sum("order_count")).first()[0] or 0
+    return counts.where(F.col("item_code").isNotNull() & (F.col("order_count") >= F.lit(min_share * n))).select(
+        "item_code", "order_count", (F.col("order_count") / F.lit(float(n))).alias("share"))
 
 
 # ------------------------------------------------------------ query entry points

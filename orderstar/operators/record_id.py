@@ -1,92 +1,73 @@
-"""Gap-free record numbers 1..N in key order, without a single-task window.
-
-``row_number() OVER (ORDER BY key)`` moves the whole table into one task, and
-``monotonically_increasing_id`` leaves gaps. Instead the keys are cut into
-contiguous ranges of about ``rows_per_bucket`` ids; each range is numbered by
-its own task, and the number of rows in all lower ranges is added as an
-offset. Only the per-range counts (at most ``max_buckets`` rows) are
-broadcast, so the broadcast side has a fixed bound whatever the table size.
-
-The result is the same for any input order, partitioning or repeat pattern,
-because it is a pure function of the set of keys: the number of keys less
-than or equal to each key.
+"""Gap-free record numbers 1..N in id order, without a window that runs in one task.
+
+Ids are cut into ranges that hold about equally many of them at most. Each
+range is numbered by its own task, and the number of ids in all lower ranges
+is added. A range is a power of two wide, so its start is the id with its last
+bits cleared. A range that holds too many ids, because they lie close together
+while others are far away, is cut again into narrower ones.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
+from orderstar.operators.current import current_rows
 
+DEFAULT_ROWS_PER_RANGE = 1_000_000
+#: Bounds the table of ranges that is sent to every executor.
+MAX_RANGES = 100_000
+#: Ranges are never planned for fewer ids than this, however many cores there are.
+MIN_ROWS_PER_RANGE = 1_000
+#: A crowded range is cut into at most two to this power.
+CUT_BITS = 10
 
-# Ranges are never cut finer than this many ids, however many cores there are.
-MIN_ROWS_PER_BUCKET = 1_000
 
+def _start(key: str, bits: int) -> Column:
+    return F.shiftleft(F.shiftright(key, bits), bits)
 
-def _bucket_of(key: str, lo: int, hi: int, width: int):
-    """Range number of ``key``: (key - lo) div width, in decimals when the key range nears 64 bits."""
-    if hi - lo < 2**62 and width < 2**62:
-        return F.expr(f"(`{key}` - {lo}L) div {width}L")
-    return F.floor((F.col(key).cast("decimal(20,0)") - F.lit(str(lo)).cast("decimal(20,0)"))
-                   / F.lit(str(width)).cast("decimal(20,0)")).cast("long")
 
+class IdRanges(NamedTuple):
+    """How ids are cut: first by ``bits[0]``, then the ``crowded[i]`` ranges again by ``bits[i + 1]``."""
 
-def _bucket_width(lo: int, hi: int, rows: int, rows_per_bucket: int, parallelism: int = 1) -> int:
-    """Width in key space of the ranges.
+    bits: list[int]
+    crowded: list[list[int]]
+    sizes: dict[int, int]
+    most_copies: int
 
-    There are about ``rows / rows_per_bucket`` ranges, but at least two per
-    core of the cluster (as long as each keeps ``MIN_ROWS_PER_BUCKET`` ids),
-    so a table of any size is numbered by many tasks, and at most
-    ``MAX_BUCKETS``, which bounds the broadcast table of offsets.
-    """
-    wanted = max(math.ceil(rows / max(1, rows_per_bucket)),
-                 min(2 * parallelism, math.ceil(rows / MIN_ROWS_PER_BUCKET)))
-    buckets = max(1, min(MAX_BUCKETS, wanted))
-    return max(1, math.ceil((hi - lo + 1) / buckets))
+    def place(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with the start of each id's range as ``__start``."""
+        placed = rows.withColumn("__start", _start(key, self.bits[0]))
+        for bits, starts in zip(self.bits[1:], self.crowded):
+            crowded = F.broadcast(rows.sparkSession.createDataFrame([(s,) for s in starts], "__crowded long"))
+            placed = placed.join(crowded, F.col("__start") == F.col("__crowded"), "left").withColumn(
+                "__start", F.when(F.col("__crowded").isNull(), F.col("__start")).otherwise(_start(key, bits))
+            ).drop("__crowded")
+        return placed
 
 
-def with_record_id(
-    df: DataFrame,
-    key: str,
-    out: str = "record_id",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``out`` = position of ``key`` (unique, non-null) in ascending order.
+def id_ranges(raw: DataFrame, key: str, least: int, greatest: int, rows: int, rows_per_range: int) -> IdRanges:
+    """Ranges of the ids in ``raw``, none with more than twice the planned number of ids.
 
-    One small action reads the key column to size the ranges (min, max and
-    count); everything else stays one lazy plan. The ranges are equal-width
-    in key space, which suits ids drawn from a sequence. ``key_source`` may
-    name a cheaper frame holding the same keys, possibly repeated (the raw
-    table ``df`` was reduced from); its count only sizes the ranges.
+    Reads the id column alone, once more for each time that ranges must be cut again.
     """
-    probe = key_source if key_source is not None else df
-    stats = probe.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return df.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    width = _bucket_width(lo, hi, n, rows_per_bucket, df.sparkSession.sparkContext.defaultParallelism)
-
-    keyed = df.withColumn("__bucket", _bucket_of(key, lo, hi, width))
-
-    # Per-range counts, then the rows of all lower ranges. The window runs
-    # over at most MAX_BUCKETS small rows.
-    counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
-    )
-
-    within = Window.partitionBy("__bucket").orderBy(F.col(key))
-    return (
-        keyed.join(F.broadcast(offsets), "__bucket")
-        .withColumn(out, (F.col("__offset") + F.row_number().over(within)).cast("long"))
-        .drop("__bucket", "__offset")
-    )
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    wanted = max(math.ceil(rows / rows_per_range), min(2 * cores, math.ceil(rows / MIN_ROWS_PER_RANGE)))
+    wanted = min(MAX_RANGES, wanted)
+    limit = 2 * math.ceil(rows / wanted)
+    ids = raw.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("copies"))
+    found = IdRanges([min(63, ((greatest - least) // wanted).bit_length())], [], {}, 0)
+    while True:
+        counted = found.place(ids, key).groupBy("__start").agg(F.count("*"), F.max("copies")).collect()
+        crowded = [start for start, n, _ in counted if n > limit]
+        if not crowded:
+            return found._replace(sizes={start: n for start, n, _ in counted},
+                                  most_copies=max((copies for *_, copies in counted), default=0))
+        cut = min(CUT_BITS, max(1, (MAX_RANGES // len(crowded)).bit_length() - 1))
+        found = found._replace(bits=[*found.bits, max(0, found.bits[-1] - cut)], crowded=[*found.crowded, crowded])
 
 
 def current_with_record_id(
@@ -94,43 +75,35 @@ def current_with_record_id(
     key: str,
     out: str = "record_id",
     version: str = "last_updated",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     key_stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Current rows of ``raw`` (newest ``version`` per ``key``) numbered 1..N by ``key``.
 
-    Same result as ``with_record_id(current_rows(raw, key), key)`` with one
-    shuffle less: the range bucket is a function of the key, so one hash
-    exchange on the bucket serves both the newest-version window (partitioned
-    by bucket and key) and the numbering window (partitioned by bucket), and
-    the per-bucket counts reuse it too. ``key_stats`` (least key, greatest
-    key, rows) may be passed when already known, for instance recorded while
-    the table was written, to save the sizing pass over ``raw``.
+    One exchange on the range serves both the newest-version window and the
+    numbering. An id with very many versions is reduced before it. Rows without
+    an id have no place in the order and are left out. ``key_stats`` (least
+    id, greatest id, rows) may be passed when already known, for instance
+    recorded while the table was written.
     """
     if key_stats is None:
-        row = raw.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        key_stats = (row["lo"], row["hi"], row["n"]) if row is not None else (None, None, 0)
-    if not key_stats[2] or key_stats[0] is None:
+        key_stats = tuple(raw.agg(F.min(key), F.max(key), F.count("*")).first())
+    if key_stats[0] is None:
         return raw.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
-    lo, hi, n = int(key_stats[0]), int(key_stats[1]), int(key_stats[2])
-    width = _bucket_width(lo, hi, n, rows_per_bucket, raw.sparkSession.sparkContext.defaultParallelism)
-    bucket = _bucket_of(key, lo, hi, width)
-
-    # Hash on the bucket alone: that clusters every key too, so both windows
-    # below run on this one exchange.
-    keyed = raw.withColumn("__bucket", bucket).repartition("__bucket")
-    newest = Window.partitionBy("__bucket", key).orderBy(F.col(version).desc())
-    current = (keyed.withColumn("__v", F.row_number().over(newest)).where(F.col("__v") == 1).drop("__v"))
-
-    # Counted from the current rows themselves: they are already hashed on
-    # the bucket, so the count needs no exchange of its own.
-    counts = current.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-
-    within = Window.partitionBy("__bucket").orderBy(F.col(key))
+    ranges = id_ranges(raw, key, *map(int, key_stats), rows_per_range)
+    offsets, before = [], 0
+    for start, n in sorted(ranges.sizes.items()):
+        offsets.append((start, before))
+        before += n
+    offsets = F.broadcast(raw.sparkSession.createDataFrame(offsets, "__start long, __offset long"))
+
+    rows = current_rows(raw, key, version) if ranges.most_copies > rows_per_range else raw
+    newest = Window.partitionBy("__start", key).orderBy(F.col(version).desc())
+    in_range = Window.partitionBy("__start").orderBy(key)
     return (
-        current.join(F.broadcast(offsets), "__bucket")
-        .withColumn(out, (F.col("__offset") + F.row_number().over(within)).cast("long"))
-        .drop("__bucket", "__offset")
+        ranges.place(rows, key).repartition("__start")
+        .withColumn("__version", F.row_number().over(newest)).where("__version = 1")
+        .join(offsets, "__start")
+        .withColumn(out, F.col("__offset") + F.row_number().over(in_range))
+        .drop("__start", "__version", "__offset")
     )

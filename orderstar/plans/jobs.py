@@ -19,13 +19,13 @@ from orderstar.operators import quality
 from orderstar.operators.facts import build_fact_payment
 from orderstar.plans.parallel import run_all
 from orderstar.plans.star import build_star
-from orderstar.schemas import DIMENSIONS, EXTRACT_TABLES, FACTS, SOURCE_SCHEMAS, STAR_TABLES
+from orderstar.schemas import DIMENSIONS, EXTRACT_TABLES, FACTS, LOOKUP_SCHEMA, SOURCE_SCHEMAS, STAR_TABLES
 from orderstar.session import work_dir
 from orderstar.sources import snapshots, stars
 from orderstar.operators.dimensions import build_dim_date, calendar_bounds_covering
 from orderstar.sources.commits import committed_ids, new_id, read_marker
 from orderstar.sources.jdbc import ParquetFolderSource
-from orderstar.sources.tables import read_lookup, read_source
+from orderstar.sources.tables import read_source, table_path
 from orderstar.sources.warehouse import FileWarehouse, warehouse_projection_of
 
 
@@ -89,7 +89,7 @@ def read_snapshot_sources(spark: SparkSession, raw_root: str, snapshot_id: str)
 
     When the snapshot's marker records the source schemas, any missing,
     unexpected or retyped column stops the run (`quality.SourceSchemaError`);
-    otherwise the stored records are checked for missing columns.
+    otherwise the stored records are checked for missing and unexpected ones.
     """
     marker = read_marker(spark, raw_root, snapshot_id) if snapshot_id in committed_ids(spark, raw_root) else None
     if marker and marker.get("schemas"):
@@ -105,6 +105,9 @@ def read_snapshot_sources(spark: SparkSession, raw_root: str, snapshot_id: str)
         missing = [c for c in SOURCE_SCHEMAS[t].fieldNames() if stored is not None and c not in stored]
         if missing:
             raise MissingColumns(f"{t} in snapshot {snapshot_id} lacks {missing}")
+        unexpected = sorted((stored or set()) - set(SOURCE_SCHEMAS[t].fieldNames()))
+        if unexpected:
+            raise quality.SourceSchemaError(f"{t} in snapshot {snapshot_id} has unexpected columns {unexpected}")
         out[t] = snapshots.read_table(spark, raw_root, t, snapshot_id, SOURCE_SCHEMAS[t],
                                       multi_line=False if known_lines else None)
     return out
@@ -129,6 +132,9 @@ def transform(spark: SparkSession, raw_root: str, lookup: DataFrame, processed_r
     input and a rerun of an older snapshot never looks newer. Returns
     (table_name, row_count).
     """
+    problems = quality.schema_problems({"currency_lookup": lookup.schema}, {"currency_lookup": LOOKUP_SCHEMA})
+    if problems:
+        raise quality.SourceSchemaError("; ".join(f"{t}.{c}: {p}" for t, c, p, _ in problems))
     snapshot_id = snapshot_id or snapshots.latest_snapshot_id(spark, raw_root)
     sources = read_snapshot_sources(spark, raw_root, snapshot_id)
     star = build_star(spark, sources, lookup, key_stats=_recorded_key_stats(spark, raw_root, snapshot_id))
@@ -221,7 +227,7 @@ def transform_job(spark: SparkSession, root: str) -> DataFrame:
     """Extract the tables under ``root`` into a snapshot, then build and publish the star set."""
     raw, processed = work_dir(spark, "raw"), work_dir(spark, "processed")
     ingest(spark, ParquetFolderSource(spark, root, EXTRACT_TABLES), raw)
-    return transform(spark, raw, read_lookup(spark, root), processed)
+    return transform(spark, raw, spark.read.parquet(table_path(root, "currency_lookup")), processed)
 
 
 def warehouse_projection(spark: SparkSession, root: str) -> DataFrame:

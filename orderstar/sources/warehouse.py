@@ -117,15 +117,21 @@ class JdbcTarget:
     on one connection, which the caller supplies as ``execute(sql)``.
     """
 
-    def __init__(self, url: str, properties: dict[str, str], execute, num_partitions: int = 8,
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str], execute, num_partitions: int = 8,
                  batch_size: int = 10_000):
+        self.spark = spark
         self.url = url
         self.properties = dict(properties)
         self.execute = execute
         self.num_partitions = num_partitions
         self.batch_size = batch_size
 
-    def empty(self, table: str) -> None:
+    def count(self, table: str) -> int:
+        query = f"SELECT COUNT(*) AS n FROM {table}"
+        return int(self.spark.read.format("jdbc").options(url=self.url, query=query, **self.properties).load().first()[0])
+
+    def empty(self, table: str, version: str) -> None:
+        """Delete every row. ``version`` names the load; a database keeps no earlier ones."""
         self.execute(f"DELETE FROM {table}")
 
     def append(self, table: str, df: DataFrame) -> None:
@@ -133,6 +139,7 @@ class JdbcTarget:
          .option("batchsize", str(self.batch_size))
          .jdbc(self.url, table, properties=self.properties))
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        self.empty(table)
+    def replace(self, table: str, df: DataFrame, version: str) -> None:
+        """Delete every row, then insert those of ``df``; doing so twice leaves nothing there twice."""
+        self.empty(table, version)
         self.append(table, df)

@@ -5,17 +5,18 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from orderstar.operators.record_id import current_with_record_id, with_record_id
+from orderstar.operators.record_id import current_with_record_id
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @SETTINGS
-@given(keys=st.sets(st.integers(min_value=-(2**62), max_value=2**62), min_size=1, max_size=300),
-       per_bucket=st.integers(min_value=1, max_value=500))
-def test_record_id_is_rank_of_key(spark, keys, per_bucket):
+@given(keys=st.sets(st.integers(min_value=-(2**63), max_value=2**63 - 1), min_size=1, max_size=300),
+       per_range=st.integers(min_value=1, max_value=500))
+def test_record_id_is_rank_of_key(spark, keys, per_range):
     df = spark.createDataFrame([(k,) for k in keys], "k long")
-    got = {r.k: r.record_id for r in with_record_id(df, "k", rows_per_bucket=per_bucket).collect()}
+    numbered = current_with_record_id(df, "k", version="k", rows_per_range=per_range)
+    got = {r.k: r.record_id for r in numbered.collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
 
 
