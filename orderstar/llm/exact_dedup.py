@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm.bloom import key_filter
-from orderstar.llm.tables import keep_rows, read, row_keys, stored
+from orderstar.llm.tables import keep_rows, read, row_keys
+from orderstar.session import stored
 
 PREFIX_CHARS = 200
 

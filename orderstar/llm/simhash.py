@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm.components import Groups, connected_components
-from orderstar.llm.tables import keep_rows, read, row_keys, stored
+from orderstar.llm.tables import keep_rows, read, row_keys
+from orderstar.session import stored
 
 BITS = 64
 HASH_SEED = 42

@@ -1,11 +1,10 @@
-"""Reading the text tables and keeping intermediate results where every executor sees them."""
+"""Reading the text tables and naming their rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderstar.session import work_dir
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -13,17 +12,6 @@ def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps start from the files, so a lost executor costs a re-read and
-    not the work before it, and both sides of a join can be split when skewed.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_keys(doc_id: Column, text: Column) -> list[Column]:
     """Two never-null columns that name a row by its id and text, ids being allowed to repeat."""
     return [
