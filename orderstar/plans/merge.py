@@ -2,38 +2,25 @@
 
 Every merge here obeys one law: applying the changes to a table built from
 the older rows gives the same table as a full rebuild from all rows, and
-applying the same changes twice changes nothing. A merge is written as a
-new committed version of its table, so a stop midway leaves the previous one.
+applying the same changes twice changes nothing. A merge rewrites only the
+buckets of its table that hold changed keys and commits them as a new version,
+so a stop midway leaves the previous one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.operators.current import current_rows, current_source
 from orderstar.operators.dimensions import build_dim_counterparty
 from orderstar.operators.facts import sales_fact_columns
 from orderstar.operators.joins import keep_keys
+from orderstar.session import stored
+from orderstar.sources.buckets import BucketedTable
 from orderstar.sources.commits import committed_ids, new_id, read_marker, write_marker
 
 
-def upsert_newest(target: DataFrame, changes: DataFrame, key: str, order: list[Column]) -> DataFrame:
-    """Rows of ``target`` and ``changes`` merged by ``key``; the greatest ``order`` wins.
-
-    Rows equal in key and order are copies, so which one survives does not
-    matter and a replayed change is a no-op. Only keys present in the
-    changes are re-ranked: untouched target rows pass through a semi-join
-    split instead of the window, so the shuffle that ranks versions carries
-    the changed keys only.
-    """
-    untouched = keep_keys(target, changes, key, keep=False)
-    touched = keep_keys(target, changes, key, keep=True).unionByName(changes)
-    w = Window.partitionBy(key).orderBy(*[o.desc() for o in order])
-    newest = touched.withColumn("__v", F.row_number().over(w)).where(F.col("__v") == 1).drop("__v")
-    return untouched.unionByName(newest)
-
-
 # ------------------------------------------------------------- sales fact
 
 def sales_fact_rows(sales_order: DataFrame) -> DataFrame:
@@ -41,22 +28,22 @@ def sales_fact_rows(sales_order: DataFrame) -> DataFrame:
     return current_source(sales_order, "sales_order").select(*sales_fact_columns())
 
 
-def merge_sales_fact(target: DataFrame, changed_orders: DataFrame) -> DataFrame:
-    """Merge new and amended sales orders into an existing sales fact by ``sales_order_id``.
+def merge_sales_fact(fact: BucketedTable, changed_orders: DataFrame, version: str) -> None:
+    """Merge new and amended sales orders into a stored sales fact by ``sales_order_id``.
 
     New orders are inserted and amended ones replace their row when their
     ``last_updated`` is later (the padded date and time text sort the same
     way as the timestamp); nothing is deleted.
     """
     order = [F.col("last_updated_date"), F.col("last_updated_time")]
-    return upsert_newest(target, sales_fact_rows(changed_orders), "sales_order_id", order)
+    fact.upsert(sales_fact_rows(changed_orders), order, version)
 
 
 # ------------------------------------------------------- counterparty dim
 
-def merge_counterparty_dim(target: DataFrame, counterparty_all: DataFrame, address_all: DataFrame,
-                           changed_counterparty_ids: DataFrame, changed_address_ids: DataFrame) -> DataFrame:
-    """Rebuild only the counterparties touched by a change and swap them into ``target``.
+def merge_counterparty_dim(dim: BucketedTable, counterparty_all: DataFrame, address_all: DataFrame,
+                           changed_counterparty_ids: DataFrame, changed_address_ids: DataFrame, version: str) -> None:
+    """Rebuild only the counterparties touched by a change and swap them into a stored dimension.
 
     A counterparty is touched when its own row changed or when the address
     it names as legal address changed. ``counterparty_all`` and
@@ -66,20 +53,9 @@ def merge_counterparty_dim(target: DataFrame, counterparty_all: DataFrame, addre
     cp = current_source(counterparty_all, "counterparty")
     via_address = keep_keys(cp, changed_address_ids.select(F.col("address_id").alias("legal_address_id")),
                             "legal_address_id", keep=True).select("counterparty_id")
-    touched = changed_counterparty_ids.select("counterparty_id").unionByName(via_address)
+    touched = stored(changed_counterparty_ids.select("counterparty_id").unionByName(via_address).distinct(), "touched")
     rebuilt = build_dim_counterparty(keep_keys(cp, touched, "counterparty_id", keep=True), address_all)
-    return keep_keys(target, touched, "counterparty_id", keep=False).unionByName(rebuilt)
-
-
-def merge_into(warehouse, table: str, merged_from_current, version: str) -> DataFrame:
-    """Apply a merge to a stored table: read its committed version, write the merged one.
-
-    ``merged_from_current`` maps the stored table to the merged table. The
-    result is written as a new committed version, so the merge never reads
-    and writes the same files and a stop midway leaves the previous version.
-    """
-    warehouse.replace(table, merged_from_current(warehouse.read(table)), version)
-    return warehouse.read(table)
+    dim.swap(touched, rebuilt, version)
 
 
 # -------------------------------------------------------------- raw state

@@ -75,13 +75,16 @@ def write_marker(spark: SparkSession, root: str, version_id: str, kind: str,
 
 def committed_ids(spark: SparkSession, root: str) -> list[str]:
     """Ids of all committed versions under ``root``, oldest first (a listing, no job)."""
-    jpath, fs = _fs(spark, marker_dir(root))
-    if not fs.exists(jpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+    names = child_names(spark, marker_dir(root))
     return sorted(n[:-5] for n in names if n.endswith(".json") and not n.startswith("."))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    jpath, fs = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """A small JSON file, read directly."""
     jpath, fs = _fs(spark, path)
