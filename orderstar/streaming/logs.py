@@ -5,7 +5,8 @@ a checkpoint folder, runs the stream until everything available is processed,
 and returns the result. A micro-batch appends what its own lines add: counts,
 distinct lines or error times. These parts are combined when the result is
 read, so a line counts however late it arrives, the stream keeps no state, and
-no batch reads or rewrites what earlier ones stored.
+no batch reads or rewrites what earlier ones stored. A run with ``compact``
+folds the parts stored so far into one afterwards.
 """
 
 from __future__ import annotations
@@ -27,25 +28,37 @@ def error_alarm_counts(log: DataFrame) -> DataFrame:
         F.col("error_count").cast("long"))
 
 
-def error_alarm_window(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
-    """One alert row per stage and minute with at least one error line."""
-    parts = collected(spark, log_stream, error_alarm_counts, result_root, checkpoint)
+def _summed_alarms(parts: DataFrame) -> DataFrame:
     return parts.groupBy("stage", "window_start", "window_end").agg(F.sum("error_count").alias("error_count"))
 
 
-def run_summary(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
+def error_alarm_window(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str,
+                       compact: bool = False) -> DataFrame:
+    """One alert row per stage and minute with at least one error line."""
+    return collected(spark, log_stream, error_alarm_counts, _summed_alarms, result_root, checkpoint, compact)
+
+
+def run_summary(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str,
+                compact: bool = False) -> DataFrame:
     """One row per stage run over all its lines so far; a line that comes again counts once."""
-    return summarised_runs(collected(spark, log_stream, run_lines, result_root, checkpoint).dropDuplicates())
+    lines = collected(spark, log_stream, run_lines, DataFrame.dropDuplicates, result_root, checkpoint, compact)
+    return summarised_runs(lines)
 
 
-def late_line_report(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
-    """Lines, late lines (lag over a minute) and greatest lag per stage and hour."""
-    parts = collected(spark, log_stream, late_line_counts, result_root, checkpoint)
+def _summed_lateness(parts: DataFrame) -> DataFrame:
     return parts.groupBy("stage", "hour").agg(
         F.sum("line_count").alias("line_count"), F.sum("late_count").alias("late_count"),
         F.max("max_lag_ms").alias("max_lag_ms"))
 
 
-def error_incidents(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
+def late_line_report(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str,
+                     compact: bool = False) -> DataFrame:
+    """Lines, late lines (lag over a minute) and greatest lag per stage and hour."""
+    return collected(spark, log_stream, late_line_counts, _summed_lateness, result_root, checkpoint, compact)
+
+
+def error_incidents(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str,
+                    compact: bool = False) -> DataFrame:
     """Error incidents per stage, split by more than 30 quiet minutes; a late line may join two of them."""
-    return grouped_incidents(collected(spark, log_stream, error_times, result_root, checkpoint))
+    every = lambda rows: rows
+    return grouped_incidents(collected(spark, log_stream, error_times, every, result_root, checkpoint, compact))

@@ -3,7 +3,8 @@
 Rows can arrive in any order and batch split, repeated, and in several
 versions per id. Each micro-batch appends its own newest rows to a log (see
 `orderstar.streaming.sinks`); the newest version per id is resolved when the
-result is read, so an older version never wins over a newer one.
+result is read, so an older version never wins over a newer one. A run with
+``compact`` folds the log's rows into one set afterwards.
 """
 
 from __future__ import annotations
@@ -18,31 +19,36 @@ from orderstar.schemas import TOTAL
 from orderstar.streaming.sinks import collected
 
 
-def latest_order_state(spark: SparkSession, orders: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
+def _newest(orders: DataFrame) -> DataFrame:
+    return current_rows(orders, "sales_order_id")
+
+
+def latest_order_state(spark: SparkSession, orders: DataFrame, result_root: str, checkpoint: str,
+                       compact: bool = False) -> DataFrame:
     """Newest version (greatest ``last_updated``) of every sales order, kept from the order stream."""
-    newest = lambda rows: current_rows(rows, "sales_order_id")
-    return newest(collected(spark, orders, newest, result_root, checkpoint))
+    return collected(spark, orders, _newest, _newest, result_root, checkpoint, compact)
 
 
 def sales_of_orders(orders: DataFrame) -> DataFrame:
     """What the newest version of each order adds to its day and currency."""
-    return current_rows(orders, "sales_order_id").select(
+    return _newest(orders).select(
         "sales_order_id", "last_updated", F.col("created_at").cast("date").alias("day"), "currency_id",
         line_amount("units_sold", "unit_price").alias("amount"))
 
 
 def daily_sales(spark: SparkSession, orders: DataFrame, currency: DataFrame, result_root: str,
-                checkpoint: str) -> DataFrame:
+                checkpoint: str, compact: bool = False) -> DataFrame:
     """Daily order count and revenue per currency code from the order stream, newest versions only.
 
     Revenue is null for a day and currency none of whose orders has units and a price.
     """
-    sales = current_rows(collected(spark, orders, sales_of_orders, result_root, checkpoint), "sales_order_id")
+    sales = collected(spark, orders, sales_of_orders, _newest, result_root, checkpoint, compact)
     return sales.join(currency_codes(currency), "currency_id", "left").groupBy("day", "currency_code").agg(
         F.count("*").alias("order_count"), F.sum("amount").cast(TOTAL).alias("revenue"))
 
 
-def payment_dedup(spark: SparkSession, payments: DataFrame, result_root: str, checkpoint: str) -> DataFrame:
+def payment_dedup(spark: SparkSession, payments: DataFrame, result_root: str, checkpoint: str,
+                  compact: bool = False) -> DataFrame:
     """Every distinct payment version once: rows equal in payment_id and last_updated are identical."""
     distinct = lambda rows: rows.dropDuplicates(["payment_id", "last_updated"])
-    return distinct(collected(spark, payments, distinct, result_root, checkpoint))
+    return collected(spark, payments, distinct, distinct, result_root, checkpoint, compact)

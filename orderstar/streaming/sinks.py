@@ -12,13 +12,14 @@ an error instead of taking its own rows for a replay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.sources.commits import committed_ids, path_exists, read_json, read_marker, write_marker
+from orderstar.sources.commits import committed_ids, latest_id, path_exists, read_json, read_marker, write_marker
 
 
 class OtherStream(RuntimeError):
@@ -36,6 +37,7 @@ class ChangeLog:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, checkpoint: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.folded = f"{self.root}/folded"
         self.schema = schema
         self.checkpoint = checkpoint.rstrip("/")
 
@@ -62,18 +64,41 @@ class ChangeLog:
         write_marker(self.spark, self.root, version, "batch", extra={"stream": self.stream_id})
 
     def read(self) -> DataFrame:
-        """Every committed row."""
-        versions = committed_ids(self.spark, self.root)
-        if not versions:
+        """Every committed row, or what :meth:`compact` made of the rows it folded."""
+        batches = committed_ids(self.spark, self.root)
+        through = latest_id(self.spark, self.folded)
+        paths = [f"{self.root}/batch={v}" for v in batches if through is None or v > through]
+        if through is not None:
+            paths.append(f"{self.folded}/through={through}")
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/batch={v}" for v in versions])
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def compact(self, combined: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold all committed batches into one folder, so that reads do not grow with their number.
 
-def collected(spark: SparkSession, stream: DataFrame, part, result_root: str, checkpoint: str) -> DataFrame:
-    """Run ``stream`` to its end, append ``part`` of each micro-batch to a log and return all of the log's rows."""
+        ``combined`` keeps the columns and may be applied to its own results
+        again, with more rows added. The folders of folded batches are no
+        longer read and may be deleted; their markers must stay.
+        """
+        last = latest_id(self.spark, self.root)
+        if last is None or last == latest_id(self.spark, self.folded):
+            return
+        combined(self.read()).write.mode("overwrite").parquet(f"{self.folded}/through={last}")
+        write_marker(self.spark, self.folded, last, "folded")
+
+
+def collected(spark: SparkSession, stream: DataFrame, part: Callable[[DataFrame], DataFrame],
+              combined: Callable[[DataFrame], DataFrame], result_root: str, checkpoint: str, compact: bool) -> DataFrame:
+    """Run ``stream`` to its end, append ``part`` of each micro-batch to a log and return the log's rows ``combined``.
+
+    With ``compact`` the log is folded afterwards (:meth:`ChangeLog.compact`).
+    """
     log = ChangeLog(spark, result_root, part(spark.createDataFrame([], stream.schema)).schema, checkpoint)
     run_to_end(stream.writeStream.foreachBatch(lambda batch, batch_id: log.append(part(batch), batch_id)), checkpoint)
-    return log.read()
+    if compact:
+        log.compact(combined)
+    return combined(log.read())
 
 
 def run_to_end(query_writer, checkpoint: str):

@@ -113,3 +113,23 @@ def test_incidents_split_after_more_than_thirty_minutes(spark, scratch_dir):
     assert sorted((r.incident_start, r.incident_end, r.error_count) for r in got) == [
         (times[0], times[1], 2), (times[2], times[2], 1)]
     assert logs.run_summary(spark, stream, f"{scratch_dir}/runs", f"{scratch_dir}/runs-ckpt").count() == 1
+
+
+def test_folded_results_equal_unfolded_ones(spark, scratch_dir):
+    folder, schema = f"{scratch_dir}/in", SOURCE_SCHEMAS["sales_order"]
+    # Made-up error lines and order versions, arriving in three runs with a fold after each.
+    for run in range(3):
+        lines = [(T(2023, 1, 1, 10, run, s), T(2023, 1, 1, 11), "load", "s", f"[ERROR]\tx\tr{run}\tLoadError") for s in (0, 1)]
+        _arrive(spark, [*lines, (T(2023, 1, 1, 10), T(2023, 1, 1, 10), "load", "s", "[ERROR]\tx\tr0\tLoadError")],
+                RUN_LOG_SCHEMA, f"{folder}/log")
+        _arrive(spark, [(i, T(2023, 1, 1), T(2023, 1, 1 + (run + i) % 3), 1, 1, 1, run, Decimal("1.00"), 1, None, None, 1)
+                        for i in (1, 2)], schema, f"{folder}/orders")
+        for job, kind, columns in ((logs.error_alarm_window, "log", RUN_LOG_SCHEMA), (logs.run_summary, "log", RUN_LOG_SCHEMA),
+                                   (logs.late_line_report, "log", RUN_LOG_SCHEMA), (logs.error_incidents, "log", RUN_LOG_SCHEMA),
+                                   (orders.latest_order_state, "orders", schema)):
+            got = {}
+            for fold in (True, False):
+                stream, name = spark.readStream.schema(columns).parquet(f"{folder}/{kind}"), f"{job.__name__}-{fold}"
+                result = job(spark, stream, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-ckpt", compact=fold)
+                got[fold] = sorted(map(str, result.collect()))
+            assert got[True] == got[False] and got[True]
