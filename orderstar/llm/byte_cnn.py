@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.labelled import fold, training_sample, with_score
+from orderstar.llm.labelled import fold, scoring_at_least, training_sample, with_score
 from orderstar.llm.tables import read
 
 STEP = 4  # bytes between two positions of a filter, which covers twice as many
@@ -189,4 +189,4 @@ def document_quality(
 def good_documents(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_bytes: int = 8_000) -> DataFrame:
     """``docs`` without those that the network rejects, all columns kept."""
     network = quality_network(docs, labels, per_class, max_bytes)
-    return with_score(docs, network).where("_score >= 0.5").drop("_score")
+    return scoring_at_least(docs, network, 0.5)

@@ -37,18 +37,31 @@ def training_sample(
     return [t or "" for t in rows["text"]], rows["label"].to_numpy(dtype=np.int64)
 
 
-def with_score(docs: DataFrame, score: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """``docs`` with a column ``_score`` computed from the UTF-8 bytes of whole texts; null texts are empty.
+def _scores(score: Callable[[list[bytes]], np.ndarray], texts: pa.Array) -> np.ndarray:
+    """Scores of whole texts from their UTF-8 bytes; null texts are empty."""
+    return score([t or b"" for t in texts.cast(pa.binary()).to_pylist()])
 
-    All columns pass through as they are. ``score`` goes to the executors with the task.
-    """
+
+def with_score(docs: DataFrame, score: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """``docs`` with a column ``_score``, which they must not have yet. All other columns pass through as they are."""
     shared = docs.sparkSession.sparkContext.broadcast(score)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column(at).cast(pa.binary()).to_pylist()]
-            scores = pa.array(shared.value(texts), pa.float64())
+            scores = pa.array(_scores(shared.value, batch.column(at)), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "_score"])
 
     return docs.mapInArrow(run, docs.select("*").schema.add("_score", "double"))
+
+
+def scoring_at_least(docs: DataFrame, score: Callable[[list[bytes]], np.ndarray], least: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with the columns they have, whatever their names."""
+    shared = docs.sparkSession.sparkContext.broadcast(score)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(shared.value, batch.column(at)) >= least, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

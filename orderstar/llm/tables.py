@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     """One of the tables landed as ``<sf_dir>/<table>.parquet``."""
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")

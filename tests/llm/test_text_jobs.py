@@ -79,6 +79,31 @@ def test_empty_tables(spark, docs):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_empty_pages_labels_and_benchmark(spark, docs, scratch_dir):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    items = spark.createDataFrame([], "item_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert html_text.extracted(pages).count() == 0
+    assert url_filter.judged(pages, rules).count() == 0
+    assert warc.read_archives(warc.write_archives(pages, scratch_dir)).count() == 0
+    assert decontamination.benchmark_matches(docs, items).count() == 0
+    assert decontamination.without_benchmark(docs, items).count() == docs.count()
+    assert byte_cnn.good_documents(docs, labels).columns == docs.columns
+
+
+def test_filters_leave_columns_with_helpers_names_alone(spark):
+    names = ["_score", "_row_id", "_row_hash", "copy", "doc", "bucket", "fingerprint", "text_sha256", "item_id", "label"]
+    schema = "doc_id long, text string, quality int, " + ", ".join(f"`{n}` string" for n in names)
+    rows = [(i, "good plain words about birds" if i % 2 else "zzzz qqqq !!!! ####", i % 2, *names) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (None,) * len(rows[0])], schema)
+    items = spark.createDataFrame([(1, "an item that no document holds")], "item_id long, text string")
+    for kept, least in ((byte_cnn.good_documents(docs, docs), 30), (exact_dedup.without_copies(docs), 3),
+                        (simhash.without_near_copies(docs, 4, 4), 3), (decontamination.without_benchmark(docs, items), 61)):
+        assert kept.columns == docs.columns and kept.count() >= least
+        assert all(tuple(r)[3:] in (tuple(names), (None,) * len(names)) for r in kept.collect())
+
+
 def test_packing_is_a_round_trip(docs):
     tokenizer = WordTokenizer(read_ranks(vocabulary_file()))
     pieces = packing.pack(docs, vocabulary_file(), bucket_tokens=3000).collect()
