@@ -51,7 +51,9 @@ _LETTERS = bytes(
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """Lower-case words; ASCII signs and white space part them."""
+    """Words of UTF-8 text without regard to case in any script; ASCII signs and white space part them."""
+    if not text.isascii():
+        text = text.decode("utf-8", "replace").casefold().encode()
     return text.translate(_LETTERS).split()
 
 

@@ -174,6 +174,15 @@ def test_benchmark_items_are_found_in_documents(spark):
     assert {r.doc_id for r in decontamination.without_benchmark(docs, bench).collect()} == {2, 3, 4, 5}
 
 
+def test_benchmark_items_in_accented_capitals_are_found(spark):
+    # An invented item and an invented document that quotes it.
+    item = "Où était né l'élève français à l'école près du château? Il était né à Orléans, où l'été est très doux."
+    docs = spark.createDataFrame([(1, f"Avant. {item.upper()} Après."), (2, "Où était né le château?")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, bench).collect()] == [(1, 7)]
+    assert [r.doc_id for r in decontamination.without_benchmark(docs, bench).collect()] == [2]
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
