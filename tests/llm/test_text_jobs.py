@@ -214,6 +214,40 @@ def test_lines_within_two_edits_are_linked(spark, tile):
     assert [got.get(i, i) for i in range(len(lines))] == root
 
 
+def test_long_lines_may_differ_in_a_share_of_their_characters(spark):
+    rng = random.Random(4)
+    lines = []
+    for size in (14, 20, 60) * 3:
+        words = ["".join(rng.choices("abcdefé", k=rng.randint(2, 9))) for _ in range(size)]
+        lines.append(" ".join(words))
+        for changes in (1, size // 20, size // 8):
+            changed = list(words)
+            for _ in range(changes):
+                changed[rng.randrange(size // 2)] = "changed"
+            lines.append(" ".join(changed))
+    lines = sorted(set(lines))
+    near = {(i, j) for i, x in enumerate(lines) for j, y in enumerate(lines[:i])
+            if abs(len(x) - len(y)) <= 0.1 * max(len(x), len(y))
+            and distance(x, y) <= max(2, int(0.1 * max(len(x), len(y))))}
+    assert len(near) > 10
+    df = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    got = {r.node: r.root for r in connected_components(line_dedup.line_links(df, 2, 30)).collect()}
+    root = list(range(len(lines)))
+    for i, j in near:
+        a, b = root[i], root[j]
+        root = [min(a, b) if r in (a, b) else r for r in root]
+    assert [got.get(i, i) for i in range(len(lines))] == root
+
+
+def test_long_distances_equal_the_plain_table():
+    rng = random.Random(6)
+    for _ in range(300):
+        x, y = ("".join(rng.choices("abc", k=rng.randint(0, 90))) for _ in range(2))
+        y = x[:40] + y[:9] + x[45:] if rng.random() < 0.5 else y
+        for most in (3, 20, 90):
+            assert line_dedup.long_distance(x, y, most) == min(distance(x, y), most + 1)
+
+
 def test_repeated_lines_keep_the_first(spark):
     long = "a line of text that is long enough to compare with edits"
     docs = spark.createDataFrame([(2, f"{long}\nshort\n\nown words of two"), (1, f"other\n {long}s"), (3, None), (4, "short")],
