@@ -61,14 +61,18 @@ class ByteNetwork:
         cut = STEP * BYTE_DIMENSIONS
         return vectors[:-1] @ self.filters[:cut] + vectors[1:] @ self.filters[cut:] + self.filter_bias, vectors
 
-    def pooled(self, data: np.ndarray) -> np.ndarray:
+    def pooled(self, data: np.ndarray, halves: np.ndarray) -> np.ndarray:
         """The strongest response of each filter in each half chunk."""
+        last = np.cumsum(halves) - 1
         tail = np.zeros(STEP, np.uint8)
         found = []
         for at in range(0, len(data), SLICE):
             part = data[at:at + SLICE + STEP]
             part = part if len(part) > SLICE else np.concatenate([data[at:], tail])
-            found.append(self.responses(part)[0].reshape(-1, HALF // STEP, FILTERS).max(axis=1))
+            grouped = self.responses(part)[0].reshape(-1, HALF // STEP, FILTERS)
+            here = last - at // HALF
+            _end_in_padding(grouped, here[(here >= 0) & (here < len(grouped))])
+            found.append(grouped.max(axis=1))
         return np.concatenate(found)
 
     def __call__(self, texts: list[bytes]) -> np.ndarray:
@@ -79,13 +83,18 @@ class ByteNetwork:
                 size += len(texts[end])
                 end += 1
             data, halves = _padded(texts[at:end])
-            chunks = _chunks(self.pooled(data), halves)
+            chunks = _chunks(self.pooled(data, halves), halves)
             top = np.maximum.reduceat(np.tanh(np.maximum(chunks, 0) @ self.hidden + self.hidden_bias), _starts(halves))
             scores[at:end] = 1 / (1 + np.exp(-(top @ self.out + self.out_bias[0]).astype(np.float64)))
             at = end
         return scores
 
 
+def _end_in_padding(grouped: np.ndarray, last: np.ndarray) -> None:
+    """Let the last position of each text see padding only, as the one before it does, and not the next text."""
+    grouped[last, -1] = grouped[last, -2]
+
+
 def _starts(halves: np.ndarray) -> np.ndarray:
     return np.r_[0, np.cumsum(halves)[:-1]]
 
@@ -106,6 +115,7 @@ def _gradients(net: ByteNetwork, texts: list[bytes], labels: np.ndarray, weight:
     data, halves = _padded(texts)
     response, vectors = net.responses(np.concatenate([data, np.zeros(STEP, np.uint8)]))
     grouped = response.reshape(-1, HALF // STEP, FILTERS)
+    _end_in_padding(grouped, np.cumsum(halves) - 1)
     where = grouped.argmax(axis=1)
     pooled = np.take_along_axis(grouped, where[:, None], axis=1)[:, 0]
     following = _next_half(halves)

@@ -311,6 +311,13 @@ def test_held_out_accuracy(spark, sf001, job, least):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_quality_does_not_depend_on_neighbours():
+    network = byte_cnn.ByteNetwork.new(3)
+    texts = [b"", b"some words", b"x" * 119, b"", b"\xff\xfe\xfd\xfc", "é".encode() * 300, b"", b"QZ!?"]
+    alone = np.concatenate([network([t]) for t in texts])
+    assert np.allclose(network(texts), alone, rtol=0, atol=1e-6)
+
+
 def test_models_without_labels_still_score():
     for module in (byte_cnn, subwords):
         model = module.train([], np.zeros(0, np.int64))
