@@ -22,6 +22,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -71,26 +72,40 @@ def question_and_answer(text: str) -> tuple[bytes, bytes]:
     return " ".join(sentences[:-1]).encode(), sentences[-1].encode()
 
 
+@dataclass
+class Benchmark:
+    """What scores depend on besides the item: number, mean and largest length of all items, and items by word."""
+
+    items: int
+    mean: float
+    longest: int
+    known: dict[bytes, int]
+
+
 class ItemIndex:
-    """Postings of benchmark items, each score as a share of what the item's own text scores."""
+    """Postings of benchmark items, each score as a share of what the item's own text scores.
 
-    def __init__(self, items: list[tuple[object, str]]) -> None:
+    ``whole`` describes the benchmark that the items are a part of; without it they are all there is.
+    """
+
+    def __init__(self, items: list[tuple[object, str]], whole: Benchmark | None = None) -> None:
         items = sorted([(i, t) for i, t in items if t and words_of(t.encode())], key=lambda x: len(words_of(x[1].encode())))
         self.ids = [i for i, _ in items]
         counts = [Counter(words_of(t.encode())) for _, t in items]
         self.parts = [[sequences(words_of(p)) for p in question_and_answer(t)] for _, t in items]
         lengths = [sum(c.values()) for c in counts]
-        mean = sum(lengths) / max(1, len(lengths))
-        self.hop = max([32, *lengths])
         known = Counter(w for c in counts for w in c)
-        rarity = {w: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in known.items()}
+        whole = whole or Benchmark(len(items), sum(lengths) / max(1, len(lengths)), max(lengths, default=0), known)
+        mean = whole.mean
+        self.hop = max(32, whole.longest)
+        rarity = {w: math.log(1 + (whole.items - whole.known[w] + 0.5) / (whole.known[w] + 0.5)) for w in known}
         self.terms = {w: i for i, w in enumerate(known, 1)}
         postings = defaultdict(list)
         for item, (c, n) in enumerate(zip(counts, lengths)):
             scores = {w: rarity[w] * f * (K1 + 1) / (f + K1 * (1 - B + B * n / mean)) for w, f in c.items()}
-            whole = sum(scores.values())
+            own = sum(scores.values())
             for w, s in scores.items():
-                postings[self.terms[w]].append((item, s / whole))
+                postings[self.terms[w]].append((item, s / own))
         self.postings = {
             t: ([i for i, _ in p], [s for _, s in p],
                 [max(s for _, s in p[a:a + BLOCK]) for a in range(0, len(p), BLOCK)])
@@ -192,14 +207,36 @@ class ItemIndex:
         return len(part & there[len(next(iter(part))) - 1]) / len(part)
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each item with words: its shard, its length in words and its distinct words."""
+    for batch in batches:
+        words = [words_of(t.encode()) for t in batch.column("text").to_pylist()]
+        rows = [(s, len(w), sorted(set(w))) for s, w in zip(batch.column("shard").to_pylist(), words) if w]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.list_(pa.binary())))],
+            ["shard", "length", "words"])
+
+
 def item_indexes(items: DataFrame, index_bytes: int = INDEX_BYTES) -> Iterator[ItemIndex]:
     """Indexes over all items, each built from at most about ``index_bytes`` of text."""
     items = items.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / index_bytes))
+    in_order = lambda part: sorted(map(tuple, part.collect()), key=lambda x: (str(x[0]), x[1]))
+    if shards == 1:
+        yield ItemIndex(in_order(items))
+        return
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    words = stored(items.select("shard", "text").mapInArrow(_item_words, "shard bigint, length bigint, words array<binary>"),
+                   "item-words")
+    number, total, longest = words.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    each = words.select("shard", F.explode("words").alias("word"))
+    known = stored(each.groupBy("word").count(), "word-counts")
     for shard in range(shards):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        yield ItemIndex(sorted(map(tuple, part.collect()), key=lambda x: (str(x[0]), x[1])))
+        own = each.where(F.col("shard") == shard).select("word").distinct()
+        counts = {bytes(w): n for w, n in known.join(own, "word", "left_semi").collect()}
+        yield ItemIndex(in_order(items.where(F.col("shard") == shard).drop("shard")),
+                        Benchmark(number, (total or 0) / max(1, number), longest or 0, counts))
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,

@@ -174,6 +174,16 @@ def test_benchmark_items_are_found_in_documents(spark):
     assert {r.doc_id for r in decontamination.without_benchmark(docs, bench).collect()} == {2, 3, 4, 5}
 
 
+def test_scores_do_not_depend_on_how_items_are_split(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.choices(WORDS, k=rng.randint(5, 40))) + f" rare{i}") for i in range(40)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    text = " ".join(t.rsplit(" ", 1)[0] for _, t in items[::3]).encode()
+    found = [{(index.ids[i], a, round(score, 9)) for index in decontamination.item_indexes(bench, size)
+              for i, a, score, *_ in index.found_in(text, 0.3, 0.5)} for size in (2**20, 2000)]
+    assert found[0] and found[0] == found[1]
+
+
 def test_benchmark_items_in_accented_capitals_are_found(spark):
     # An invented item and an invented document that quotes it.
     item = "Où était né l'élève français à l'école près du château? Il était né à Orléans, où l'été est très doux."
