@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,3 +38,21 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
         .where("copy = 1")
         .select("doc.*")
     )
+
+
+def row_slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts or lists of ``column`` hold about ``most`` bytes or elements together.
+
+    A row that is larger by itself gets a slice of its own.
+    """
+    for batch in batches:
+        values = batch.column(column)
+        sizes = pc.binary_length(values) if pa.types.is_string(values.type) or pa.types.is_binary(values.type) \
+            else pc.list_value_length(values)
+        ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < len(ends):
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(at, end - at)
+            at = end
