@@ -41,14 +41,12 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts or lists of ``column`` hold about ``most`` bytes or elements together.
+    """The batches cut so that the values of a text or binary ``column`` hold about ``most`` bytes together.
 
     A row that is larger by itself gets a slice of its own.
     """
     for batch in batches:
-        values = batch.column(column)
-        sizes = pc.binary_length(values) if pa.types.is_string(values.type) or pa.types.is_binary(values.type) \
-            else pc.list_value_length(values)
+        sizes = pc.binary_length(batch.column(column))
         ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < len(ends):

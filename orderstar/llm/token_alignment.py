@@ -27,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm.tables import read, row_slices
-from orderstar.llm.tokens import REMEMBERED, SPLIT, read_ranks, vocabulary_file
+from orderstar.llm.tokens import SPLIT, read_ranks, vocabulary_file
 from orderstar.session import stored
 
-#: Characters whose tokens are aligned together.
+#: Bytes of text or ids that are worked on together.
 SLICE = 2**21
+#: Words remembered by one task.
+REMEMBERED = 2**17
 #: Spaces that a tokenizer may join with what follows: such texts are encoded whole.
 _SPACES_MEET = re.compile(r" (\s|\Z)")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
@@ -101,8 +103,8 @@ def token_groups(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray,
 def aligned(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
     """Tokens of each row of ``docs`` (doc_id, text) under both vocabularies, and their groups.
 
-    Returns doc_id, a_ids, b_ids, a_counts and b_counts: group after group takes
-    so many of the next ids of A and of B.
+    Returns doc_id, a_ids and b_ids as 16-bit numbers, and a_last and b_last
+    with one bit for each of them, set if the token is the last of its group.
     """
     context = docs.sparkSession.sparkContext
     with open(model_path, "rb") as file:
@@ -112,31 +114,35 @@ def aligned(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = TokenizerPair(*shared.value)
         for part in row_slices(batches, "text", SLICE):
-            a_parts, b_parts = zip(*map(pair.ids, part.column("text").to_pylist()))
-            a, b = (np.frombuffer(b"".join(x), np.uint16) for x in (a_parts, b_parts))
-            a_ends, b_ends = (np.cumsum([0] + [len(x) // 2 for x in parts]) for parts in (a_parts, b_parts))
-            in_a, in_b = token_groups(pair.a_sizes[a], pair.b_sizes[b])
-            groups = int(in_a[-1]) + 1 if len(a) else 0
-            group_ends = np.append(in_a, groups)[a_ends]
-            lists = [(a_ends, a), (b_ends, b), (group_ends, np.bincount(in_a, minlength=groups)),
-                     (group_ends, np.bincount(in_b, minlength=groups))]
-            columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(np.int32)))
-                       for ends, values in lists]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns],
-                                             ["doc_id", "a_ids", "b_ids", "a_counts", "b_counts"])
+            ids = list(zip(*map(pair.ids, part.column("text").to_pylist())))
+            tokens = [np.frombuffer(b"".join(x), np.uint16) for x in ids]
+            groups = token_groups(pair.a_sizes[tokens[0]], pair.b_sizes[tokens[1]])
+            last = []
+            for found, parts in zip(groups, ids):
+                ends = np.diff(found, append=-1) != 0
+                last.append([np.packbits(x).tobytes() for x in np.split(ends, np.cumsum([len(x) // 2 for x in parts])[:-1])])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), *[pa.array(x, pa.binary()) for x in (*ids, *last)]],
+                ["doc_id", "a_ids", "b_ids", "a_last", "b_last"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>")
+    return rows.mapInArrow(run, f"doc_id {kind}, a_ids binary, b_ids binary, a_last binary, b_last binary")
+
 
+class _Tokens:
+    """The tokens of one vocabulary in several rows of :func:`aligned`."""
 
-def _values(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(name).flatten().to_numpy(zero_copy_only=False)
+    def __init__(self, batch: pa.RecordBatch, side: str) -> None:
+        ids, last = (batch.column(f"{side}_{x}").to_pylist() for x in ("ids", "last"))
+        self.ids = np.frombuffer(b"".join(ids), np.uint16).astype(np.int64)
+        self.counts = np.array([len(x) // 2 for x in ids], np.int64)
+        bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(last, self.counts.tolist())]
+        self.last = np.flatnonzero(np.concatenate(bits))
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
+def _links(a: _Tokens, b: _Tokens) -> np.ndarray:
     """The linked ids of each group as one number, A's in the upper half."""
-    a, b = (_values(batch, f"{x}_ids")[np.cumsum(_values(batch, f"{x}_counts")) - 1].astype(np.int64) for x in "ab")
-    return a << 32 | b
+    return a.ids[a.last] << 32 | b.ids[b.last]
 
 
 def link_counts(alignments: DataFrame) -> DataFrame:
@@ -146,8 +152,8 @@ def link_counts(alignments: DataFrame) -> DataFrame:
     never more pairs than the bytes of both vocabularies.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, counts = np.unique(_links(batch), return_counts=True)
+        for part in row_slices(batches, "a_ids", SLICE):
+            pairs, counts = np.unique(_links(*(_Tokens(part, x) for x in "ab")), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & (2**32 - 1), counts)],
                                              ["a_id", "b_id", "links"])
 
@@ -155,23 +161,20 @@ def link_counts(alignments: DataFrame) -> DataFrame:
     return found.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
 
 
-def _written(batch: pa.RecordBatch, texts: list[str]) -> list[str]:
+def _written(a: _Tokens, b: _Tokens, texts: list[str]) -> list[str]:
     """Each row's groups as text, like ``a1,a2|b1;a3|b2,b3``.
 
     ``texts`` holds every id with each sign that may follow it: those of A with , and |, then those of B with , and ;.
     """
-    a, b = _values(batch, "a_ids").astype(np.int64), _values(batch, "b_ids").astype(np.int64)
-    a_counts, b_counts = _values(batch, "a_counts"), _values(batch, "b_counts")
-    a_vocabulary = 2 * 2**16
-    a_codes, b_codes = 2 * a, a_vocabulary + 2 * b
-    a_codes[np.cumsum(a_counts) - 1] += 1
-    b_codes[np.cumsum(b_counts) - 1] += 1
-    codes = np.empty(len(a) + len(b), np.int64)
+    codes = np.empty(len(a.ids) + len(b.ids), np.int64)
+    a_counts, b_counts = (np.diff(x.last, prepend=-1) for x in (a, b))
+    a_codes, b_codes = 2 * a.ids, 2 * b.ids + 2**17
+    a_codes[a.last] += 1
+    b_codes[b.last] += 1
     # Tokens of A stand behind all B tokens of earlier groups, those of B behind the A tokens of their own group too.
-    codes[np.arange(len(a)) + np.repeat(np.cumsum(b_counts) - b_counts, a_counts)] = a_codes
-    codes[np.arange(len(b)) + np.repeat(np.cumsum(a_counts), b_counts)] = b_codes
-    tokens = sum(batch.column(x).value_lengths().to_numpy().astype(np.int64) for x in ("a_ids", "b_ids"))
-    ends = np.r_[0, np.cumsum(tokens)]
+    codes[np.arange(len(a.ids)) + np.repeat(np.cumsum(b_counts) - b_counts, a_counts)] = a_codes
+    codes[np.arange(len(b.ids)) + np.repeat(np.cumsum(a_counts), b_counts)] = b_codes
+    ends = np.r_[0, np.cumsum(a.counts + b.counts)]
     return ["".join([texts[i] for i in codes[x:y].tolist()])[:-1] for x, y in zip(ends[:-1], ends[1:])]
 
 
@@ -190,14 +193,14 @@ def alignment_report(alignments: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = shared.value
         texts = [f"{i}{sign}" for signs in (",|", ",;") for i in range(2**16) for sign in signs]
-        for part in row_slices(batches, "a_ids", SLICE // 4):
-            at = np.searchsorted(pairs, _links(part))
-            n_a, n_b, n_groups = (part.column(x).value_lengths().to_numpy() for x in ("a_ids", "b_ids", "a_counts"))
-            ends = np.r_[0, np.cumsum(n_groups)]
+        for part in row_slices(batches, "a_ids", SLICE):
+            a, b = (_Tokens(part, x) for x in "ab")
+            at = np.searchsorted(pairs, _links(a, b))
+            ends = np.searchsorted(a.last, np.r_[0, np.cumsum(a.counts)])
             sums = [np.diff(np.r_[0, np.cumsum(x[at])][ends]) for x in (best, links)]
-            numbers = [pa.array(x.astype(np.int64)) for x in (n_a, n_b, n_groups, n_groups, *sums)]
+            numbers = [pa.array(x.astype(np.int64)) for x in (a.counts, b.counts, np.diff(ends), np.diff(ends), *sums)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *numbers, pa.array(_written(part, texts), pa.string())],
+                [part.column("doc_id"), *numbers, pa.array(_written(a, b, texts), pa.string())],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     kind = alignments.schema["doc_id"].dataType.simpleString()
