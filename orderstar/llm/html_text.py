@@ -5,8 +5,13 @@ between two block tags is a line. A line's ratio of text to tags, smoothed with
 its neighbours' by a Gaussian, tells running text from the rest; the lines
 above a threshold mark the page's content regions. All lines of the element
 that holds those regions make up the text, so a short paragraph or a headline
-stays, while parts named as menus, headers, footers, sidebars, notices,
-adverts, forms or reader comments are left out wherever they stand.
+stays, while menus, headers, footers, sidebars, notices, adverts, forms and
+reader comments are left out wherever they stand.
+
+A compound name says what a part of the page is by its last word: a
+``cookie-notice`` is a notice, but ``social-history`` is history. Where only an
+earlier word speaks against a part, its links decide. An article's own header
+is its headline.
 
 Null and empty pages, and pages without such text, give an empty text.
 """
@@ -15,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,11 +32,15 @@ from orderstar.llm.tables import read
 #: Elements that never hold article text.
 LEFT_OUT = set("head script style noscript template svg nav footer aside form button select textarea iframe "
                "dialog menu object canvas audio video".split())
-#: Words in an element's class, id or role that say the same.
+#: Last words of an element's class, id or role that say the same.
 LEFT_OUT_NAMES = set("ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice "
                      "popup modal newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs "
                      "footer header masthead comment comments replies disqus share sharing social related "
                      "search login signup toolbar widget complementary contentinfo".split())
+#: Words behind them that only say how a part is shown.
+SHAPES = set("area bar block body box button buttons card column container content form group icons inner item items "
+             "left links list outer panel region right row section slot top unit widget wrap wrapper".split())
+ARTICLE_WORDS = set("article entry post story".split())
 #: Elements that begin and end a line.
 BLOCKS = set("html body article main section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody "
              "tfoot tr td th caption blockquote pre figure figcaption address hr details summary center".split())
@@ -41,20 +51,38 @@ LOOSE = set("p li dt dd tr td th h1 h2 h3 h4 h5 h6".split())
 SIGMA, RADIUS, THRESHOLD = 1.0, 2, 0.5
 
 
+@lru_cache(4096)
+def _said(names: str, inside: bool) -> int:
+    """What names say about an element: 2 to leave it out, 1 to do so if it is mostly links, else 0.
+
+    ``inside`` tells that it stands in an article.
+    """
+    found = 0
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        while len(words) > 1 and words[-1] in SHAPES:
+            words.pop()
+        if not words or words[-1] == "header" and (inside or ARTICLE_WORDS & set(words)):
+            continue
+        found = max(found, 2 if words[-1] in LEFT_OUT_NAMES else int(bool(LEFT_OUT_NAMES & set(words))))
+    return found
+
+
 class _Lines(HTMLParser):
     """Collects lines as (text, tags, characters in links, path of open elements or None if left out)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, tuple[int, ...] | None]] = []
-        self.open: list[tuple[str, int, bool]] = []
+        self.open: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = self.linked = self.links = self.number = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            out = any(left for _, _, left in self.open)
+            said = max((x for _, _, x in self.open), default=0)
+            out = said == 2 or (said == 1 and 2 * self.linked > len(text))
             path = None if out else tuple(n for tag, n, _ in self.open if tag not in LOOSE)
             self.lines.append((text, self.tags, self.linked, path))
             self.tags = 0
@@ -66,25 +94,21 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag == "a":
             self.links += 1
-        if tag not in BLOCKS and tag not in LEFT_OUT:
-            names = self._names(attrs)
-            if tag in VOID or not names & LEFT_OUT_NAMES:
-                return
+        inside = any(t in CONTENT for t, _, _ in self.open)
+        said = 0
+        if tag not in ("html", "body", *CONTENT) and not (tag == "header" and inside):
+            said = _said(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")), inside)
+        if tag in LEFT_OUT or (tag == "header" and not inside):
+            said = 2
+        if tag not in BLOCKS and (tag in VOID or said < 2):
+            return
         self._end_line()
         if tag in VOID:
             return
         if tag in LOOSE and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        inside = any(t in CONTENT for t, _, _ in self.open)
-        out = tag in LEFT_OUT or (tag == "header" and not inside)
-        if tag not in ("html", "body", *CONTENT) and not (tag == "header" and inside):
-            out = out or bool(self._names(attrs) & LEFT_OUT_NAMES)
         self.number += 1
-        self.open.append((tag, self.number, out))
-
-    @staticmethod
-    def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
-        return {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())}
+        self.open.append((tag, self.number, said))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
