@@ -11,6 +11,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderstar.llm import (
@@ -203,6 +204,39 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def long_distance(one: str, other: str, most: int) -> int:
+    """The edit distance of two lines of any length, or ``most + 1`` if it is more.
+
+    One column of the distance table at a time, its steps up and down held as the bits of two integers.
+    """
+    start, end = 0, min(len(one), len(other))
+    while start < end and one[start] == other[start]:
+        start += 1
+    tail = 0
+    while tail < end - start and one[-1 - tail] == other[-1 - tail]:
+        tail += 1
+    one, other = one[start:len(one) - tail], other[start:len(other) - tail]
+    if not one or not other:
+        return min(most + 1, max(len(one), len(other)))
+    if len(one) > len(other):
+        one, other = other, one
+    places: dict[str, int] = {}
+    for i, c in enumerate(one):
+        places[c] = places.get(c, 0) | 1 << i
+    full, last = (1 << len(one)) - 1, 1 << len(one) - 1
+    up, down, found = full, 0, len(one)
+    for left, c in zip(range(len(other) - 1, -1, -1), other):
+        same = places.get(c, 0)
+        level = (((same & up) + up) ^ up) | same | down
+        right, back = down | full & ~(level | up), up & level
+        found += bool(right & last) - bool(back & last)
+        if found - left > most:
+            return most + 1
+        right, back = right << 1 | 1, back << 1
+        up, down = (back | ~(same | down | right)) & full, right & (same | down) & full
+    return found
+
+
 @pytest.mark.parametrize("tile", [3, 1024])
 def test_lines_within_two_edits_are_linked(spark, tile):
     rng = random.Random(3)
@@ -224,38 +258,83 @@ def test_lines_within_two_edits_are_linked(spark, tile):
     assert [got.get(i, i) for i in range(len(lines))] == root
 
 
-def test_long_lines_may_differ_in_a_share_of_their_characters(spark):
+@pytest.mark.parametrize("share", [0.03, 0.08])
+def test_lines_may_differ_in_a_share_of_their_characters(spark, share):
+    # Edits spread evenly over the whole line leave the shortest unchanged runs; others fall anywhere.
     rng = random.Random(4)
     lines = []
-    for size in (14, 20, 60) * 3:
-        words = ["".join(rng.choices("abcdefé", k=rng.randint(2, 9))) for _ in range(size)]
-        lines.append(" ".join(words))
-        for changes in (1, size // 20, size // 8):
-            changed = list(words)
-            for _ in range(changes):
-                changed[rng.randrange(size // 2)] = "changed"
-            lines.append(" ".join(changed))
-    lines = sorted(set(lines))
-    near = {(i, j) for i, x in enumerate(lines) for j, y in enumerate(lines[:i])
-            if abs(len(x) - len(y)) <= 0.1 * max(len(x), len(y))
-            and distance(x, y) <= max(2, int(0.1 * max(len(x), len(y))))}
-    assert len(near) > 10
+    for size in (30, 45, 99, 101, 240, 400, 1500) * 2:
+        line = "".join(rng.choices("abcdefgh é", k=size))
+        lines.append(line)
+        most = max(2, int(share * size))
+        for changes in (1, most - 1, most, most + 1):
+            for spread in (True, False):
+                changed = list(line)
+                places = [size * (2 * i + 1) // (2 * changes) for i in range(changes)] if spread else rng.sample(range(size), changes)
+                kind = rng.choice(["change", "drop", "add", "any"])
+                for i in sorted(places, reverse=True):
+                    what = rng.choice(["change", "drop", "add"]) if kind == "any" else kind
+                    changed[i:i + (what != "add")] = [] if what == "drop" else ["X"]
+                lines.append("".join(changed))
+    lines = sorted({x.strip() for x in lines if len(x.strip()) >= 30})
+    root, pairs = list(range(len(lines))), 0
+    for i, x in enumerate(lines):
+        for j, y in enumerate(lines[:i]):
+            most = max(2, min(31, int(share * max(len(x), len(y)))))
+            if abs(len(x) - len(y)) <= most and long_distance(x, y, most) <= most:
+                pairs += 1
+                a, b = root[i], root[j]
+                root = [min(a, b) if r in (a, b) else r for r in root]
+    assert pairs > 100
     df = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
-    got = {r.node: r.root for r in connected_components(line_dedup.line_links(df, 2, 30)).collect()}
-    root = list(range(len(lines)))
-    for i, j in near:
-        a, b = root[i], root[j]
-        root = [min(a, b) if r in (a, b) else r for r in root]
+    got = {r.node: r.root for r in connected_components(line_dedup.line_links(df, 2, 30, share=share)).collect()}
     assert [got.get(i, i) for i in range(len(lines))] == root
 
 
+def test_every_close_pair_shares_a_key():
+    rng = random.Random(12)
+    keys = line_dedup._keys(2, 30, 0.05)
+    for _ in range(300):
+        size = rng.randint(32, 700)
+        line = [*rng.choices("abcd", k=size)]
+        other, most = list(line), max(2, int(0.05 * size))
+        for _ in range(most):
+            at = rng.randrange(len(other))
+            other[at:at + rng.choice([0, 1, 1])] = rng.choice([[], ["x"], ["x"]])
+        if len(other) < 30:
+            continue
+        batch = pa.RecordBatch.from_pydict({"id": [1, 2], "line": ["".join(line), "".join(other)]})
+        found = [set(), set()]
+        for rows in keys(iter([batch])):
+            for bin_, some, ids in zip(*[c.to_pylist() for c in rows.columns]):
+                for key, i in zip(np.frombuffer(some, np.uint32).tolist(), np.frombuffer(ids, np.int64).tolist()):
+                    found[i - 1].add((bin_, key))
+        assert found[0] & found[1]
+
+
+@pytest.mark.parametrize("edits", [1, 2, 5, 31])
+def test_distances_in_a_band_equal_the_plain_table(edits):
+    rng = random.Random(edits)
+    pairs = []
+    while len(pairs) < 200:
+        x = "".join(rng.choices("ab\0", k=rng.randint(0, 50)))
+        y = "".join(c for c in x if rng.random() > edits / 60) + "".join(rng.choices("ab", k=rng.randint(0, edits)))
+        if abs(len(x) - len(y)) <= edits:
+            pairs.append((x, y))
+    width = max(len(t) for p in pairs for t in p)
+    one, other = (np.array([[ord(c) for c in p[side].ljust(width, "\0")] for p in pairs], np.uint32) for side in (0, 1))
+    lengths = np.array([[len(x), len(y)] for x, y in pairs])
+    got = line_dedup.edit_distances(one, other, lengths, edits)
+    assert got.tolist() == [min(distance(x, y), edits + 1) for x, y in pairs]
+
+
 def test_long_distances_equal_the_plain_table():
     rng = random.Random(6)
     for _ in range(300):
         x, y = ("".join(rng.choices("abc", k=rng.randint(0, 90))) for _ in range(2))
         y = x[:40] + y[:9] + x[45:] if rng.random() < 0.5 else y
         for most in (3, 20, 90):
-            assert line_dedup.long_distance(x, y, most) == min(distance(x, y), most + 1)
+            assert long_distance(x, y, most) == min(distance(x, y), most + 1)
 
 
 def test_repeated_lines_keep_the_first(spark):
@@ -278,6 +357,35 @@ def test_main_text():
     assert html_text.main_text("") == "" and html_text.main_text("<nav>x</nav>") == ""
 
 
+LONG = "A paragraph of the article that says a good many things at length, as such paragraphs do, before it ends."
+
+
+@pytest.mark.parametrize("part, stays", [
+    ("<div class='article-header'><h1>Headline</h1></div>", "Headline"),
+    (f"<p class='social-history'>{LONG}</p>", LONG),
+    ("<p class='search-engines'>Short.</p>", "Short."),
+    ("<div class='header'><h2>Part two</h2></div>", "Part two"),
+    ("<div class='related-stories'><a href=/1>One other story</a> <a href=/2>Another</a></div>", None),
+    ("<ul class='main-nav-list'><li>Home<li>News</ul>", None),
+    (f"<div class='ad-box wide'>{LONG}</div>", None),
+    (f"<section id='reader-comments'><p>{LONG}</p></section>", None),
+    ("<div class='cookie-notice'>We use cookies.</div>", None),
+    ("text<hr class='ad'>", "text"),
+])
+def test_names_of_page_parts(part, stays):
+    # Made-up pages around one part whose name holds a word for menus, adverts and the like.
+    page = f"<body><article><p>First. {LONG}</p>{part}<p>Last. {LONG}</p></article></body>"
+    assert html_text.main_text(page) == "\n".join(x for x in (f"First. {LONG}", stays, f"Last. {LONG}") if x)
+
+
+def test_odd_pages(spark):
+    html = f"<article><p>{LONG}</p></article>"
+    rows = [(1, "u", html), (1, "u", html), (2, None, None), (None, "v", ""), (3, "w", "<p>" + f"{LONG} <b>x</b>" * 20_000)]
+    pages = spark.createDataFrame([(*r, "k", 5) for r in rows], "page_id long, url string, html string, text string, n_chars int")
+    got = sorted(((r.page_id or 0, r.n_chars) for r in html_text.extracted(pages).collect()))
+    assert got == [(0, 0), (1, len(LONG)), (1, len(LONG)), (2, 0), (3, 20_000 * (len(LONG) + 2))]
+
+
 def test_url_rules(spark):
     urls = ["https://www.Example.com/en/1", "http://example.com/en/?q", "http://a.example.com/en/x", "http://b.com", "http://b.com/",
             "http://x.net/es/1#f", "http://x.net/es", "mailto:x", None, "http://notexample.com/en/"]
