@@ -19,7 +19,7 @@ from orderstar.operators import quality
 from orderstar.operators.facts import build_fact_payment
 from orderstar.plans.parallel import run_all
 from orderstar.plans.star import build_star
-from orderstar.schemas import DIMENSIONS, EXTRACT_TABLES, FACTS, LOOKUP_SCHEMA, SOURCE_SCHEMAS, STAR_TABLES
+from orderstar.schemas import DIMENSIONS, EXTRACT_TABLES, FACTS, LOOKUP_SCHEMA, SOURCE_SCHEMAS, STAR_TABLES, WAREHOUSE_SOURCES
 from orderstar.session import work_dir
 from orderstar.sources import snapshots, stars
 from orderstar.operators.dimensions import build_dim_date, calendar_bounds_covering
@@ -85,22 +85,25 @@ def _stored_columns(spark: SparkSession, raw_root: str, table: str, snapshot_id:
 
 
 def read_snapshot_sources(spark: SparkSession, raw_root: str, snapshot_id: str) -> dict[str, DataFrame]:
-    """The ten raw tables of one snapshot with their declared schemas.
+    """The raw tables of one snapshot with their declared schemas.
+
+    Snapshots hold the ten extracted tables and, if it was extracted too, ``payment_type``.
 
     When the snapshot's marker records the source schemas, any missing,
     unexpected or retyped column stops the run (`quality.SourceSchemaError`);
     otherwise the stored records are checked for missing and unexpected ones.
     """
     marker = read_marker(spark, raw_root, snapshot_id) if snapshot_id in committed_ids(spark, raw_root) else None
+    tables = WAREHOUSE_SOURCES if marker and "payment_type" in marker["tables"] else EXTRACT_TABLES
     if marker and marker.get("schemas"):
         recorded = {t: T.StructType.fromJson(json.loads(s)) for t, s in marker["schemas"].items()}
-        expected = {t: SOURCE_SCHEMAS[t] for t in EXTRACT_TABLES}
+        expected = {t: SOURCE_SCHEMAS[t] for t in tables}
         problems = quality.schema_problems(recorded, expected)
         if problems:
             raise quality.SourceSchemaError("; ".join(f"{t}.{c}: {p}" for t, c, p, _ in problems))
     known_lines = bool(marker and marker.get("format") == "jsonl")
     out = {}
-    for t in EXTRACT_TABLES:
+    for t in tables:
         stored = _stored_columns(spark, raw_root, t, snapshot_id, marker)
         missing = [c for c in SOURCE_SCHEMAS[t].fieldNames() if stored is not None and c not in stored]
         if missing:
@@ -226,7 +229,7 @@ def ingest_job(spark: SparkSession, root: str) -> DataFrame:
 def transform_job(spark: SparkSession, root: str) -> DataFrame:
     """Extract the tables under ``root`` into a snapshot, then build and publish the star set."""
     raw, processed = work_dir(spark, "raw"), work_dir(spark, "processed")
-    ingest(spark, ParquetFolderSource(spark, root, EXTRACT_TABLES), raw)
+    ingest(spark, ParquetFolderSource(spark, root, WAREHOUSE_SOURCES), raw)
     return transform(spark, raw, spark.read.parquet(table_path(root, "currency_lookup")), processed)
 
 

@@ -17,7 +17,7 @@ UNION ALL SELECT 'dim_currency', (SELECT count(*) FROM cu LEFT JOIN currency_loo
 UNION ALL SELECT 'dim_date', (SELECT date_diff('day', least(DATE '2022-11-01', min(d)), greatest(DATE '2023-04-30', max(d))) + 1 FROM d)
 UNION ALL SELECT 'dim_design', count(DISTINCT design_id) FROM design
 UNION ALL SELECT 'dim_location', count(DISTINCT address_id) FROM address
-UNION ALL SELECT 'dim_payment_type', 4
+UNION ALL SELECT 'dim_payment_type', count(DISTINCT payment_type_id) FROM payment_type
 UNION ALL SELECT 'dim_staff', count(DISTINCT staff_id) FROM staff
 UNION ALL SELECT 'dim_transaction', count(DISTINCT transaction_id) FROM txn
 UNION ALL SELECT 'fact_sales_order', count(*) FROM so

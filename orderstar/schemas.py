@@ -99,6 +99,9 @@ EXTRACT_TABLES = (
     "sales_order", "purchase_order", "txn", "payment",
 )
 
+# What the warehouse is built from: the extract and the payment types' names.
+WAREHOUSE_SOURCES = (*EXTRACT_TABLES, "payment_type")
+
 # Source id column of every raw table: its first column.
 SOURCE_KEYS = {name: schema.fieldNames()[0] for name, schema in SOURCE_SCHEMAS.items()}
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.schemas import STAR_SCHEMAS
-from orderstar.sources.commits import latest_id, latest_marker, write_marker
+from orderstar.sources.commits import committed_ids, latest_id, latest_marker, read_marker, write_marker
 
 # Record id of each fact; the warehouse assigns its own, so it is not loaded.
 FACT_RECORD_IDS = {"fact_sales_order": "sales_record_id", "fact_purchase_order": "purchase_record_id",
@@ -105,6 +105,11 @@ class FileWarehouse:
     def last_loaded_set(self) -> str | None:
         return latest_id(self.spark, f"{self.root}/_loads")
 
+    def load_status(self, set_id: str) -> str | None:
+        """What :meth:`record_load` stored for a set; None if it never did."""
+        root = f"{self.root}/_loads"
+        return read_marker(self.spark, root, set_id)["kind"] if set_id in committed_ids(self.spark, root) else None
+
     def record_load(self, set_id: str, status: str) -> None:
         write_marker(self.spark, f"{self.root}/_loads", set_id, status)
 

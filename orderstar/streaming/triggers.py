@@ -62,10 +62,11 @@ def stream_load(spark: SparkSession, processed_root: str, warehouse: FileWarehou
                       batch.where(F.col("kind") == "processed").select("id", "input_id").collect())
         rows = []
         for set_id, snapshot_id in sets:
-            last = warehouse.last_loaded_set()
-            if set_id == last:  # loaded before this batch could commit
-                rows.append((snapshot_id, "loaded"))
+            earlier = warehouse.load_status(set_id)
+            if earlier is not None:  # handled before this batch could commit
+                rows.append((snapshot_id, earlier))
                 continue
+            last = warehouse.last_loaded_set()
             if last is not None and set_id < last:
                 rows.append((snapshot_id, "rejected"))
                 continue

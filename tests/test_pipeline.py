@@ -15,12 +15,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstar.operators.facts import build_fact_sales_order
+from orderstar.operators.quality import SourceSchemaError
 from orderstar.plans import jobs
-from orderstar.schemas import EXTRACT_TABLES, LOOKUP_SCHEMA, SOURCE_SCHEMAS, STAR_TABLES
+from orderstar.schemas import EXTRACT_TABLES, LOOKUP_SCHEMA, SOURCE_SCHEMAS, STAR_TABLES, WAREHOUSE_SOURCES
 from orderstar.sources import snapshots, stars
 from orderstar.sources.commits import committed_ids
 from orderstar.sources.jdbc import ParquetFolderSource
 from orderstar.sources.warehouse import FileWarehouse
+from orderstar.streaming import triggers
+from orderstar.streaming.sinks import ChangeLog
 
 T = dt.datetime
 
@@ -102,6 +105,61 @@ def test_full_pipeline_loads_and_is_repeatable(spark, scratch_dir, landed):
     assert bag(warehouse.read("fact_sales_order")) == bag(fact)
 
 
+def with_payment_types(spark, landed, types):
+    t0 = T(2022, 11, 3)
+    spark.createDataFrame([(i, name, t0, t0) for i, name in types], SOURCE_SCHEMAS["payment_type"]) \
+        .write.parquet(f"{landed}/payment_type.parquet")
+    return ParquetFolderSource(spark, landed, WAREHOUSE_SOURCES)
+
+
+def test_payment_types_come_from_the_source(spark, scratch_dir, landed):
+    # Made-up types: one renamed, one new.
+    types = [(1, "RECEIPT FROM SALE"), (3, "PURCHASE_PAYMENT"), (9, "VOUCHER")]
+    raw, processed = f"{scratch_dir}/raw", f"{scratch_dir}/processed"
+    jobs.ingest(spark, with_payment_types(spark, landed, types), raw)
+    lookup = spark.read.parquet(f"{landed}/currency_lookup.parquet")
+    assert dict(bag(jobs.transform(spark, raw, lookup, processed)))["dim_payment_type"] == 3
+    assert bag(stars.read_star_table(spark, processed, "dim_payment_type")) == types
+    assert jobs.ingest_job(spark, landed).count() == 10
+    assert dict(bag(jobs.transform_job(spark, landed)))["dim_payment_type"] == 3
+
+
+def test_missing_payment_type_column_stops_the_transform(spark, scratch_dir, landed):
+    with_payment_types(spark, landed, [(1, "SALES_RECEIPT")])
+
+    class NamelessSource(ParquetFolderSource):
+        def read(self, table):
+            df = super().read(table)
+            return df.drop("payment_type_name") if table == "payment_type" else df
+
+    raw, processed = f"{scratch_dir}/raw", f"{scratch_dir}/processed"
+    jobs.ingest(spark, NamelessSource(spark, landed, WAREHOUSE_SOURCES), raw)
+    with pytest.raises(SourceSchemaError):
+        jobs.transform(spark, raw, spark.read.parquet(f"{landed}/currency_lookup.parquet"), processed)
+    assert committed_ids(spark, processed) == []
+
+
+def test_replayed_loads_keep_their_status(spark, scratch_dir, landed, monkeypatch):
+    raw, processed = f"{scratch_dir}/raw", f"{scratch_dir}/processed"
+    lookup = spark.read.parquet(f"{landed}/currency_lookup.parquet")
+    source, ids = ParquetFolderSource(spark, landed, EXTRACT_TABLES), ["20230101T000000000Z", "20230201T000000000Z"]
+    for i in ids:
+        jobs.ingest(spark, source, raw, snapshot_id=i)
+        jobs.transform(spark, raw, lookup, processed, snapshot_id=i)
+    warehouse = FileWarehouse(spark, f"{scratch_dir}/warehouse")
+    run = lambda: triggers.stream_load(spark, processed, warehouse, f"{scratch_dir}/result", f"{scratch_dir}/checkpoint")
+
+    def stopped(self, rows, batch_id):
+        raise RuntimeError("stopped before the batch commits")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception):
+        patch.setattr(ChangeLog, "append", stopped)
+        run()
+    versions = {t: warehouse.current_version(t) for t in STAR_TABLES}
+    assert bag(run()) == [(i, "loaded") for i in ids]
+    assert {t: warehouse.current_version(t) for t in STAR_TABLES} == versions
+
+
 def test_failed_checks_leave_the_warehouse_untouched(spark, scratch_dir, landed):
     raw, processed = f"{scratch_dir}/raw", f"{scratch_dir}/processed"
     warehouse = FileWarehouse(spark, f"{scratch_dir}/warehouse")
@@ -169,7 +227,6 @@ def test_star_set_reader_uses_latest_marker(spark, scratch_dir):
 
 
 def test_schema_problem_stops_the_transform(spark, scratch_dir, landed):
-    from orderstar.operators.quality import SourceSchemaError
     raw, processed = f"{scratch_dir}/raw", f"{scratch_dir}/processed"
 
     class RetypedSource(ParquetFolderSource):
