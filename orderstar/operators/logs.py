@@ -111,10 +111,6 @@ def run_summary_of(log: DataFrame) -> DataFrame:
     return summarised_runs(run_lines(log))
 
 
-def _gap_exceeds(prev: Column, cur: Column, gap_minutes: int) -> Column:
-    return prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, cur) > F.lit(gap_minutes * 60 * 1_000_000))
-
-
 def error_times(log: DataFrame) -> DataFrame:
     """When and in which run (null if the line names none) each error line was written."""
     return error_lines(log).select("stage", "ts", F.get(F.split("message", "\t"), F.lit(2)).alias("rid"))
@@ -128,35 +124,25 @@ def error_incidents_of(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def grouped_incidents(errs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Error times (:func:`error_times`) of each stage grouped into incidents split by quiet gaps over ``gap_minutes``.
 
-    Two passes keep every window small. First, per stage and day, error
-    lines are collapsed to distinct instants and cut into day-local
-    incidents. Second, per stage, the day-local incidents (a few per day,
-    however many lines there are) are merged where one starts within the gap
-    of the previous one's end. A late line simply joins the pass it falls in,
-    so it can merge two incidents.
+    Lines in one slot of that length always belong together, so each stage's
+    lines are first combined by slot and run. Slots, of which a day has few however many
+    lines it has, are then put in order and joined where the quiet between them is
+    short enough. A late line simply joins its slot, so it can merge two incidents.
     """
-    instants = errs.groupBy("stage", "ts").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_set("rid").alias("rids"))
-
-    day = Window.partitionBy("stage", F.col("ts").cast("date")).orderBy("ts")
-    local = (instants
-             .withColumn("__new", F.when(_gap_exceeds(F.lag("ts").over(day), F.col("ts"), gap_minutes), 1)
-                         .otherwise(0))
-             .withColumn("__piece", F.sum("__new").over(day.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("stage", F.col("ts").cast("date").alias("__day"), "__piece").agg(
-                 F.min("ts").alias("s"), F.max("ts").alias("e"), F.sum("n").alias("n"),
-                 F.array_distinct(F.flatten(F.collect_list("rids"))).alias("rids")))
-
-    stage = Window.partitionBy("stage").orderBy("s")
-    merged = (local
-              .withColumn("__new", F.when(_gap_exceeds(F.lag("e").over(stage), F.col("s"), gap_minutes), 1)
-                          .otherwise(0))
-              .withColumn("__incident", F.sum("__new").over(stage.rowsBetween(Window.unboundedPreceding, 0))))
-    return merged.groupBy("stage", "__incident").agg(
+    gap = gap_minutes * 60 * 1_000_000
+    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ts"))
+    by_run = errs.groupBy("stage", (at - F.pmod(at, F.lit(gap))).alias("slot"), "rid").agg(
+        F.min("ts").alias("s"), F.max("ts").alias("e"), F.count(F.lit(1)).alias("n"))
+    slots = by_run.groupBy("stage", "slot").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    stage = Window.partitionBy("stage").orderBy("slot")
+    quiet = F.timestamp_diff("MICROSECOND", F.lag("e").over(stage), F.col("s"))
+    numbered = slots.withColumn("begins", F.coalesce(quiet > gap, F.lit(True)).cast("int")).select(
+        "stage", "slot", F.sum("begins").over(stage.rowsBetween(Window.unboundedPreceding, 0)).alias("incident"))
+    per_run = by_run.join(numbered, ["stage", "slot"]).groupBy("stage", "incident", "rid").agg(
+        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"))
+    return per_run.groupBy("stage", "incident").agg(
         F.min("s").alias("incident_start"), F.max("e").alias("incident_end"),
-        F.sum("n").cast("long").alias("error_count"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("rids")))).cast("long").alias("runs"),
-    ).drop("__incident")
+        F.sum("n").cast("long").alias("error_count"), F.count("rid").alias("runs")).drop("incident")
 
 
 # ------------------------------------------------------------ batch entry points
