@@ -7,12 +7,14 @@ import hashlib
 import io
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from orderstar.llm import (
     byte_cnn, decontamination, exact_dedup, html_text, line_dedup, packing, simhash, subwords, url_filter, warc,
@@ -66,6 +68,24 @@ def test_near_copies_equal_brute_force(docs):
     assert simhash.without_near_copies(docs, 4, 4).count() == len(set(label))
 
 
+def test_fingerprints_equal_plain_recomputation(docs):
+    got = {(r.doc_id, r.fingerprint) for r in simhash.near_copies(docs, 4, 4).select("doc_id", "fingerprint").collect()}
+    wanted = set()
+    for i, text, _ in made_up_texts():
+        lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").encode()
+        words = lower.split()
+        shingles = [b" ".join(words[j:j + 4]) for j in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x, seed=42) for x in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        wanted.add((i, f"{bits:016x}"))
+    assert got == wanted
+
+
+def test_hashes_of_equal_texts(docs):
+    got = {(r.doc_id, r.text_sha256) for r in exact_dedup.exact_copies(docs, hash_all=True).collect()}
+    assert got == {(i, hashlib.sha256(re.sub("[ \t-\r]+", " ", text or "").encode()).hexdigest()) for i, text, _ in made_up_texts()}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(50, 40), (60, 60), (None, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -124,6 +144,19 @@ def test_packing_is_a_round_trip(docs):
         assert end <= 1024 and end & (end - 1) == 0
 
 
+def test_pieces_hold_the_documents_ids(docs):
+    tokenizer = WordTokenizer(read_ranks(vocabulary_file()))
+    texts = [(i, t) for i, t, _ in made_up_texts() if i not in (None, 2)]
+    ids = {i: [*np.frombuffer(tokenizer.ids(t or ""), np.uint16).tolist(), 0] for i, t in texts}
+    ends = dict.fromkeys(ids, 0)
+    for p in sorted(packing.pack(docs, vocabulary_file(), bucket_tokens=3000).where("doc_id <> 2").collect(), key=lambda p: p.start):
+        assert p.start == ends[p.doc_id] and p.doc_tokens == len(ids[p.doc_id])
+        ends[p.doc_id] += p.length
+        piece = np.array(ids[p.doc_id][p.start:ends[p.doc_id]], "<u4")
+        assert p.ids_crc32 == zlib.crc32(piece.tobytes())
+    assert ends == {i: len(x) for i, x in ids.items()}
+
+
 def test_windows_follow_the_mixture():
     queues = {s: packing._Queue(share, 0.0) for s, share in (("a", 0.5), ("b", 0.3), ("c", 0.2))}
     for s, q in queues.items():
