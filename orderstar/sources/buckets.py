@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,15 +25,17 @@ BUCKET = "_bucket"
 class BucketedTable:
     """A stored table with one row per ``key``.
 
-    ``buckets`` is how many :meth:`replace` cuts the table into; merges keep
-    the number they find. Choose it so that a bucket fits into one task.
+    :meth:`replace` cuts the table into as many buckets as its rows need, or
+    into ``buckets``. A merge that finds them grown to more than twice
+    ``bucket_rows`` rewrites the whole table into more buckets.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None, bucket_rows: int = 250_000):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.buckets = buckets
+        self.bucket_rows = bucket_rows
 
     def read(self) -> DataFrame:
         """The table's committed rows."""
@@ -47,7 +49,8 @@ class BucketedTable:
     def replace(self, df: DataFrame, version: str) -> None:
         """Make ``df`` the whole table. Replaying the same version changes nothing."""
         if latest_id(self.spark, self.root) != version:
-            self._write(self._bucketed(df, self.buckets), version, self.buckets, {})
+            buckets = self.buckets or self._needed(df.count())
+            self._write(self._bucketed(df, buckets), version, buckets, {})
 
     def upsert(self, changes: DataFrame, order: list[Column], version: str) -> None:
         """Add ``changes``; of the rows with one key, that with the greatest ``order`` stays.
@@ -55,18 +58,18 @@ class BucketedTable:
         Rows equal in key and order are copies, so a replayed change leaves the table as it was.
         """
         state = self._state()
-        touched = self._touched(changes, state["buckets"])
-        rows = self._bucketed(self._rows(state, touched).unionByName(changes), state["buckets"])
+        touched, buckets = self._rewritten(changes, state)
+        rows = self._bucketed(self._rows(state, touched).unionByName(changes), buckets)
         newest = Window.partitionBy(BUCKET, self.key).orderBy(*[o.desc() for o in order])
         rows = rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
-        self._merge(rows, touched, state, version)
+        self._merge(rows, touched, buckets, state, version)
 
     def swap(self, keys: DataFrame, rows: DataFrame, version: str) -> None:
         """Put ``rows`` in place of those whose key is among ``keys``; every row's key must be among them too."""
         state = self._state()
-        touched = self._touched(keys, state["buckets"])
+        touched, buckets = self._rewritten(keys, state)
         kept = keep_keys(self._rows(state, touched), keys, self.key, keep=False)
-        self._merge(self._bucketed(kept.unionByName(rows), state["buckets"]), touched, state, version)
+        self._merge(self._bucketed(kept.unionByName(rows), buckets), touched, buckets, state, version)
 
     def _state(self) -> dict:
         state = latest_marker(self.spark, self.root)
@@ -81,23 +84,31 @@ class BucketedTable:
     def _bucket_of(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
 
-    def _touched(self, keys: DataFrame, buckets: int) -> set[str]:
-        """The buckets that ``keys`` fall into, at most ``buckets`` numbers."""
-        return {str(r[0]) for r in keys.select(self._bucket_of(buckets)).distinct().collect()}
+    def _needed(self, rows: int) -> int:
+        return max(1, -(-rows // self.bucket_rows))
+
+    def _rewritten(self, keys: DataFrame, state: dict) -> tuple[set[str], int]:
+        """The buckets that a merge of ``keys`` must rewrite, and how many the table has from then on."""
+        buckets = state["buckets"]
+        if state.get("rows_written", 0) > 2 * self.bucket_rows * max(1, state.get("buckets_written", 0)):
+            grown = buckets * state["rows_written"] // state["buckets_written"]
+            return set(state["places"]), self._needed(grown)
+        return {str(r[0]) for r in keys.select(self._bucket_of(buckets)).distinct().collect()}, buckets
 
     def _rows(self, state: dict, buckets: Iterable[str]) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(state["schema"]))
         paths = [f"{self.root}/v={state['places'][b]}/{BUCKET}={b}" for b in buckets if b in state["places"]]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _merge(self, rows: DataFrame, touched: set[str], state: dict, version: str) -> None:
+    def _merge(self, rows: DataFrame, touched: set[str], buckets: int, state: dict, version: str) -> None:
         if state["id"] != version:
             kept = {b: v for b, v in state["places"].items() if b not in touched}
-            self._write(rows, version, state["buckets"], kept)
+            self._write(rows, version, buckets, kept)
 
     def _write(self, rows: DataFrame, version: str, buckets: int, kept: dict[str, str]) -> None:
         path = f"{self.root}/v={version}"
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        seen = Observation(f"rows of {version}")
+        rows.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         written = [name.split("=")[1] for name in child_names(self.spark, path) if name.startswith(f"{BUCKET}=")]
         write_marker(self.spark, self.root, version, "buckets", extra={
-            "buckets": buckets, "schema": rows.drop(BUCKET).schema.json(), "places": {**kept, **dict.fromkeys(written, version)}})
+            "buckets": buckets, "rows_written": seen.get["n"], "buckets_written": len(written), "schema": rows.drop(BUCKET).schema.json(), "places": {**kept, **dict.fromkeys(written, version)}})

@@ -46,3 +46,16 @@ def test_no_changes_and_empty_tables(spark, table, scratch_dir):
     assert rows(empty) == []
     empty.upsert(spark.createDataFrame([(1, 1, "first"), (None, 1, "unnamed")], SCHEMA), [F.col("seen")], "v2")
     assert empty.read().count() == 2
+
+
+def test_buckets_follow_the_number_of_rows(spark, scratch_dir):
+    table = BucketedTable(spark, f"{scratch_dir}/grows", "id", bucket_rows=10)
+    table.replace(spark.createDataFrame([(i, 1, "old") for i in range(25)], SCHEMA), "v1")
+    assert len(table.places()) == 3
+    table.upsert(spark.createDataFrame([(i, 2, "new") for i in range(20, 200)], SCHEMA), [F.col("seen")], "v2")
+    assert len(table.places()) == 3
+    table.upsert(spark.createDataFrame([(7, 2, "new")], SCHEMA), [F.col("seen")], "v3")
+    assert len(table.places()) == 20 and set(table.places().values()) == {"v3"}
+    table.swap(spark.createDataFrame([(9,)], "id long"), spark.createDataFrame([], SCHEMA), "v4")
+    assert list(table.places().values()).count("v4") <= 1
+    assert rows(table) == [(i, 2, "new") if i >= 20 or i == 7 else (i, 1, "old") for i in range(200) if i != 9]
