@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.columns import contains_token
-from orderstar.schemas import STAGE_ERROR_TOKENS
+from orderstar.schemas import STAGE_ERROR_TOKENS, STAGE_TIME_LIMITS
 from orderstar.sources.tables import read_run_log
 
 # A request id is the 36-character id written after this marker.
@@ -145,6 +145,35 @@ def grouped_incidents(errs: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.sum("n").cast("long").alias("error_count"), F.count("rid").alias("runs")).drop("incident")
 
 
+def run_bounds(log: DataFrame) -> DataFrame:
+    """When each run started, by its start lines, and when the first of its end lines reached the log."""
+    def id_after(kind: str) -> Column:
+        prefix = f"{kind} RequestId: "
+        return F.when(F.col("message").startswith(prefix), F.substring("message", len(prefix) + 1, 36))
+
+    lines = log.select("stage", "ts", "ingested_at", id_after("START").alias("started"), id_after("END").alias("ended"))
+    return lines.where("started is not null or ended is not null").groupBy(
+        "stage", F.coalesce("started", "ended").alias("request_id")).agg(
+        F.min(F.when(F.col("started").isNotNull(), F.col("ts"))).alias("started_at"),
+        F.min(F.when(F.col("ended").isNotNull(), F.col("ingested_at"))).alias("end_seen_at"))
+
+
+def merged_bounds(parts: DataFrame) -> DataFrame:
+    """:func:`run_bounds` of several parts of a log as those of the whole log."""
+    return parts.groupBy("stage", "request_id").agg(
+        F.min("started_at").alias("started_at"), F.min("end_seen_at").alias("end_seen_at"))
+
+
+def overdue_runs(bounds: DataFrame, limits: dict[str, int] = STAGE_TIME_LIMITS) -> DataFrame:
+    """Runs that started and whose end was not in the log by the time limit of their stage (seconds).
+
+    Stages without a limit, and runs without a start line, are left out.
+    """
+    seconds = F.create_map(*[F.lit(x) for limit in limits.items() for x in limit])[F.col("stage")]
+    due = bounds.withColumn("due_at", F.timestamp_add("SECOND", seconds, F.col("started_at"))).where("due_at is not null")
+    return due.where("end_seen_at is null or end_seen_at > due_at").select("stage", "request_id", "started_at", "due_at")
+
+
 # ------------------------------------------------------------ batch entry points
 
 def error_log_filter(spark: SparkSession, root: str) -> DataFrame:

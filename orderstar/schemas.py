@@ -121,6 +121,9 @@ STAGE_ERROR_TOKENS = {
     "load": "LoadError",
 }
 
+# Per stage, the seconds within which a run's end must have reached the run log.
+STAGE_TIME_LIMITS = {"ingest": 60, "transform": 120, "load": 900}
+
 RUN_LOG_SCHEMA = _struct(
     ("ts", TS), ("ingested_at", TS), ("stage", STR), ("log_stream", STR), ("message", STR),
 )

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.operators.logs import (
-    error_lines, error_times, grouped_incidents, late_line_counts, run_lines, summarised_runs,
+    error_lines, error_times, grouped_incidents, late_line_counts, merged_bounds, overdue_runs, run_bounds, run_lines,
+    summarised_runs,
 )
 from orderstar.streaming.sinks import collected
 
@@ -62,3 +63,9 @@ def error_incidents(spark: SparkSession, log_stream: DataFrame, result_root: str
     """Error incidents per stage, split by more than 30 quiet minutes; a late line may join two of them."""
     every = lambda rows: rows
     return grouped_incidents(collected(spark, log_stream, error_times, every, result_root, checkpoint, compact))
+
+
+def unfinished_runs(spark: SparkSession, log_stream: DataFrame, result_root: str, checkpoint: str,
+                    compact: bool = False) -> DataFrame:
+    """Every run whose end was not in the log within its stage's time limit, each once."""
+    return overdue_runs(collected(spark, log_stream, run_bounds, merged_bounds, result_root, checkpoint, compact))

@@ -9,6 +9,8 @@ result is read, so an older version never wins over a newer one. A run with
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +54,27 @@ def payment_dedup(spark: SparkSession, payments: DataFrame, result_root: str, ch
     """Every distinct payment version once: rows equal in payment_id and last_updated are identical."""
     distinct = lambda rows: rows.dropDuplicates(["payment_id", "last_updated"])
     return collected(spark, payments, distinct, distinct, result_root, checkpoint, compact)
+
+
+def _newest_transactions(txn: DataFrame) -> DataFrame:
+    return current_rows(txn, "transaction_id")
+
+
+def order_invoices(spark: SparkSession, orders: DataFrame, txn: DataFrame, result_root: str, checkpoint: str,
+                   wait: dt.timedelta = dt.timedelta(days=30), compact: bool = False) -> DataFrame:
+    """Sales orders with the invoices that followed within ``wait``, and those that have none.
+
+    Either stream may be weeks ahead of the other, and an amended transaction
+    may leave its order, so no row is final. Both streams therefore keep their
+    newest rows in a log each, under the two folders given, and are matched when the result is read.
+    """
+    placed = collected(spark, orders, lambda rows: _newest(rows).select("sales_order_id", "last_updated", "created_at"),
+                       _newest, f"{result_root}/orders", f"{checkpoint}/orders", compact)
+    billed = collected(spark, txn, lambda rows: _newest_transactions(rows).select(
+        "transaction_id", "last_updated", "sales_order_id", "created_at"),
+        _newest_transactions, f"{result_root}/transactions", f"{checkpoint}/transactions", compact)
+    placed = placed.select("sales_order_id", F.col("created_at").alias("ordered_at"))
+    billed = billed.where("sales_order_id is not null").select(
+        F.col("sales_order_id").alias("billed_order"), "transaction_id", F.col("created_at").alias("invoiced_at"))
+    in_time = F.col("invoiced_at").between(F.col("ordered_at"), F.col("ordered_at") + F.lit(wait))
+    return placed.join(billed, (F.col("sales_order_id") == F.col("billed_order")) & in_time, "left").drop("billed_order")

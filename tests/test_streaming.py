@@ -133,3 +133,45 @@ def test_folded_results_equal_unfolded_ones(spark, scratch_dir):
                 result = job(spark, stream, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-ckpt", compact=fold)
                 got[fold] = sorted(map(str, result.collect()))
             assert got[True] == got[False] and got[True]
+
+
+def test_unfinished_runs_wait_for_late_lines(spark, scratch_dir):
+    start, folder = T(2023, 1, 1, 10), f"{scratch_dir}/in"
+    ids = [f"{i:036d}" for i in range(6)]
+
+    def line(kind, run, seen, stage="ingest"):
+        return (start, start + dt.timedelta(seconds=seen), stage, "s", f"{kind} RequestId: {ids[run]}")
+
+    def unfinished():
+        stream = spark.readStream.schema(RUN_LOG_SCHEMA).parquet(folder)
+        return sorted(int(r.request_id) for r in logs.unfinished_runs(spark, stream, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").collect())
+
+    # Made-up runs: 0 ends in time, 1 too late, 2 never; 3 has no start line, 4 no limit; the end of 5 arrives before its start.
+    _arrive(spark, [line("START", 0, 1), line("START", 1, 1), line("START", 2, 1), line("START", 2, 1), line("END", 3, 1),
+                    line("START", 4, 1, "other"), line("END", 5, 99, "transform")], RUN_LOG_SCHEMA, folder)
+    assert unfinished() == [0, 1, 2]
+    _arrive(spark, [line("END", 0, 60), line("END", 1, 61), line("START", 5, 200, "transform")], RUN_LOG_SCHEMA, folder)
+    assert unfinished() == [1, 2]
+
+
+def test_orders_meet_invoices_whichever_arrives_first(spark, scratch_dir):
+    day, month = T(2023, 1, 1), dt.timedelta(days=30)
+
+    def order(i):
+        return (i, day, day, 1, 1, 1, 1, Decimal("1.00"), 1, None, None, 1)
+
+    def matched():
+        streams = [spark.readStream.schema(SOURCE_SCHEMAS[t]).parquet(f"{scratch_dir}/{t}") for t in ("sales_order", "txn")]
+        rows = orders.order_invoices(spark, *streams, f"{scratch_dir}/out", f"{scratch_dir}/ckpt").collect()
+        return sorted(((r.sales_order_id, r.transaction_id) for r in rows), key=str)
+
+    # Made-up: the invoice of order 2 is there before the order; that of order 3 is a moment too late.
+    _arrive(spark, [order(1), order(3)], SOURCE_SCHEMAS["sales_order"], f"{scratch_dir}/sales_order")
+    _arrive(spark, [(20, "SALE", 2, None, day + month, day), (30, "SALE", 3, None, day + month + dt.timedelta(microseconds=1), day),
+                    (40, "PURCHASE", None, 1, day, day)], SOURCE_SCHEMAS["txn"], f"{scratch_dir}/txn")
+    assert matched() == [(1, None), (3, None)]
+    # Order 2 arrives, order 1 gets two invoices, and one of them is moved to order 3 afterwards.
+    _arrive(spark, [order(2), order(1)], SOURCE_SCHEMAS["sales_order"], f"{scratch_dir}/sales_order")
+    _arrive(spark, [(10, "SALE", 1, None, day, day), (11, "SALE", 3, None, day, day + month), (11, "SALE", 1, None, day, day)],
+            SOURCE_SCHEMAS["txn"], f"{scratch_dir}/txn")
+    assert matched() == [(1, 10), (2, 20), (3, 11)]
