@@ -85,7 +85,11 @@ def run_duration_outliers_of(log: DataFrame, factor: float = 1.5) -> DataFrame:
     between = runs.groupBy("stage", "hour", "cents").agg(F.count(F.lit(1)).alias("n")).select(
         "stage", F.lit(None).cast("string").alias("request_id"), F.lit(0).cast("long").alias("at"), "cents",
         F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + 23)).alias("hour"), "n", F.lit(2).alias("role"))
-    found = single.unionByName(between).groupBy("stage", "hour").applyInPandas(
+    # An hour costs time however few runs it has, so hours keep to the session's number of partitions, which adaptive
+    # execution would join by size, and those without a run to judge are left out.
+    partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    judged = runs.select("stage", "hour").distinct()
+    found = single.unionByName(between).repartition(partitions, "stage", "hour").join(judged, ["stage", "hour"], "left_semi").groupBy("stage", "hour").applyInPandas(
         _with_medians, "stage string, request_id string, at long, cents long, median long")
     money = lambda cents: (F.col(cents).cast("decimal(20,0)") / 100).cast(MONEY)
     limit = F.lit(str(factor)).cast("decimal(10,4)") * F.col("median")
