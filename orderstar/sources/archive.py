@@ -4,10 +4,14 @@ A row that stays the same from one snapshot to the next is kept once, with the
 first and last snapshot of the unbroken series that holds it. Any snapshot can
 be restored by a filter on these two columns.
 
+A series that ended before the archive's newest snapshot never changes again.
+It stays in the folder that it was written to; only series still open are
+written anew when snapshots are added.
+
 Layout under an archive root, per table::
 
-    <root>/v=<id>/part-*.parquet
-    <root>/_commits/<id>.json      names the snapshots that can be restored
+    <root>/v=<id>/open=<true|false>/part-*.parquet
+    <root>/_commits/<id>.json      names the snapshots that can be restored and the folders that hold them
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.sources.commits import committed_ids, latest_marker, new_id, read_marker, write_marker
+from orderstar.sources.commits import child_names, committed_ids, latest_marker, new_id, read_marker, write_marker
 from orderstar.sources.snapshots import read_table
 
 
@@ -63,36 +67,41 @@ def compact_snapshots(spark: SparkSession, raw_root: str, table: str, schema: T.
     that the marker names are no longer needed; removing them is left to
     whoever owns the raw folder. Without new snapshots nothing is written.
     """
-    marker = latest_marker(spark, archive_root)
-    names = marker["snapshots"] if marker else []
+    marker = latest_marker(spark, archive_root) or {"snapshots": [], "ended": [], "open": []}
+    names = marker["snapshots"]
     added = [s for s in committed_ids(spark, raw_root)
              if s not in names and table in read_marker(spark, raw_root, s)["tables"]]
     if names and added and added[0] < names[-1]:
         raise ValueError(f"snapshot {added[0]} is older than the archive's last one, {names[-1]}")
-    columns = schema.fieldNames()
+    if not names and not added:
+        raise FileNotFoundError(f"no committed snapshot of {table!r} under {raw_root}")
+    stored_as = T.StructType([*schema.fields, *[T.StructField(f"{c}_snapshot", T.StringType()) for c in ("first", "last")]])
+
+    def read(folders: list[str]) -> DataFrame:
+        paths = [f"{archive_root}/{folder}" for folder in folders]
+        return spark.read.schema(stored_as).parquet(*paths) if paths else spark.createDataFrame([], stored_as)
+
     if added:
-        parts = [read_table(spark, raw_root, table, s, schema).select(
-            "*", F.lit(n).alias("first"), F.lit(n).alias("last")) for n, s in enumerate(added, len(names))]
-        fresh = rows = reduce(DataFrame.unionByName, parts)
-        names = names + added
+        columns, first_added, names = schema.fieldNames(), len(names), names + added
         listed = F.array(*[F.lit(s) for s in names])
-        if marker:
-            number = {c: F.array_position(listed, F.col(f"{c}_snapshot")).cast("int") - 1 for c in ("first", "last")}
-            old = spark.read.parquet(f"{archive_root}/v={marker['id']}")
-            rows = rows.unionByName(old.select(*columns, *[n.alias(c) for c, n in number.items()]))
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return rows.select(*columns, *[
+                (F.array_position(listed, F.col(f"{c}_snapshot")) - 1).cast("int").alias(c) for c in ("first", "last")])
+
+        fresh = reduce(DataFrame.unionByName, [
+            read_table(spark, raw_root, table, s, schema).select("*", F.lit(n).alias("first"), F.lit(n).alias("last"))
+            for n, s in enumerate(added, first_added)])
         version = new_id()
-        path = f"{archive_root}/v={version}"
-        series_of_rows(rows, columns).select(
-            *columns, *[F.get(listed, F.col(c)).alias(f"{c}_snapshot") for c in ("first", "last")]).write.parquet(path)
-        kept = spark.read.parquet(path).select(*columns, *[
-            (F.array_position(listed, F.col(f"{c}_snapshot")) - 1).cast("int").alias(c) for c in ("first", "last")])
-        first_added = len(names) - len(added)
-        back = _contents(kept.where(F.col("last") >= first_added).withColumn(
-            "first", F.greatest("first", F.lit(first_added))), columns)
-        if back != _contents(fresh, columns):
-            raise SnapshotLost(f"{table}: {', '.join(added)} cannot be restored from {path}")
-        write_marker(spark, archive_root, version, "archive", (table,), extra={"snapshots": names})
-        marker = {"id": version}
-    elif marker is None:
-        raise FileNotFoundError(f"no committed snapshot of {table!r} under {raw_root}")
-    return spark.read.parquet(f"{archive_root}/v={marker['id']}")
+        series_of_rows(fresh.unionByName(numbered(read(marker["open"]))), columns).select(
+            *columns, *[F.get(listed, F.col(c)).alias(f"{c}_snapshot") for c in ("first", "last")],
+            (F.col("last") == len(names) - 1).alias("open"),
+        ).write.partitionBy("open").parquet(f"{archive_root}/v={version}")
+        written = {state: [f"v={version}/{name}" for name in child_names(spark, f"{archive_root}/v={version}")
+                           if name == f"open={state}"] for state in ("true", "false")}
+        kept = numbered(read(written["true"] + written["false"])).where(F.col("last") >= first_added)
+        if _contents(kept.withColumn("first", F.greatest("first", F.lit(first_added))), columns) != _contents(fresh, columns):
+            raise SnapshotLost(f"{table}: {', '.join(added)} cannot be restored from {archive_root}/v={version}")
+        marker = {"snapshots": names, "ended": marker["ended"] + written["false"], "open": written["true"]}
+        write_marker(spark, archive_root, version, "archive", (table,), extra=marker)
+    return read(marker["ended"] + marker["open"])

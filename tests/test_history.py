@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderstar import schemas
 from orderstar.operators.history import counterparty_periods
@@ -55,3 +56,19 @@ def test_every_snapshot_comes_back(spark, scratch_dir):
     commit("s0")
     with pytest.raises(ValueError, match="older"):
         compact_snapshots(spark, raw, "payment_type", schema, archive)
+
+
+def test_ended_series_are_written_once(spark, scratch_dir):
+    schema = schemas.SOURCE_SCHEMAS["payment_type"]
+    raw, archive = f"{scratch_dir}/raw", f"{scratch_dir}/archive"
+    # Made-up rows: 1 is gone after the first snapshot, 2 stays, 3 comes last.
+    places = {}
+    for name, ids in (("s1", [1, 2]), ("s2", [2]), ("s3", [2, 3])):
+        snapshots.write_table(spark.createDataFrame([(i, "A", day(1), day(1)) for i in ids], schema), raw, "payment_type", name)
+        snapshots.commit_snapshot(spark, raw, name, ["payment_type"])
+        held = compact_snapshots(spark, raw, "payment_type", schema, archive)
+        places[name] = {r[0]: r[1] for r in held.select("payment_type_id", F.input_file_name()).collect()}
+    assert places["s2"][1] == places["s3"][1] != places["s1"][1]
+    assert places["s2"][2] != places["s3"][2]
+    assert sorted((r.payment_type_id, r.first_snapshot, r.last_snapshot) for r in held.collect()) == [
+        (1, "s1", "s1"), (2, "s1", "s3"), (3, "s3", "s3")]
