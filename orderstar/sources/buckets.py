@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.operators.joins import keep_keys
-from orderstar.sources.commits import child_names, latest_id, latest_marker, write_marker
+from orderstar.sources.commits import child_names, latest_id, latest_marker, read_marker, write_marker
 
 BUCKET = "_bucket"
 
@@ -37,11 +37,24 @@ class BucketedTable:
         self.buckets = buckets
         self.bucket_rows = bucket_rows
 
-    def read(self) -> DataFrame:
-        """The table's committed rows."""
-        state = self._state()
+    def read(self, version: str | None = None) -> DataFrame:
+        """The table's committed rows, as of ``version`` if one is named."""
+        state = self._state(version)
         return self._rows(state, state["places"])
 
+    def changes(self, before: str | None, after: str) -> DataFrame:
+        """Rows that one of two versions holds more often, and how many more the later one has (``added``, negative if fewer).
+
+        Buckets that both versions share are not read. Without ``before`` every row is new.
+        """
+        new = self._state(after)
+        old = self._state(before) if before else {**new, "places": {}}
+        shared = {b for b, v in new["places"].items() if old["places"].get(b) == v and old["buckets"] == new["buckets"]}
+        parts = [self._rows(state, state["places"].keys() - shared).withColumn("added", F.lit(sign))
+                 for state, sign in ((old, -1), (new, 1))]
+        rows = parts[0].unionByName(parts[1])
+        return rows.groupBy(*[c for c in rows.columns if c != "added"]).agg(F.sum("added").alias("added")).where("added <> 0")
+
     def places(self) -> dict[str, str]:
         """The version that wrote each bucket holding rows."""
         return self._state()["places"]
@@ -71,8 +84,8 @@ class BucketedTable:
         kept = keep_keys(self._rows(state, touched), keys, self.key, keep=False)
         self._merge(self._bucketed(kept.unionByName(rows), buckets), touched, buckets, state, version)
 
-    def _state(self) -> dict:
-        state = latest_marker(self.spark, self.root)
+    def _state(self, version: str | None = None) -> dict:
+        state = read_marker(self.spark, self.root, version) if version else latest_marker(self.spark, self.root)
         if state is None:
             raise FileNotFoundError(f"nothing committed under {self.root}")
         return state
