@@ -2,11 +2,12 @@
 
 Layout under a raw root::
 
-    <root>/<table>/snapshot_id=<id>/part-*.json    one folder per table and snapshot
-    <root>/_commits/<id>.json                      commit marker, written after all tables
+    <root>/<table>/snapshot_id=<id>/part-*.json.gz    one folder per table and snapshot
+    <root>/_commits/<id>.json                         commit marker, written after all tables
 
-Tables are written as JSON Lines, which splits across tasks; readers also
-accept a table stored as one indented JSON array. Values round-trip exactly:
+Tables are written as compressed JSON Lines, in files short enough to be read
+side by side; readers also accept plain files and a table stored as one
+indented JSON array. Values round-trip exactly:
 nulls are written as JSON null (never dropped), decimals as quoted text,
 zone-less timestamps as ``yyyy-MM-dd HH:mm:ss.SSSSSS``.
 """
@@ -22,6 +23,8 @@ from orderstar.session import work_dir
 from orderstar.sources.commits import latest_marker, new_id, path_exists, write_marker
 from orderstar.sources.tables import read_source
 
+#: A compressed file is read by one task, so it holds no more rows than this.
+ROWS_PER_FILE = 500_000
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Reading accepts a fraction of any length, or none.
 TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]"
@@ -73,6 +76,8 @@ def write_table(df: DataFrame, root: str, table: str, snapshot_id: str) -> None:
     (json_ready(df).write.mode("overwrite")
      .option("ignoreNullFields", "false")
      .option("timestampNTZFormat", TIMESTAMP_TEXT)
+     .option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+     .option("maxRecordsPerFile", ROWS_PER_FILE)
      .json(table_dir(root, table, snapshot_id)))
 
 

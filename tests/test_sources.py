@@ -75,3 +75,18 @@ def test_size_check_sees_a_changed_file(spark, scratch_dir):
     assert hinted(bounded_broadcast(spark.read.parquet(path), max_rows=10))
     spark.range(50).write.mode("overwrite").parquet(path)
     assert not hinted(bounded_broadcast(spark.read.parquet(path), max_rows=10))
+
+
+def test_snapshots_are_compressed_and_cut_into_short_files(spark, scratch_dir, monkeypatch):
+    import glob
+    import gzip
+    from orderstar.sources import snapshots
+    monkeypatch.setattr(snapshots, "ROWS_PER_FILE", 40)
+    rows = spark.range(100).coalesce(1).selectExpr("id", "timestamp_ntz'2023-01-02 03:04:05' AS at", "cast(null AS string) AS note")
+    snapshots.write_table(rows, scratch_dir, "t", "1")
+    files = glob.glob(f"{snapshots.table_dir(scratch_dir, 't', '1')}/part-*")
+    lines = [gzip.open(f, "rt").read().splitlines() for f in files]
+    assert sorted(map(len, lines)) == [20, 40, 40]
+    assert json.loads(lines[0][0]).keys() == {"id", "at", "note"}
+    back = snapshots.read_table(spark, scratch_dir, "t", "1", rows.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
