@@ -20,7 +20,7 @@ from orderstar.operators.facts import build_fact_payment
 from orderstar.plans.parallel import run_all
 from orderstar.plans.star import build_star
 from orderstar.schemas import DIMENSIONS, EXTRACT_TABLES, FACTS, LOOKUP_SCHEMA, SOURCE_SCHEMAS, STAR_TABLES, WAREHOUSE_SOURCES
-from orderstar.session import work_dir
+from orderstar.session import stored, work_dir
 from orderstar.sources import snapshots, stars
 from orderstar.operators.dimensions import build_dim_date, calendar_bounds_covering
 from orderstar.sources.commits import committed_ids, new_id, read_marker
@@ -140,6 +140,9 @@ def transform(spark: SparkSession, raw_root: str, lookup: DataFrame, processed_r
         raise quality.SourceSchemaError("; ".join(f"{t}.{c}: {p}" for t, c, p, _ in problems))
     snapshot_id = snapshot_id or snapshots.latest_snapshot_id(spark, raw_root)
     sources = read_snapshot_sources(spark, raw_root, snapshot_id)
+    # Facts are numbered, built and checked for invalid dates from the same rows: their text is parsed once.
+    facts = ("sales_order", "purchase_order", "payment")
+    sources |= zip(facts, run_all([lambda t=t: stored(sources[t], t) for t in facts]))
     star = build_star(spark, sources, lookup, key_stats=_recorded_key_stats(spark, raw_root, snapshot_id))
     set_id = f"{snapshot_id}-{new_id()}"
     quarantine = quality.invalid_dates(sources["sales_order"], sources["purchase_order"], sources["payment"])

@@ -26,8 +26,8 @@ from orderstar.sources.tables import read_source
 #: A compressed file is read by one task, so it holds no more rows than this.
 ROWS_PER_FILE = 500_000
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# Reading accepts a fraction of any length, or none.
-TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]"
+# Reading accepts a fraction of up to six digits, or none.
+TIMESTAMP_READ_FORM = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?$"
 
 
 class SnapshotNotFound(FileNotFoundError):
@@ -53,6 +53,13 @@ def _timestamp_text(c: Column) -> Column:
     return F.concat(F.substring(s, 1, 19), F.lit("."), F.rpad(frac, 6, "0"))
 
 
+def _timestamp(name: str) -> Column:
+    """The timestamp in a text column; other text fails the read. A cast is several times faster than a format."""
+    text = F.col(f"`{name}`")
+    parsed = F.when(text.rlike(TIMESTAMP_READ_FORM), text.try_cast("timestamp_ntz"))
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"{name} is not a timestamp: "), text))))
+
+
 def row_json(df: DataFrame) -> Column:
     """One JSON object per row holding every column, nulls as JSON null.
 
@@ -126,10 +133,10 @@ def read_table(spark: SparkSession, root: str, table: str, snapshot_id: str, sch
         if first is None:
             return spark.createDataFrame([], schema)
         multi_line = first.startswith("[") and not first.endswith("]")
-    reader = (spark.read.schema(schema).option("mode", "FAILFAST")
-              .option("timestampNTZFormat", TIMESTAMP_READ_FORMAT)
-              .option("multiLine", str(multi_line).lower()))
-    return reader.json(path)
+    moments = {f.name for f in schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    stored_as = T.StructType([T.StructField(f.name, T.StringType() if f.name in moments else f.dataType) for f in schema.fields])
+    rows = spark.read.schema(stored_as).option("mode", "FAILFAST").option("multiLine", str(multi_line).lower()).json(path)
+    return rows.select(*[_timestamp(c).alias(c) if c in moments else F.col(f"`{c}`") for c in stored_as.fieldNames()])
 
 
 def latest_snapshot_id(spark: SparkSession, root: str) -> str:

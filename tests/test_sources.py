@@ -90,3 +90,20 @@ def test_snapshots_are_compressed_and_cut_into_short_files(spark, scratch_dir, m
     assert json.loads(lines[0][0]).keys() == {"id", "at", "note"}
     back = snapshots.read_table(spark, scratch_dir, "t", "1", rows.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_snapshot_timestamps_have_up_to_six_digits_or_fail(spark, scratch_dir):
+    import pytest
+    from orderstar.sources import snapshots
+    schema = spark.createDataFrame([], "at timestamp_ntz").schema
+
+    def read(text):
+        # Made-up snapshot text.
+        spark.createDataFrame([(json.dumps({"at": text}),)], "line string").write.mode("overwrite").text(f"{scratch_dir}/t/snapshot_id=1")
+        return snapshots.read_table(spark, scratch_dir, "t", "1", schema).first()[0]
+
+    assert read(None) is None and read("2023-01-02 03:04:05") == dt.datetime(2023, 1, 2, 3, 4, 5)
+    assert read("2023-01-02 03:04:05.12") == dt.datetime(2023, 1, 2, 3, 4, 5, 120000)
+    for wrong in ("2023-01-02", "2023-02-30 00:00:00", "2023-01-02T03:04:05", "soon"):
+        with pytest.raises(Exception):
+            read(wrong)
