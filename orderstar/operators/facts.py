@@ -27,10 +27,13 @@ def _shape(df: DataFrame, table: str) -> DataFrame:
 
 
 def _current_numbered(raw: DataFrame, table: str, key: str, out: str, numbered: bool,
-                      key_stats: tuple[int, int, int] | None = None) -> DataFrame:
-    """Current rows of a fact source, numbered by id unless ``numbered`` is false."""
+                      key_stats: tuple[int, int, int] | None = None, current: bool = False) -> DataFrame:
+    """Current rows of a fact source, numbered by id unless ``numbered`` is false.
+
+    ``current`` says that ``raw`` holds nothing else, which saves a shuffle of unnumbered rows.
+    """
     if not numbered:
-        return current_source(raw, table).withColumn(out, F.lit(None).cast("long"))
+        return (raw if current else current_source(raw, table)).withColumn(out, F.lit(None).cast("long"))
     return current_with_record_id(raw, key, out, key_stats=key_stats)
 
 
@@ -58,22 +61,23 @@ def sales_fact_columns(pad: bool = True) -> list[Column]:
 
 
 def build_fact_sales_order(sales_order: DataFrame, pad: bool = True, numbered: bool = True,
-                           key_stats: tuple[int, int, int] | None = None) -> DataFrame:
+                           key_stats: tuple[int, int, int] | None = None, current: bool = False) -> DataFrame:
     """One row per current sales order; ``numbered=False`` leaves out the record id.
 
     ``key_stats`` (least id, greatest id, rows), when known, sizes the
     record-id ranges without a pass over the table.
     """
-    rows = _current_numbered(sales_order, "sales_order", "sales_order_id", "sales_record_id", numbered, key_stats)
+    rows = _current_numbered(sales_order, "sales_order", "sales_order_id", "sales_record_id", numbered, key_stats,
+                             current)
     return _finish(rows.select("sales_record_id", *sales_fact_columns(pad)), "fact_sales_order",
                    "sales_record_id", numbered)
 
 
 def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True, numbered: bool = True,
-                              key_stats: tuple[int, int, int] | None = None) -> DataFrame:
+                              key_stats: tuple[int, int, int] | None = None, current: bool = False) -> DataFrame:
     """Both purchase timestamps are padded to a fraction before the split."""
     rows = _current_numbered(purchase_order, "purchase_order", "purchase_order_id", "purchase_record_id", numbered,
-                             key_stats)
+                             key_stats, current)
     created = pad_whole_second("created_at") if pad else F.col("created_at")
     updated = pad_whole_second("last_updated") if pad else F.col("last_updated")
     out = rows.select(
@@ -89,9 +93,9 @@ def build_fact_purchase_order(purchase_order: DataFrame, pad: bool = True, numbe
 
 
 def build_fact_payment(payment: DataFrame, numbered: bool = True,
-                       key_stats: tuple[int, int, int] | None = None) -> DataFrame:
+                       key_stats: tuple[int, int, int] | None = None, current: bool = False) -> DataFrame:
     """Payments with unpadded timestamps; bank account numbers are left out."""
-    rows = _current_numbered(payment, "payment", "payment_id", "payment_record_id", numbered, key_stats)
+    rows = _current_numbered(payment, "payment", "payment_id", "payment_record_id", numbered, key_stats, current)
     out = rows.select(
         "payment_record_id", "payment_id",
         *_split(F.col("created_at"), "created"), *_split(F.col("last_updated"), "last_updated"),

@@ -34,9 +34,9 @@ ROW_BY_ROW = {
     "dim_location": ("address", dimensions.build_dim_location),
     "dim_transaction": ("txn", dimensions.build_dim_transaction),
     "dim_payment_type": ("payment_type", dimensions.build_dim_payment_type),
-    "fact_sales_order": ("sales_order", partial(facts.build_fact_sales_order, numbered=False)),
-    "fact_purchase_order": ("purchase_order", partial(facts.build_fact_purchase_order, numbered=False)),
-    "fact_payment": ("payment", partial(facts.build_fact_payment, numbered=False)),
+    "fact_sales_order": ("sales_order", partial(facts.build_fact_sales_order, numbered=False, current=True)),
+    "fact_purchase_order": ("purchase_order", partial(facts.build_fact_purchase_order, numbered=False, current=True)),
+    "fact_payment": ("payment", partial(facts.build_fact_payment, numbered=False, current=True)),
 }
 # Star tables that add columns of a second source, and the column that leads to it.
 WITH_DETAILS = {
@@ -74,14 +74,16 @@ def refresh_changed(spark: SparkSession, sources: dict[str, DataFrame], lookup:
         current[name] = incremental_extract(spark, sources[name], folder, SOURCE_KEYS[name])
         ids = committed_ids(spark, folder)
         fresh = [f"{folder}/run={i}" for i in ids if i > done["extracts"].get(name, "")]
-        changed[name] = current_source(spark.read.schema(SOURCE_SCHEMAS[name]).parquet(*fresh), name)
+        rows = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(*fresh)
+        # A single extract holds one version of each row.
+        changed[name] = rows if len(fresh) == 1 else current_source(rows, name)
         extracts[name] = ids[-1]
 
     run_all([partial(extract, name) for name in WAREHOUSE_SOURCES])
     version = new_id()
     tables = {name: _table(spark, root, name) for name in STAR_TABLES}
 
-    def put(name: str, rows: DataFrame, keys: DataFrame) -> None:
+    def put(name: str, rows: DataFrame, keys: DataFrame | None = None) -> None:
         if latest_id(spark, tables[name].root) is None:
             tables[name].replace(rows, version)
         else:
@@ -90,8 +92,7 @@ def refresh_changed(spark: SparkSession, sources: dict[str, DataFrame], lookup:
     def update(name: str) -> None:
         if name in ROW_BY_ROW:
             source, build = ROW_BY_ROW[name]
-            rows = build(changed[source])
-            put(name, rows, rows.select(tables[name].key))
+            put(name, build(changed[source]))
         elif name in WITH_DETAILS:
             source, details, leads_to, build = WITH_DETAILS[name]
             key = SOURCE_KEYS[source]
@@ -109,9 +110,7 @@ def refresh_changed(spark: SparkSession, sources: dict[str, DataFrame], lookup:
     update("dim_date")
 
     def count(name: str) -> tuple[str, int, int, int, int]:
-        more = F.col("added")
-        added, removed = tables[name].changes(done["id"], version).agg(
-            F.coalesce(F.sum(F.greatest(more, F.lit(0))), F.lit(0)), F.coalesce(F.sum(F.greatest(-more, F.lit(0))), F.lit(0))).first()
+        added, removed = tables[name].count_changes(done["id"], version)
         before = done["rows"].get(name, 0)
         return name, before, added, removed, before + added - removed
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.operators.joins import keep_keys
 from orderstar.sources.commits import child_names, latest_id, latest_marker, read_marker, write_marker
 
 BUCKET = "_bucket"
@@ -47,13 +46,31 @@ class BucketedTable:
 
         Buckets that both versions share are not read. Without ``before`` every row is new.
         """
+        rows = self._differing(before, after)
+        return rows.groupBy(*[c for c in rows.columns if c != "added"]).agg(F.sum("added").alias("added")).where("added <> 0")
+
+    def count_changes(self, before: str | None, after: str) -> tuple[int, int]:
+        """How many rows :meth:`changes` would give as added and as removed.
+
+        Rows of one key are told apart by a hash of all their columns, so that no whole rows are shuffled.
+        """
+        if before is None:
+            return self.read(after).count(), 0
+        rows = self._differing(before, after)
+        columns = [F.col(c) for c in rows.columns if c != "added"]
+        # A hash passes over nulls, so it must also see where they are.
+        contents = F.xxhash64(*columns, *[c.isNull() for c in columns])
+        more = rows.groupBy(self.key, contents).agg(F.sum("added").alias("added"))
+        return tuple(more.agg(*[F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)) for n in (F.col("added"), -F.col("added"))]).first())
+
+    def _differing(self, before: str | None, after: str) -> DataFrame:
+        """The rows in buckets that two versions don't share; ``added`` is -1 for the earlier version's and 1 for the later one's."""
         new = self._state(after)
         old = self._state(before) if before else {**new, "places": {}}
         shared = {b for b, v in new["places"].items() if old["places"].get(b) == v and old["buckets"] == new["buckets"]}
         parts = [self._rows(state, state["places"].keys() - shared).withColumn("added", F.lit(sign))
                  for state, sign in ((old, -1), (new, 1))]
-        rows = parts[0].unionByName(parts[1])
-        return rows.groupBy(*[c for c in rows.columns if c != "added"]).agg(F.sum("added").alias("added")).where("added <> 0")
+        return parts[0].unionByName(parts[1])
 
     def places(self) -> dict[str, str]:
         """The version that wrote each bucket holding rows."""
@@ -77,12 +94,21 @@ class BucketedTable:
         rows = rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
         self._merge(rows, touched, buckets, state, version)
 
-    def swap(self, keys: DataFrame, rows: DataFrame, version: str) -> None:
-        """Put ``rows`` in place of those whose key is among ``keys``; every row's key must be among them too."""
+    def swap(self, keys: DataFrame | None, rows: DataFrame, version: str) -> None:
+        """Put ``rows`` in place of those whose key is among ``keys``; every row's key must be among them too.
+
+        Without ``keys``, those of ``rows`` are meant. Stored rows, new ones and
+        keys meet in their bucket, so each is shuffled once.
+        """
         state = self._state()
-        touched, buckets = self._rewritten(keys, state)
-        kept = keep_keys(self._rows(state, touched), keys, self.key, keep=False)
-        self._merge(self._bucketed(kept.unionByName(rows), buckets), touched, buckets, state, version)
+        touched, buckets = self._rewritten(rows if keys is None else keys, state)
+        both = self._rows(state, touched).withColumn("_from", F.lit(0)).unionByName(rows.withColumn("_from", F.lit(1)))
+        if keys is not None:
+            both = both.unionByName(keys.select(self.key, F.lit(2).alias("_from")), allowMissingColumns=True)
+        last = F.max("_from").over(Window.partitionBy(BUCKET, self.key))
+        stays = (F.col("_from") == 1) | ((F.col("_from") == 0) & ((F.col("_last") == 0) | F.col(self.key).isNull()))
+        merged = self._bucketed(both, buckets).withColumn("_last", last).where(stays).drop("_from", "_last")
+        self._merge(merged, touched, buckets, state, version)
 
     def _state(self, version: str | None = None) -> dict:
         state = read_marker(self.spark, self.root, version) if version else latest_marker(self.spark, self.root)

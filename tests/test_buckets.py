@@ -59,3 +59,16 @@ def test_buckets_follow_the_number_of_rows(spark, scratch_dir):
     table.swap(spark.createDataFrame([(9,)], "id long"), spark.createDataFrame([], SCHEMA), "v4")
     assert list(table.places().values()).count("v4") <= 1
     assert rows(table) == [(i, 2, "new") if i >= 20 or i == 7 else (i, 1, "old") for i in range(200) if i != 9]
+
+
+def test_changes_are_counted_without_shuffling_whole_rows(spark, scratch_dir):
+    table = BucketedTable(spark, f"{scratch_dir}/counted", "id", buckets=2)
+    first = [(1, None, "a"), (2, 1, None), (3, 1, "same"), (None, 1, "unnamed")]
+    table.replace(spark.createDataFrame(first, SCHEMA), "v1")
+    assert table.count_changes(None, "v1") == (4, 0)
+    # A null moves to another column, one row is new, one more has no key.
+    table.swap(None, spark.createDataFrame([(1, 1, None), (2, 1, None), (4, 1, "new"), (None, 2, "unnamed")], SCHEMA), "v2")
+    assert table.count_changes("v1", "v2") == (3, 1)
+    assert sorted(map(str, table.changes("v1", "v2").collect())) == sorted(map(str, [
+        *spark.createDataFrame([(1, None, "a", -1), (1, 1, None, 1), (4, 1, "new", 1), (None, 2, "unnamed", 1)],
+                               SCHEMA + ", added bigint").collect()]))
