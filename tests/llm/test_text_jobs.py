@@ -370,6 +370,23 @@ def test_long_distances_equal_the_plain_table():
             assert long_distance(x, y, most) == min(distance(x, y), most + 1)
 
 
+def test_few_pairs_of_unlike_lines_are_compared_in_full(monkeypatch):
+    # Made-up lines that share most words and differ in several.
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(300)]
+    lines = sorted({" ".join(words[rng.integers(300)] if rng.random() < 0.3 else w for w in words[:30]) for _ in range(300)})
+    lines.append(lines[0] + "x")
+    compared, close = [], line_dedup._close
+
+    def counted(lines, a, b, edits, share):
+        compared.append(len(a))
+        return close(lines, a, b, edits, share)
+
+    monkeypatch.setattr(line_dedup, "_close", counted)
+    assert list(line_dedup.linked_lines(lines, [np.arange(len(lines))], 2, 0.02)) == [(len(lines) - 1, 0)]
+    assert sum(compared) < len(lines)
+
+
 def test_repeated_lines_keep_the_first(spark):
     long = "a line of text that is long enough to compare with edits"
     docs = spark.createDataFrame([(2, f"{long}\nshort\n\nown words of two"), (1, f"other\n {long}s"), (3, None), (4, "short")],
