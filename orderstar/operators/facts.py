@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from orderstar.functions.columns import date_part_of, pad_whole_second, parse_iso_date, time_part_of
 from orderstar.operators.current import current_source
 from orderstar.operators.record_id import current_with_record_id
-from orderstar.schemas import STAR_SCHEMAS
+from orderstar.schemas import SOURCE_KEYS, STAR_SCHEMAS
 from orderstar.sources.tables import read_source
 
+# Record id column that each fact source is numbered by.
+RECORD_IDS = {"sales_order": "sales_record_id", "purchase_order": "purchase_record_id", "payment": "payment_record_id"}
+
 
 def _split(ts: Column, prefix: str) -> list[Column]:
     return [date_part_of(ts).alias(f"{prefix}_date"), time_part_of(ts).alias(f"{prefix}_time")]
@@ -26,12 +29,25 @@ def _shape(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in fields])
 
 
+def numbered_source(raw: DataFrame, table: str, key_stats: tuple[int, int, int] | None = None) -> DataFrame:
+    """Current rows of a fact source with the record id that its fact will have.
+
+    Stored once, they serve the fact and the report of invalid dates. The newest
+    row without an id stays for that report. Bank account numbers are left out.
+    """
+    return current_with_record_id(raw.drop("company_ac_number", "counterparty_ac_number"), SOURCE_KEYS[table],
+                                  RECORD_IDS[table], key_stats=key_stats, keep_without_id=True)
+
+
 def _current_numbered(raw: DataFrame, table: str, key: str, out: str, numbered: bool,
                       key_stats: tuple[int, int, int] | None = None, current: bool = False) -> DataFrame:
     """Current rows of a fact source, numbered by id unless ``numbered`` is false.
 
-    ``current`` says that ``raw`` holds nothing else, which saves a shuffle of unnumbered rows.
+    ``current`` says that ``raw`` holds nothing else, which saves a shuffle of unnumbered rows. Rows
+    of `numbered_source` keep their numbers.
     """
+    if numbered and out in raw.columns:
+        return raw.where(F.col(out).isNotNull())
     if not numbered:
         return (raw if current else current_source(raw, table)).withColumn(out, F.lit(None).cast("long"))
     return current_with_record_id(raw, key, out, key_stats=key_stats)

@@ -90,8 +90,12 @@ def foreign_key_orphans(star: dict[str, DataFrame]) -> DataFrame:
 
 # ------------------------------------------------------------------ raw audits
 
-def invalid_dates(sales_order: DataFrame, purchase_order: DataFrame, payment: DataFrame) -> DataFrame:
-    """Agreed and payment dates whose text is not a real yyyy-MM-dd date (nulls excluded)."""
+def invalid_dates(sales_order: DataFrame, purchase_order: DataFrame, payment: DataFrame,
+                  current: bool = False) -> DataFrame:
+    """Agreed and payment dates whose text is not a real yyyy-MM-dd date (nulls excluded).
+
+    ``current`` says that the tables hold current rows only, which saves a shuffle of each.
+    """
     checks = [
         ("sales_order", sales_order, "sales_order_id", ("agreed_delivery_date", "agreed_payment_date")),
         ("purchase_order", purchase_order, "purchase_order_id", ("agreed_delivery_date", "agreed_payment_date")),
@@ -102,7 +106,7 @@ def invalid_dates(sales_order: DataFrame, purchase_order: DataFrame, payment: Da
         invalid = F.array_compact(F.array(*[
             F.when(is_invalid_iso_date(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text")))
             for c in cols]))
-        parts.append(current_source(df, table).select(
+        parts.append((df if current else current_source(df, table)).select(
             F.lit(table).alias("table_name"), F.col(key).alias("source_id"), F.inline(invalid)))
     return _union(parts)
 

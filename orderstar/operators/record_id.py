@@ -77,19 +77,22 @@ def current_with_record_id(
     version: str = "last_updated",
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     key_stats: tuple[int, int, int] | None = None,
+    keep_without_id: bool = False,
 ) -> DataFrame:
     """Current rows of ``raw`` (newest ``version`` per ``key``) numbered 1..N by ``key``.
 
     One exchange on the range serves both the newest-version window and the
     numbering. An id with very many versions is reduced before it. Rows without
-    an id have no place in the order and are left out. ``key_stats`` (least
-    id, greatest id, rows) may be passed when already known, for instance
-    recorded while the table was written.
+    an id have no place in the order and are left out; with ``keep_without_id``
+    the newest of them stays, without a number. ``key_stats`` (least id,
+    greatest id, rows) may be passed when already known, for instance recorded
+    while the table was written.
     """
     if key_stats is None:
         key_stats = tuple(raw.agg(F.min(key), F.max(key), F.count("*")).first())
     if key_stats[0] is None:
-        return raw.withColumn(out, F.lit(None).cast("long")).where(F.lit(False))
+        without_id = current_rows(raw, key, version).withColumn(out, F.lit(None).cast("long"))
+        return without_id if keep_without_id else without_id.where(F.lit(False))
     ranges = id_ranges(raw, key, *map(int, key_stats), rows_per_range)
     offsets, before = [], 0
     for start, n in sorted(ranges.sizes.items()):
@@ -103,7 +106,7 @@ def current_with_record_id(
     return (
         ranges.place(rows, key).repartition("__start")
         .withColumn("__version", F.row_number().over(newest)).where("__version = 1")
-        .join(offsets, "__start")
+        .join(offsets, "__start", "left" if keep_without_id else "inner")
         .withColumn(out, F.col("__offset") + F.row_number().over(in_range))
         .drop("__start", "__version", "__offset")
     )

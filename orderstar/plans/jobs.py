@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.operators import quality
-from orderstar.operators.facts import build_fact_payment
+from orderstar.operators.facts import RECORD_IDS, build_fact_payment, numbered_source
 from orderstar.plans.parallel import run_all
 from orderstar.plans.star import build_star
 from orderstar.schemas import DIMENSIONS, EXTRACT_TABLES, FACTS, LOOKUP_SCHEMA, SOURCE_SCHEMAS, STAR_TABLES, WAREHOUSE_SOURCES
@@ -140,12 +140,14 @@ def transform(spark: SparkSession, raw_root: str, lookup: DataFrame, processed_r
         raise quality.SourceSchemaError("; ".join(f"{t}.{c}: {p}" for t, c, p, _ in problems))
     snapshot_id = snapshot_id or snapshots.latest_snapshot_id(spark, raw_root)
     sources = read_snapshot_sources(spark, raw_root, snapshot_id)
-    # Facts are numbered, built and checked for invalid dates from the same rows: their text is parsed once.
-    facts = ("sales_order", "purchase_order", "payment")
-    sources |= zip(facts, run_all([lambda t=t: stored(sources[t], t) for t in facts]))
-    star = build_star(spark, sources, lookup, key_stats=_recorded_key_stats(spark, raw_root, snapshot_id))
+    # Facts are built and checked for invalid dates from the same current rows: all their columns are parsed
+    # and shuffled once.
+    key_stats = _recorded_key_stats(spark, raw_root, snapshot_id)
+    sources |= zip(RECORD_IDS, run_all([
+        lambda t=t: stored(numbered_source(sources[t], t, key_stats.get(t)), t) for t in RECORD_IDS]))
+    star = build_star(spark, sources, lookup)
     set_id = f"{snapshot_id}-{new_id()}"
-    quarantine = quality.invalid_dates(sources["sales_order"], sources["purchase_order"], sources["payment"])
+    quarantine = quality.invalid_dates(*[sources[t] for t in RECORD_IDS], current=True)
     stars.write_parquet(quarantine, stars.star_path(processed_root, set_id, "_quarantine_dates"))
     counts = {}
 

@@ -14,10 +14,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderstar.operators.facts import build_fact_sales_order
+from orderstar.operators import quality
+from orderstar.operators.facts import build_fact_sales_order, numbered_source
 from orderstar.operators.quality import SourceSchemaError
 from orderstar.plans import jobs
 from orderstar.schemas import EXTRACT_TABLES, LOOKUP_SCHEMA, SOURCE_SCHEMAS, STAR_TABLES, WAREHOUSE_SOURCES
+from orderstar.session import stored
 from orderstar.sources import snapshots, stars
 from orderstar.sources.commits import committed_ids
 from orderstar.sources.jdbc import ParquetFolderSource
@@ -239,3 +241,17 @@ def test_schema_problem_stops_the_transform(spark, scratch_dir, landed):
     with pytest.raises(SourceSchemaError):
         jobs.transform(spark, raw, lookup, processed)
     assert committed_ids(spark, processed) == []
+
+
+def test_stored_fact_rows_serve_facts_and_date_report(spark, scratch_dir, landed):
+    # Made-up damage: a current row and a replaced one with bad dates, and a row that lost its id.
+    orders = made_up_tables()["sales_order"]
+    bad = [(*r[:9], "2022-02-30", *r[10:]) for r in orders]
+    raw = {"sales_order": [bad[0], bad[1], orders[2], (None, *bad[0][1:])], "purchase_order": [], "payment": []}
+    raw = {t: spark.createDataFrame(rows, SOURCE_SCHEMAS[t]) for t, rows in raw.items()}
+    once = {t: stored(numbered_source(df, t), t) for t, df in raw.items()}
+    report = quality.invalid_dates(*once.values(), current=True)
+    assert "Exchange" not in report._jdf.queryExecution().toString()
+    assert sorted(map(str, report.collect())) == sorted(map(str, quality.invalid_dates(*raw.values()).collect()))
+    assert report.count() == 2
+    assert bag(build_fact_sales_order(once["sales_order"])) == bag(build_fact_sales_order(raw["sales_order"]))
