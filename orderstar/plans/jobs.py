@@ -144,7 +144,7 @@ def transform(spark: SparkSession, raw_root: str, lookup: DataFrame, processed_r
     # and shuffled once.
     key_stats = _recorded_key_stats(spark, raw_root, snapshot_id)
     sources |= zip(RECORD_IDS, run_all([
-        lambda t=t: stored(numbered_source(sources[t], t, key_stats.get(t)), t) for t in RECORD_IDS]))
+        lambda t=t: stored(numbered_source(sources[t], t, key_stats.get(t)), t, stars.COMPRESSION) for t in RECORD_IDS]))
     star = build_star(spark, sources, lookup)
     set_id = f"{snapshot_id}-{new_id()}"
     quarantine = quality.invalid_dates(*[sources[t] for t in RECORD_IDS], current=True)

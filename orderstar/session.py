@@ -41,8 +41,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/orderstar/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once under the shared checkpoint folder and read back, for results that are read several times."""
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back, for results that are read several times.
+
+    ``compression`` names a Parquet codec; without it the session's own is used.
+    """
     path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,6 +18,10 @@ from orderstar.schemas import STAR_SCHEMAS
 from orderstar.sources.commits import latest_marker, path_exists, write_marker
 
 
+#: About a quarter smaller than Spark's default: facts hold times of day as text.
+COMPRESSION = "zstd"
+
+
 class StarSetNotFound(FileNotFoundError):
     """No processed set is committed, or a named table is absent from it."""
 
@@ -28,7 +32,7 @@ def star_path(root: str, set_id: str, table: str) -> str:
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace whatever is stored at ``path`` with ``df`` (no index column, names and types kept)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
 
 
 def write_star_table(df: DataFrame, root: str, set_id: str, table: str) -> None:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 from orderstar.schemas import LOOKUP_SCHEMA, STAR_SCHEMAS, STAR_TABLES
+from orderstar.sources import stars
 from orderstar.sources.lookup import read_lookup_csv, write_lookup_csv
 from orderstar.sources.snapshots import row_json
 from orderstar.sources.warehouse import FileWarehouse, warehouse_schema
@@ -107,3 +109,9 @@ def test_snapshot_timestamps_have_up_to_six_digits_or_fail(spark, scratch_dir):
     for wrong in ("2023-01-02", "2023-02-30 00:00:00", "2023-01-02T03:04:05", "soon"):
         with pytest.raises(Exception):
             read(wrong)
+
+
+def test_star_tables_are_written_with_the_smaller_codec(spark, scratch_dir):
+    stars.write_star_table(spark.range(5), scratch_dir, "set", "numbers")
+    files = [f for f in os.listdir(stars.star_path(scratch_dir, "set", "numbers")) if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
