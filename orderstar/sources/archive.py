@@ -96,7 +96,7 @@ def compact_snapshots(spark: SparkSession, raw_root: str, table: str, schema: T.
         series_of_rows(fresh.unionByName(numbered(read(marker["open"]))), columns).select(
             *columns, *[F.get(listed, F.col(c)).alias(f"{c}_snapshot") for c in ("first", "last")],
             (F.col("last") == len(names) - 1).alias("open"),
-        ).write.partitionBy("open").parquet(f"{archive_root}/v={version}")
+        ).write.partitionBy("open").parquet(f"{archive_root}/v={version}", compression="zstd")
         written = {state: [f"v={version}/{name}" for name in child_names(spark, f"{archive_root}/v={version}")
                            if name == f"open={state}"] for state in ("true", "false")}
         kept = numbered(read(written["true"] + written["false"])).where(F.col("last") >= first_added)

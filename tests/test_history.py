@@ -72,3 +72,12 @@ def test_ended_series_are_written_once(spark, scratch_dir):
     assert places["s2"][2] != places["s3"][2]
     assert sorted((r.payment_type_id, r.first_snapshot, r.last_snapshot) for r in held.collect()) == [
         (1, "s1", "s1"), (2, "s1", "s3"), (3, "s3", "s3")]
+
+
+def test_archive_is_written_with_the_smaller_codec(spark, scratch_dir):
+    schema = schemas.SOURCE_SCHEMAS["payment_type"]
+    raw = f"{scratch_dir}/raw"
+    snapshots.write_table(spark.createDataFrame([(1, "A", day(1), day(1))], schema), raw, "payment_type", "s1")
+    snapshots.commit_snapshot(spark, raw, "s1", ["payment_type"])
+    held = compact_snapshots(spark, raw, "payment_type", schema, f"{scratch_dir}/archive")
+    assert held.inputFiles() and all(f.endswith(".zstd.parquet") for f in held.inputFiles())
